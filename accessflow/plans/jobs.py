@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accessflow.operators import monitors, records
+from accessflow.operators import archive, changelog, episodes, landed, monitors, quality, records, reports
 from accessflow.sources import tables
 
 
@@ -65,3 +65,192 @@ def host_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 def client_burst_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Burst alerts as the alert topic's JSON payloads."""
     return monitors.client_burst_payloads(client_bursts(spark, base_dir))
+
+
+def _typed_with_broker_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return records.typed_log(tables.log_messages(spark, base_dir), keep=("timestamp",))
+
+
+def burst_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Client burst windows merged into episodes for alert review."""
+    return episodes.burst_episodes(client_bursts(spark, base_dir))
+
+
+def host_error_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host 4xx-burst windows merged into incidents."""
+    return episodes.host_error_episodes(host_error_bursts(spark, base_dir))
+
+
+def alert_digest_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly count of alert windows and alerted clients and hosts."""
+    return reports.alert_digest_hourly(
+        client_bursts(spark, base_dir), host_error_bursts(spark, base_dir)
+    )
+
+
+def client_host_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hosts touched, requests and 4xx per client per hour, to spot scanners."""
+    return reports.client_host_fanout(typed_messages(spark, base_dir))
+
+
+def client_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Client sessions split at 30 minutes of silence."""
+    return episodes.client_sessions(typed_messages(spark, base_dir))
+
+
+def lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late records reach the topic, per event hour."""
+    return reports.lateness_profile(_typed_with_broker_time(spark, base_dir))
+
+
+def watermark_drop_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows a 60 s watermark would drop in arrival order, per event hour."""
+    return reports.watermark_drop_count(_typed_with_broker_time(spark, base_dir))
+
+
+def schema_drift_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top-level fields seen in raw records, with counts and first and last sighting."""
+    return quality.schema_drift_fields(tables.log_messages(spark, base_dir))
+
+
+def invalid_record_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unusable messages and fields per broker hour and reason."""
+    return quality.invalid_record_summary(tables.log_messages(spark, base_dir))
+
+
+def changelog_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current value of every window and key of the result topics."""
+    return changelog.changelog_latest(tables.result_messages(spark, base_dir))
+
+
+def raw_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive documents from the topic, one per topic position."""
+    return archive.archive_documents(tables.log_messages(spark, base_dir))
+
+
+def archive_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of distinct documents in the raw archive."""
+    return archive.archive_count(tables.raw_archive(spark, base_dir))
+
+
+def archive_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw archive with the topic's documents upserted."""
+    return archive.archive_merge(
+        tables.raw_archive(spark, base_dir), raw_archive_load(spark, base_dir)
+    )
+
+
+def archive_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archived offset ranges, gaps and the archiver's commit per partition."""
+    return archive.archive_coverage(
+        tables.raw_archive(spark, base_dir), tables.offset_commits(spark, base_dir)
+    )
+
+
+def archive_client_lookup(
+    spark: SparkSession, base_dir: str, client: str = "198.51.100.23"
+) -> DataFrame:
+    """Every archived document of one client."""
+    return archive.archive_client_lookup(tables.raw_archive(spark, base_dir), client)
+
+
+def producer_retry_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payloads the producer sent at more than one topic position."""
+    return archive.producer_retry_report(tables.log_messages(spark, base_dir))
+
+
+def consumer_restart_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resume offset and remaining backlog per consumer group and partition."""
+    return archive.consumer_restart_backlog(
+        tables.offset_commits(spark, base_dir), tables.log_messages(spark, base_dir)
+    )
+
+
+def country_successes_filled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-country success counts as a gap-free minute series."""
+    return reports.country_successes_filled(country_successes(spark, base_dir))
+
+
+def country_success_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of 2xx responses per country per minute."""
+    return reports.country_success_rate(typed_messages(spark, base_dir))
+
+
+def host_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Responses per host per minute by status class."""
+    return reports.host_status_mix(typed_messages(spark, base_dir))
+
+
+def host_minute_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One health row per host per minute."""
+    return reports.host_minute_summary(typed_messages(spark, base_dir))
+
+
+def slow_request_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of requests slower than one second per host per 5 minutes."""
+    return reports.slow_request_share(typed_messages(spark, base_dir))
+
+
+def server_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests and 5xx per edge server per minute."""
+    return reports.server_throughput(typed_messages(spark, base_dir))
+
+
+def latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate p50/p95/p99 response time per host per 5 minutes."""
+    return reports.latency_quantiles(typed_messages(spark, base_dir))
+
+
+def distinct_clients_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct clients per host per minute."""
+    return reports.distinct_clients_approx(typed_messages(spark, base_dir))
+
+
+def country_unique_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct clients and requests per country per hour."""
+    return reports.country_unique_clients(typed_messages(spark, base_dir))
+
+
+def top_clients_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten busiest clients of every event hour."""
+    return reports.top_clients_hourly(typed_messages(spark, base_dir))
+
+
+def heavy_hitter_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clients sending at least 0.5% of all requests."""
+    return reports.heavy_hitter_clients(typed_messages(spark, base_dir))
+
+
+def burst_threshold_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour, the burst threshold only 1% of client windows exceed."""
+    return reports.burst_threshold_calibration(client_window_counts(spark, base_dir))
+
+
+def host_traffic_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host minutes whose volume departs strongly from the host's median minute."""
+    return reports.host_traffic_anomalies(typed_messages(spark, base_dir))
+
+
+def landed_files_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed records from landed JSON-lines files, with file and line."""
+    return landed.landed_files_ingest(tables.landed_lines(spark, base_dir))
+
+
+def landed_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed lines that cannot be typed, with the reason."""
+    return landed.landed_bad_lines(tables.landed_lines(spark, base_dir))
+
+
+def landed_duplicate_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed files repeating another file's full content."""
+    return landed.landed_duplicate_files(tables.landed_lines(spark, base_dir))
+
+
+def landed_files_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable landed lines as wire messages for the input topic."""
+    return landed.landed_files_to_topic(tables.landed_lines(spark, base_dir))
+
+
+def landed_client_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The client burst monitor over landed files instead of the topic."""
+    return monitors.client_bursts(landed_files_ingest(spark, base_dir))
