@@ -9,7 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accessflow.operators import archive, changelog, episodes, landed, monitors, quality, records, reports
+from accessflow.operators import (
+    archive,
+    behaviour,
+    changelog,
+    episodes,
+    landed,
+    monitors,
+    quality,
+    records,
+    reports,
+)
 from accessflow.sources import tables
 
 
@@ -254,3 +264,31 @@ def landed_files_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
 def landed_client_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The client burst monitor over landed files instead of the topic."""
     return monitors.client_bursts(landed_files_ingest(spark, base_dir))
+
+
+def client_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return behaviour.client_features(typed_messages(spark, base_dir))
+
+
+def abusive_client_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Abuse score in [0, 1] for every client, learned from analyst verdicts."""
+    labels = behaviour.training_labels(tables.client_verdicts(spark, base_dir))
+    return behaviour.abuse_scores(client_features(spark, base_dir), labels)
+
+
+def abusive_client_model_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out ROC AUC of the abuse model (70% train, 30% test of labelled clients)."""
+    labels = behaviour.training_labels(tables.client_verdicts(spark, base_dir))
+    return behaviour.abuse_holdout_auc(client_features(spark, base_dir), labels)
+
+
+def client_behavior_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clients grouped into behaviour clusters by k-means over request features."""
+    return behaviour.behaviour_clusters(client_features(spark, base_dir))
+
+
+def burst_rule_precision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Burst-rule alerts compared with analyst verdicts."""
+    return behaviour.burst_rule_precision(
+        tables.client_verdicts(spark, base_dir), client_bursts(spark, base_dir)
+    )
