@@ -252,3 +252,88 @@ def consumer_restart_backlog(commits: DataFrame, messages: DataFrame) -> DataFra
         F.coalesce("_backlog", F.lit(0)).cast("bigint").alias("backlog"),
         F.when(F.col("_backlog") > 0, seconds).otherwise(F.lit(0.0)).alias("behind_seconds"),
     )
+
+
+# Reference SQL (DuckDB) for the archive jobs, used by tests.
+ARCHIVE_DOCUMENTS_CTE_SQL = """
+WITH _m AS (
+  SELECT topic, "partition", "offset",
+    CASE WHEN value IS NULL OR octet_length(value) = 0 THEN NULL ELSE try(decode(value)) END AS _txt
+  FROM log_messages),
+topic_docs AS (
+  SELECT DISTINCT topic || '+' || CAST("partition" AS VARCHAR) || '+' || CAST("offset" AS VARCHAR)
+    AS doc_id, _txt AS doc
+  FROM _m WHERE json_valid(_txt) AND json_type(CASE WHEN json_valid(_txt) THEN _txt END::JSON) = 'OBJECT')
+"""
+
+RAW_ARCHIVE_LOAD_SQL = ARCHIVE_DOCUMENTS_CTE_SQL + "SELECT doc_id, doc FROM topic_docs"
+
+ARCHIVE_COUNT_SQL = "SELECT count(DISTINCT doc_id) AS documents FROM raw_archive"
+
+ARCHIVE_MERGE_SQL = ARCHIVE_DOCUMENTS_CTE_SQL + """
+, a AS (SELECT doc_id, first(doc ORDER BY indexed_at DESC) AS doc FROM raw_archive GROUP BY doc_id)
+SELECT coalesce(t.doc_id, a.doc_id) AS doc_id, coalesce(t.doc, a.doc) AS doc,
+  CASE WHEN t.doc_id IS NOT NULL AND a.doc_id IS NOT NULL THEN 'both'
+       WHEN t.doc_id IS NOT NULL THEN 'topic' ELSE 'archive' END AS source
+FROM topic_docs t FULL OUTER JOIN a ON t.doc_id = a.doc_id
+"""
+
+ARCHIVE_COVERAGE_SQL = r"""
+WITH o AS (
+  SELECT regexp_extract(doc_id, '^(.*)\+([0-9]+)\+([0-9]+)$', 1) AS topic,
+    CAST(regexp_extract(doc_id, '^(.*)\+([0-9]+)\+([0-9]+)$', 2) AS INTEGER) AS "partition",
+    CAST(regexp_extract(doc_id, '^(.*)\+([0-9]+)\+([0-9]+)$', 3) AS BIGINT) AS "offset"
+  FROM raw_archive),
+p AS (
+  SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+    count(DISTINCT "offset") AS documents
+  FROM o GROUP BY ALL),
+c AS (
+  SELECT topic, "partition", first(next_offset ORDER BY committed_at DESC, next_offset DESC) AS n
+  FROM offset_commits WHERE group_id = 'raw-archiver' GROUP BY ALL)
+SELECT p.topic, p."partition", min_offset, max_offset, documents,
+  max_offset - min_offset + 1 - documents AS missing, c.n AS committed_next_offset
+FROM p LEFT JOIN c ON p.topic = c.topic AND p."partition" = c."partition"
+"""
+
+ARCHIVE_CLIENT_LOOKUP_SQL = """
+WITH d AS (SELECT *, CASE WHEN json_valid(doc) THEN doc END::JSON AS j FROM raw_archive)
+SELECT doc_id, first(doc ORDER BY indexed_at) AS doc, min(indexed_at) AS first_indexed_at
+FROM d
+WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.client_ip') = 'VARCHAR'
+  AND j->>'$.client_ip' = '198.51.100.23'
+GROUP BY doc_id
+"""
+
+PRODUCER_RETRY_REPORT_SQL = """
+SELECT value, count(*) AS positions, min("timestamp") AS first_timestamp,
+  max("timestamp") AS last_timestamp
+FROM (SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM log_messages
+      WHERE value IS NOT NULL AND octet_length(value) > 0)
+GROUP BY value HAVING count(*) >= 2
+"""
+
+CONSUMER_RESTART_BACKLOG_SQL = """
+WITH pos AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM log_messages),
+parts AS (
+  SELECT topic, "partition", min("offset") AS earliest, max("timestamp") AS latest_ts
+  FROM pos GROUP BY ALL),
+groups AS (SELECT DISTINCT group_id, topic FROM offset_commits),
+latest AS (
+  SELECT group_id, topic, "partition",
+    first(next_offset ORDER BY committed_at DESC, next_offset DESC) AS committed
+  FROM offset_commits GROUP BY ALL),
+resume AS (
+  SELECT g.group_id, p.topic, p."partition", coalesce(l.committed, p.earliest) AS resume_offset,
+    l.committed IS NULL AS from_earliest, p.latest_ts
+  FROM groups g JOIN parts p ON g.topic = p.topic
+  LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = p.topic AND l."partition" = p."partition")
+SELECT r.group_id, r.topic, r."partition", r.resume_offset, r.from_earliest,
+  count(DISTINCT x."offset") AS backlog,
+  CASE WHEN count(x."offset") > 0
+    THEN (epoch_us(r.latest_ts) - epoch_us(first(x."timestamp" ORDER BY x."offset"))) / 1e6
+    ELSE 0.0 END AS behind_seconds
+FROM resume r LEFT JOIN pos x
+  ON x.topic = r.topic AND x."partition" = r."partition" AND x."offset" >= r.resume_offset
+GROUP BY r.group_id, r.topic, r."partition", r.resume_offset, r.from_earliest, r.latest_ts
+"""

@@ -187,3 +187,24 @@ def burst_rule_precision(verdicts: DataFrame, client_bursts: DataFrame) -> DataF
         alerted.withColumn("alerted", F.lit(True)), "client_ip", "left"
     ).select(F.coalesce("alerted", F.lit(False)).alias("alerted"), "verdict")
     return flagged.groupBy("alerted", "verdict").agg(F.count(F.lit(1)).alias("clients"))
+
+
+# Reference SQL (DuckDB) for the burst-rule comparison, used by tests.
+def _burst_rule_precision_sql() -> str:
+    from accessflow.operators.monitors import CLIENT_BURSTS_SQL
+
+    return f"""
+WITH bursts AS ({CLIENT_BURSTS_SQL}),
+labels AS (
+  SELECT client_ip,
+    first(verdict ORDER BY reviewed_at DESC, (verdict = 'abusive') DESC) AS verdict
+  FROM client_verdicts GROUP BY client_ip),
+alerted AS (SELECT DISTINCT client_ip FROM bursts WHERE client_ip IS NOT NULL)
+SELECT a.client_ip IS NOT NULL AS alerted, l.verdict, count(*) AS clients
+FROM labels l LEFT JOIN alerted a ON l.client_ip = a.client_ip
+WHERE l.verdict IN ('abusive', 'benign')
+GROUP BY ALL
+"""
+
+
+BURST_RULE_PRECISION_SQL = _burst_rule_precision_sql()

@@ -71,3 +71,29 @@ def changelog_latest(messages: DataFrame) -> DataFrame:
         F.col("_last.measure").alias("measure"),
         "updates",
     )
+
+
+# Reference SQL (DuckDB) for the changelog reader, used by tests.
+CHANGELOG_LATEST_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM result_messages
+           WHERE topic IN ('alerts.client-bursts', 'alerts.host-errors', 'metrics.country-success',
+                           'metrics.host-latency')),
+t AS (SELECT *, try(decode(value)) AS txt FROM p),
+j AS (SELECT *, CASE WHEN json_valid(txt) THEN txt END::JSON AS d FROM t),
+f AS (
+  SELECT topic, "partition", "offset", "timestamp",
+    TRY_CAST(d->>'$.window.start' AS TIMESTAMPTZ) AS window_start,
+    TRY_CAST(d->>'$.window.end' AS TIMESTAMPTZ) AS window_end,
+    CASE topic WHEN 'alerts.client-bursts' THEN d->>'$.client_ip'
+               WHEN 'metrics.country-success' THEN d->>'$.country'
+               ELSE d->>'$.host' END AS key_value,
+    TRY_CAST(CASE WHEN topic = 'metrics.host-latency' THEN d->>'$."avg(request_time)"'
+                  ELSE d->>'$.count' END AS DOUBLE) AS measure
+  FROM j)
+SELECT topic, window_start,
+  first(window_end ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS window_end,
+  key_value,
+  first(measure ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS measure,
+  count(*) AS updates
+FROM f GROUP BY topic, window_start, key_value
+"""

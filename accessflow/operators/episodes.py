@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accessflow.operators import records
+
 BUCKET_SECONDS = 3600
 
 
@@ -153,3 +155,41 @@ def client_sessions(typed: DataFrame, gap_s: int = 1800) -> DataFrame:
             F.coalesce(F.col("hosts"), F.lit(0)).cast("bigint").alias("hosts"),
         )
     )
+
+
+# Reference SQL (DuckDB): the same islands in one ordered pass per key.
+def _episodes_sql(key: str, size_s: int, where: str, above: int, names: tuple[str, str]) -> str:
+    return records.TYPED_LOG_CTE_SQL + f"""
+, alerts AS (
+  SELECT s, {key}, count(*) AS m
+  FROM (SELECT {key}, event_sec - i AS s FROM typed_log, range({size_s}) r(i) WHERE {where})
+  GROUP BY s, {key} HAVING count(*) > {above}),
+flagged AS (
+  SELECT *, CASE WHEN lag(s) OVER w IS NULL OR s - lag(s) OVER w > {size_s} THEN 1 ELSE 0 END AS new
+  FROM alerts WINDOW w AS (PARTITION BY {key} ORDER BY s)),
+numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY {key} ORDER BY s ROWS UNBOUNDED PRECEDING) AS grp FROM flagged)
+SELECT {key}, to_timestamp(min(s)) AS {names[0]}, to_timestamp(max(s) + {size_s}) AS {names[1]},
+  count(*) AS windows, max(m) AS peak_count
+FROM numbered GROUP BY {key}, grp
+"""
+
+
+BURST_EPISODES_SQL = _episodes_sql("client_ip", 20, "TRUE", 10, ("episode_start", "episode_end"))
+HOST_ERROR_EPISODES_SQL = _episodes_sql(
+    "host", 30, "status BETWEEN 400 AND 499", 15, ("incident_start", "incident_end")
+)
+
+CLIENT_SESSIONS_SQL = records.TYPED_LOG_CTE_SQL + """
+, rows_ AS (SELECT client_ip, event_sec, host FROM typed_log WHERE client_ip IS NOT NULL),
+flagged AS (
+  SELECT *, CASE WHEN lag(event_sec) OVER w IS NULL OR event_sec - lag(event_sec) OVER w > 1800
+    THEN 1 ELSE 0 END AS new
+  FROM rows_ WINDOW w AS (PARTITION BY client_ip ORDER BY event_sec)),
+numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY client_ip ORDER BY event_sec
+    ROWS UNBOUNDED PRECEDING) AS grp FROM flagged)
+SELECT client_ip, to_timestamp(min(event_sec)) AS session_start,
+  to_timestamp(max(event_sec)) AS session_end, count(*) AS requests, count(DISTINCT host) AS hosts
+FROM numbered GROUP BY client_ip, grp
+"""

@@ -102,3 +102,47 @@ def landed_duplicate_files(lines: DataFrame) -> DataFrame:
     return pairs.join(mismatched, "path", "left_anti").select(
         "path", "original_path", F.col("lines").cast("bigint")
     )
+
+
+# Reference SQL (DuckDB) for the landed-file jobs, used by tests.
+LANDED_TEXT_SQL = r"""
+  SELECT path, line_no, line,
+    regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r+$', '') AS _txt
+  FROM landed_lines"""
+
+LANDED_TYPED_CTE_SQL = records.typed_log_cte(LANDED_TEXT_SQL, "path, line_no")
+
+LANDED_FILES_INGEST_SQL = LANDED_TYPED_CTE_SQL + """
+SELECT path, line_no, server, client_ip, method, status, request_time, host, country, event_time
+FROM typed_log
+"""
+
+LANDED_BAD_LINES_SQL = LANDED_TYPED_CTE_SQL + r"""
+SELECT m.path, m.line_no,
+  CASE WHEN regexp_matches(m._txt, '^[ \t\r\n]*$') THEN 'blank'
+       WHEN d._j IS NULL THEN 'not_object' ELSE 'no_event_time' END AS reason,
+  m.line
+FROM _msg m JOIN _doc d ON m.path = d.path AND m.line_no = d.line_no
+LEFT JOIN typed_log t ON m.path = t.path AND m.line_no = t.line_no
+WHERE t.path IS NULL
+"""
+
+LANDED_CLIENT_BURSTS_SQL = LANDED_TYPED_CTE_SQL + """
+SELECT to_timestamp(s) AS window_start, to_timestamp(s + 20) AS window_end, client_ip,
+  count(*) AS request_count
+FROM (SELECT client_ip, event_sec - i AS s FROM typed_log, range(20) r(i))
+GROUP BY s, client_ip HAVING count(*) > 10
+"""
+
+LANDED_DUPLICATE_FILES_SQL = """
+WITH f AS (
+  SELECT path, min(modified) AS modified, count(*) AS lines,
+    string_agg(CAST(line_no AS VARCHAR) || ':' || CAST(length(line) AS VARCHAR) || ':' || line, chr(10)
+      ORDER BY line_no) AS content
+  FROM landed_lines GROUP BY path),
+g AS (
+  SELECT *, first(path ORDER BY modified, path) OVER (PARTITION BY content) AS original_path,
+    count(*) OVER (PARTITION BY content) AS n
+  FROM f)
+SELECT path, original_path, lines FROM g WHERE n > 1 AND path <> original_path
+"""

@@ -57,3 +57,54 @@ def invalid_record_summary(messages: DataFrame) -> DataFrame:
         .groupBy("hour_start", "reason")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+# Reference SQL (DuckDB) for the quality reports, used by tests.
+SCHEMA_DRIFT_FIELDS_SQL = """
+WITH m AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp",
+    CASE WHEN value IS NULL OR octet_length(value) = 0 THEN NULL ELSE try(decode(value)) END AS txt
+  FROM log_messages),
+o AS (SELECT "timestamp", CASE WHEN json_valid(txt) THEN txt END::JSON AS j FROM m)
+SELECT field, count(*) AS messages,
+  field IN ('server', 'client_ip', 'method', 'status', 'request_time', 'host', 'country', '@timestamp')
+    AS in_wire_schema,
+  min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM (SELECT "timestamp", unnest(list_distinct(json_keys(j))) AS field FROM o
+      WHERE json_type(j) = 'OBJECT')
+GROUP BY field
+"""
+
+INVALID_RECORD_SUMMARY_SQL = f"""
+WITH m AS (
+  SELECT "timestamp", value,
+    CASE WHEN value IS NULL OR octet_length(value) = 0 THEN NULL ELSE try(decode(value)) END AS txt
+  FROM log_messages),
+d AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt::JSON) = 'OBJECT' THEN txt::JSON END AS j
+      FROM m),
+r AS (
+  SELECT "timestamp", value, txt, j,
+    TRY_CAST(NULLIF(regexp_extract(j->>'$."@timestamp"', {records.INTEGER_PART_SQL_PATTERN}, 1), '')
+      AS BIGINT) AS es,
+    TRY_CAST(TRY_CAST(NULLIF(regexp_extract(j->>'$.status', {records.INTEGER_PART_SQL_PATTERN}, 1), '')
+      AS BIGINT) AS INTEGER) AS status,
+    CASE WHEN regexp_matches(j->>'$.request_time', {records.DECIMAL_SQL_PATTERN})
+      THEN TRY_CAST(j->>'$.request_time' AS FLOAT) END AS rt,
+    j->>'$.host' AS host, j->>'$.client_ip' AS client_ip
+  FROM d),
+reasons AS (
+  SELECT "timestamp",
+    CASE WHEN value IS NULL OR octet_length(value) = 0 THEN ['null_value']
+         WHEN txt IS NULL THEN ['bad_utf8']
+         WHEN j IS NULL THEN ['not_object']
+         WHEN es IS NULL THEN ['no_event_time']
+         ELSE list_filter([CASE WHEN status IS NULL THEN 'no_status' END,
+                           CASE WHEN rt IS NULL THEN 'no_request_time' END,
+                           CASE WHEN host IS NULL THEN 'no_host' END,
+                           CASE WHEN client_ip IS NULL THEN 'no_client' END], lambda x: x IS NOT NULL)
+    END AS rs
+  FROM r)
+SELECT date_trunc('hour', "timestamp") AS hour_start, reason, count(*) AS rows
+FROM (SELECT "timestamp", unnest(rs) AS reason FROM reasons)
+GROUP BY ALL
+"""

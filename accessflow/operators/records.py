@@ -171,36 +171,47 @@ def encode_wire_records(typed: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the typed log, used by tests to check the Spark
-# operators against an independent engine.  It defines the relation
-# ``typed_log`` (with the broker ``timestamp`` and whole epoch seconds
-# ``event_sec``) over a relation ``log_messages``; queries append their own
-# SELECT after it.
-TYPED_LOG_CTE_SQL = r"""
-WITH _msg AS (
-  SELECT topic, "partition", "offset", "timestamp",
-    CASE WHEN value IS NULL OR octet_length(value) = 0 THEN NULL ELSE try(decode(value)) END AS _txt
-  FROM log_messages),
+# operators against an independent engine.  ``typed_log_cte`` defines the
+# relation ``typed_log`` (the ``carry`` columns, the typed fields and whole
+# epoch seconds ``event_sec``) over a relation ``_msg`` that has the carry
+# columns and the message text ``_txt`` (null when it is not valid UTF-8);
+# queries append their own SELECT after it.
+INTEGER_PART_SQL_PATTERN = r"'^\s*([+-]?[0-9]{1,11})(?:[.][0-9]*)?\s*$'"
+DECIMAL_SQL_PATTERN = r"'^\s*[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?\s*$'"
+
+
+def typed_log_cte(msg_sql: str, carry: str) -> str:
+    return f"""
+WITH _msg AS ({msg_sql}),
 _doc AS (
   SELECT *, CASE WHEN json_valid(_txt) AND json_type(_txt::JSON) = 'OBJECT' THEN _txt::JSON END AS _j
   FROM _msg),
 _fields AS (
-  SELECT topic, "partition", "offset", "timestamp",
+  SELECT {carry},
     _j->>'$.server' AS server, _j->>'$.client_ip' AS client_ip, _j->>'$.method' AS method,
     _j->>'$.status' AS _status, _j->>'$.request_time' AS _rt, _j->>'$.host' AS host,
     _j->>'$.country' AS country, _j->>'$."@timestamp"' AS _ts
   FROM _doc WHERE _j IS NOT NULL),
 _typed AS (
-  SELECT topic, "partition", "offset", "timestamp", server, client_ip, method,
-    TRY_CAST(TRY_CAST(NULLIF(regexp_extract(_status, '^\s*([+-]?[0-9]{1,11})(?:[.][0-9]*)?\s*$', 1), '') AS BIGINT) AS INTEGER) AS status,
-    CASE WHEN regexp_matches(_rt, '^\s*[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?\s*$')
-      THEN TRY_CAST(_rt AS FLOAT) END AS request_time,
+  SELECT {carry}, server, client_ip, method,
+    TRY_CAST(TRY_CAST(NULLIF(regexp_extract(_status, {INTEGER_PART_SQL_PATTERN}, 1), '') AS BIGINT)
+      AS INTEGER) AS status,
+    CASE WHEN regexp_matches(_rt, {DECIMAL_SQL_PATTERN}) THEN TRY_CAST(_rt AS FLOAT) END AS request_time,
     host, country,
-    TRY_CAST(NULLIF(regexp_extract(_ts, '^\s*([+-]?[0-9]{1,11})(?:[.][0-9]*)?\s*$', 1), '') AS BIGINT) AS event_sec
+    TRY_CAST(NULLIF(regexp_extract(_ts, {INTEGER_PART_SQL_PATTERN}, 1), '') AS BIGINT) AS event_sec
   FROM _fields),
 typed_log AS (
   SELECT *, to_timestamp(event_sec) AS event_time FROM _typed WHERE event_sec IS NOT NULL)
 """
 
+
+MESSAGE_TEXT_SQL = """
+  SELECT topic, "partition", "offset", "timestamp", value,
+    CASE WHEN value IS NULL OR octet_length(value) = 0 THEN NULL ELSE try(decode(value)) END AS _txt
+  FROM log_messages"""
+
+TYPED_LOG_CTE_SQL = typed_log_cte(MESSAGE_TEXT_SQL, 'topic, "partition", "offset", "timestamp"')
+
 PARSE_RECORDS_SQL = TYPED_LOG_CTE_SQL + """
 SELECT topic, "partition", "offset", server, client_ip, method, status, request_time,
   host, country, event_time
@@ -214,3 +225,9 @@ SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
   CAST((event_sec // 3600) % 24 AS INTEGER) AS event_hour
 FROM typed_log
 """
+
+DEDUPED_TYPED_LOG_SQL = TYPED_LOG_CTE_SQL + """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", server, client_ip,
+  method, status, request_time, host, country, event_time
+FROM typed_log
+"""

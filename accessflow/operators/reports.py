@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessflow.functions import wire
+from accessflow.operators import records
 from accessflow.operators.monitors import CLIENT_ERROR, SERVER_ERROR, SUCCESS, status_between
 from accessflow.operators.windows import windowed_aggregate
 
@@ -397,3 +398,151 @@ def country_successes_filled(country_successes: DataFrame, step_s: int = 60) ->
         F.col("_c").alias("country"),
         F.coalesce(F.col("success_count"), F.lit(0)).cast("bigint").alias("success_count"),
     )
+
+
+# Reference SQL (DuckDB) for the reports, used by tests to check the Spark
+# operators against an independent engine.  Relations are named after the
+# tables; the typed log comes from records.TYPED_LOG_CTE_SQL.
+_T = records.TYPED_LOG_CTE_SQL
+_HOUR = "to_timestamp(event_sec // 3600 * 3600)"
+_MINUTE = "to_timestamp(event_sec // 60 * 60)"
+
+CLIENT_HOST_FANOUT_SQL = _T + f"""
+SELECT {_HOUR} AS hour_start, client_ip, count(DISTINCT host) AS hosts, count(*) AS requests,
+  count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors
+FROM typed_log WHERE client_ip IS NOT NULL GROUP BY ALL
+"""
+
+LATENESS_PROFILE_SQL = _T + f"""
+SELECT {_HOUR} AS hour_start, count(*) AS rows,
+  count(*) FILTER (WHERE epoch_us("timestamp") / 1e6 - event_sec > 60) AS late_rows,
+  count(*) FILTER (WHERE epoch_us("timestamp") / 1e6 - event_sec < 0) AS early_rows,
+  max(epoch_us("timestamp") / 1e6 - event_sec) AS max_lateness
+FROM typed_log GROUP BY ALL
+"""
+
+WATERMARK_DROP_COUNT_SQL = _T + f"""
+SELECT {_HOUR} AS hour_start, count(*) AS rows,
+  count(*) FILTER (WHERE event_sec < seen - 60) AS too_late
+FROM (SELECT event_sec, max(event_sec) OVER (ORDER BY "timestamp", "partition", "offset"
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM typed_log)
+GROUP BY ALL
+"""
+
+COUNTRY_SUCCESS_RATE_SQL = _T + f"""
+SELECT {_MINUTE} AS window_start, country, count(*) AS requests,
+  count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS successes,
+  count(*) FILTER (WHERE status BETWEEN 200 AND 299) / count(*) AS success_rate
+FROM typed_log GROUP BY ALL
+"""
+
+HOST_STATUS_MIX_SQL = _T + f"""
+SELECT {_MINUTE} AS window_start, host,
+  CASE WHEN status BETWEEN 100 AND 599 THEN CAST(status // 100 AS VARCHAR) || 'xx' ELSE 'other' END
+    AS status_class,
+  count(*) AS responses
+FROM typed_log GROUP BY ALL
+"""
+
+HOST_MINUTE_SUMMARY_SQL = _T + f"""
+SELECT {_MINUTE} AS window_start, host, count(*) AS requests,
+  count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+  count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+  avg(CAST(request_time AS DOUBLE)) AS mean_request_time,
+  max(CAST(request_time AS DOUBLE)) AS max_request_time,
+  count(DISTINCT client_ip) AS distinct_clients
+FROM typed_log GROUP BY ALL
+"""
+
+SLOW_REQUEST_SHARE_SQL = _T + """
+SELECT to_timestamp(event_sec // 300 * 300) AS window_start, host, count(*) AS timed,
+  count(*) FILTER (WHERE request_time > CAST(1.0 AS FLOAT)) AS slow,
+  count(*) FILTER (WHERE request_time > CAST(1.0 AS FLOAT)) / count(*) AS slow_share
+FROM typed_log WHERE request_time IS NOT NULL GROUP BY ALL
+"""
+
+SERVER_THROUGHPUT_SQL = _T + f"""
+SELECT {_MINUTE} AS window_start, server, count(*) AS requests,
+  count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors
+FROM typed_log GROUP BY ALL
+"""
+
+COUNTRY_UNIQUE_CLIENTS_SQL = _T + f"""
+SELECT {_HOUR} AS hour_start, country, count(DISTINCT client_ip) AS clients, count(*) AS requests
+FROM typed_log GROUP BY ALL
+"""
+
+TOP_CLIENTS_HOURLY_SQL = _T + f"""
+SELECT hour_start, CAST(rank AS INTEGER) AS rank, client_ip, requests, errors FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY requests DESC, client_ip ASC) AS rank
+  FROM (SELECT {_HOUR} AS hour_start, client_ip, count(*) AS requests,
+          count(*) FILTER (WHERE status BETWEEN 400 AND 599) AS errors
+        FROM typed_log WHERE client_ip IS NOT NULL GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+HEAVY_HITTER_CLIENTS_SQL = _T + """
+SELECT client_ip, count(*) AS est_requests FROM typed_log WHERE client_ip IS NOT NULL
+GROUP BY client_ip
+HAVING count(*) >= 0.005 * (SELECT count(*) FROM typed_log WHERE client_ip IS NOT NULL)
+"""
+
+BURST_THRESHOLD_CALIBRATION_SQL = _T + """
+, windows AS (
+  SELECT s, client_ip, count(*) AS request_count
+  FROM (SELECT client_ip, event_sec - i AS s FROM typed_log, range(20) r(i)) GROUP BY ALL),
+hist AS (
+  SELECT s // 3600 * 3600 AS h, request_count, count(*) AS n FROM windows GROUP BY ALL),
+ranked AS (
+  SELECT h, request_count, sum(n) OVER (PARTITION BY h) AS groups,
+    coalesce(sum(n) OVER (PARTITION BY h ORDER BY request_count DESC
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS above
+  FROM hist)
+SELECT to_timestamp(h) AS hour_start, CAST(any_value(groups) AS BIGINT) AS groups,
+  CAST(min(request_count) AS BIGINT) AS threshold, CAST(arg_min(above, request_count) AS BIGINT) AS alerting
+FROM ranked WHERE above <= 0.01 * groups GROUP BY h
+"""
+
+HOST_TRAFFIC_ANOMALIES_SQL = _T + f"""
+, minutes AS (
+  SELECT {_MINUTE} AS window_start, host, count(*) AS requests FROM typed_log
+  WHERE host IS NOT NULL GROUP BY ALL),
+med AS (SELECT host, median(CAST(requests AS DOUBLE)) AS median_requests FROM minutes GROUP BY host),
+mad AS (
+  SELECT m.host, median(abs(m.requests - d.median_requests)) AS mad
+  FROM minutes m JOIN med d USING (host) GROUP BY m.host)
+SELECT m.window_start, m.host, m.requests, d.median_requests,
+  (m.requests - d.median_requests) / (1.4826 * a.mad) AS score
+FROM minutes m JOIN med d USING (host) JOIN mad a USING (host)
+WHERE a.mad > 0 AND abs((m.requests - d.median_requests) / (1.4826 * a.mad)) > 4
+"""
+
+COUNTRY_SUCCESSES_FILLED_SQL = _T + """
+, counts AS (
+  SELECT event_sec // 60 * 60 AS m, country, count(*) AS success_count FROM typed_log
+  WHERE status BETWEEN 200 AND 299 GROUP BY ALL),
+spans AS (SELECT country, min(m) AS lo, max(m) AS hi FROM counts GROUP BY country),
+grid AS (SELECT country, unnest(range(lo, hi + 1, 60)) AS m FROM spans)
+SELECT to_timestamp(g.m) AS window_start, g.country, coalesce(c.success_count, 0) AS success_count
+FROM grid g LEFT JOIN counts c ON g.m = c.m AND g.country IS NOT DISTINCT FROM c.country
+"""
+
+ALERT_DIGEST_HOURLY_SQL = _T + """
+, cw AS (
+  SELECT s, client_ip FROM (SELECT client_ip, event_sec - i AS s FROM typed_log, range(20) r(i))
+  GROUP BY s, client_ip HAVING count(*) > 10),
+hw AS (
+  SELECT s, host FROM (SELECT host, event_sec - i AS s FROM typed_log, range(30) r(i)
+    WHERE status BETWEEN 400 AND 499)
+  GROUP BY s, host HAVING count(*) > 15),
+alerts AS (
+  SELECT s // 3600 * 3600 AS h, 'client' AS kind, coalesce('k' || client_ip, 'n') AS k FROM cw
+  UNION ALL
+  SELECT s // 3600 * 3600 AS h, 'host' AS kind, coalesce('k' || host, 'n') AS k FROM hw)
+SELECT to_timestamp(h) AS hour_start,
+  count(*) FILTER (WHERE kind = 'client') AS client_windows,
+  count(DISTINCT k) FILTER (WHERE kind = 'client') AS alerted_clients,
+  count(*) FILTER (WHERE kind = 'host') AS host_windows,
+  count(DISTINCT k) FILTER (WHERE kind = 'host') AS alerted_hosts
+FROM alerts GROUP BY h
+"""
