@@ -31,8 +31,8 @@ TEXT_FIELDS = ("server", "client_ip", "method", "host", "country")
 # range and reject millisecond epochs (13 digits).
 INTEGER_PART_PATTERN = r"^\s*([+-]?[0-9]{1,11})(?:[.][0-9]*)?\s*$"
 
-# A plain decimal number, optionally with an exponent.
-DECIMAL_PATTERN = r"^\s*[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+# A plain decimal number, optionally with an exponent; group 1 is the number.
+DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 # JSON insignificant white space.
 JSON_WHITESPACE = " \t\r\n"
@@ -81,8 +81,7 @@ def field_text(doc: Column, field: str) -> Column:
 
 def integer_part(text: Column | str) -> Column:
     """Integer part of a numeric text, truncated toward zero, else null."""
-    digits = F.regexp_extract(col_of(text), INTEGER_PART_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return F.regexp_extract(col_of(text), INTEGER_PART_PATTERN, 1).try_cast("bigint")
 
 
 def epoch_to_timestamp(text: Column | str) -> Column:
@@ -97,8 +96,7 @@ def status_code(text: Column | str) -> Column:
 
 def decimal_float(text: Column | str) -> Column:
     """A decimal number written as text, rounded once to a 32-bit float."""
-    c = col_of(text)
-    return F.when(c.rlike(DECIMAL_PATTERN), F.trim(c).try_cast("float"))
+    return F.regexp_extract(col_of(text), DECIMAL_PATTERN, 1).try_cast("float")
 
 
 def float_text(value: Column | str) -> Column:

@@ -18,22 +18,16 @@ LINE_COLUMNS = ("path", "line_no")
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Lines with typed fields and, for unusable ones, a reason (blank, not_object, no_event_time)."""
-    clean = wire.strip_line("line")
-    staged = lines.select(
-        *LINE_COLUMNS,
-        "line",
-        clean.alias("_clean"),
+    staged = lines.select(*LINE_COLUMNS, "line", wire.strip_line("line").alias("_clean"))
+    decoded = records.decode_json_text(
+        staged, F.col("_clean"), [*LINE_COLUMNS, "line", "_clean"]
     )
-    doc = F.when(wire.is_json_object_text("_clean"), F.try_parse_json("_clean"))
-    typed = staged.select(
-        *LINE_COLUMNS, "line", "_clean", doc.alias("_doc")
-    ).select(*LINE_COLUMNS, "line", "_clean", "_doc", *records.typed_fields(F.col("_doc")))
     reason = (
         F.when(F.btrim(F.col("_clean"), F.lit(wire.JSON_WHITESPACE)) == "", F.lit("blank"))
-        .when(F.col("_doc").isNull(), F.lit("not_object"))
+        .when(~F.col("_is_object"), F.lit("not_object"))
         .when(F.col("event_time").isNull(), F.lit("no_event_time"))
     )
-    return typed.withColumn("reason", reason).drop("_doc")
+    return decoded.withColumn("reason", reason).drop("_is_object")
 
 
 def landed_files_ingest(lines: DataFrame) -> DataFrame:

@@ -43,38 +43,49 @@ def typed_fields(doc: Column) -> list[Column]:
     ]
 
 
-def _reason(value: Column, text: Column, is_object: Column, event_time: Column) -> Column:
-    return (
-        F.when(value.isNull() | (F.length(value) == 0), F.lit("null_value"))
-        .when(~F.is_valid_utf8(text), F.lit("bad_utf8"))
-        .when(~is_object, F.lit("not_object"))
-        .when(event_time.isNull(), F.lit("no_event_time"))
+def decode_json_text(df: DataFrame, text: Column, carry: list[str]) -> DataFrame:
+    """Parse ``text`` once per row into the typed fields plus ``_is_object``.
+
+    The JSON is parsed into a Variant in one projection; the typed fields
+    are then produced by a one-row ``inline`` so that later filters on them
+    stay above it instead of being pushed down and re-parsing the text.
+    """
+    staged = df.select(
+        *carry,
+        F.try_parse_json(text).alias("_doc"),
+        F.btrim(text, F.lit(wire.JSON_WHITESPACE)).alias("_trimmed"),
     )
+    is_object = (
+        F.col("_doc").isNotNull()
+        & F.col("_trimmed").startswith("{")
+        & F.col("_trimmed").endswith("}")
+    )
+    record = F.struct(*typed_fields(F.col("_doc")), is_object.alias("_is_object"))
+    return staged.select(*carry, F.inline(F.array(record)))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Message rows with their typed fields and, for unusable ones, a reason.
 
-    Output: topic, partition, offset, the ``keep`` columns, the eight typed
-    fields and ``reason`` (null for a usable record).  Never fails on
-    malformed, empty or undecodable values.
+    Output: topic, partition, offset, the ``keep`` columns, ``value``, the
+    eight typed fields and ``reason`` (null for a usable record), the first
+    of null_value, bad_utf8, not_object and no_event_time that applies.
+    Never fails on malformed, empty or undecodable values.
     """
     text = wire.utf8_text("value")
-    valid = F.is_valid_utf8(text)
-    usable_text = F.when(valid, text)
-    doc = F.when(wire.is_json_object_text(usable_text), F.try_parse_json(usable_text))
-    staged = messages.select(
-        *POSITION_COLUMNS,
-        *keep,
-        F.col("value"),
-        doc.alias("_doc"),
+    with_valid = messages.select(
+        *POSITION_COLUMNS, *keep, "value", F.is_valid_utf8(text).alias("_valid")
+    )
+    decoded = decode_json_text(
+        with_valid, wire.utf8_text("value"), [*POSITION_COLUMNS, *keep, "value", "_valid"]
     )
-    fields = typed_fields(F.col("_doc"))
-    typed = staged.select(*POSITION_COLUMNS, *keep, "value", "_doc", *fields)
-    reason = _reason(
-        F.col("value"), wire.utf8_text("value"), F.col("_doc").isNotNull(), F.col("event_time")
+    reason = (
+        F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("null_value"))
+        .when(~F.col("_valid"), F.lit("bad_utf8"))
+        .when(~F.col("_is_object"), F.lit("not_object"))
+        .when(F.col("event_time").isNull(), F.lit("no_event_time"))
     )
-    return typed.withColumn("reason", reason).drop("_doc")
+    return decoded.withColumn("reason", reason).drop("_valid", "_is_object")
 
 
 def parse_records(messages: DataFrame) -> DataFrame:

@@ -30,6 +30,29 @@ def window_column(time_col: str, size_s: int, hop_s: int | None = None) -> Colum
     return F.window(time_col, _duration(size_s), _duration(hop_s))
 
 
+def epoch_floor_seconds(time_col: str) -> Column:
+    """Whole epoch seconds of a timestamp, rounded down (also before 1970)."""
+    return F.floor(F.unix_micros(time_col) / F.lit(1_000_000.0))
+
+
+def window_starts(time_col: str, size_s: int, hop_s: int | None = None) -> Column:
+    """Epoch-second starts of every window containing the row's time, as an array.
+
+    A hopping window of ``size_s`` stepped by ``hop_s`` has ``ceil(size/hop)``
+    starts per row; a tumbling window has one.
+    """
+    hop = size_s if hop_s is None else hop_s
+    sec = epoch_floor_seconds(time_col).cast("bigint")
+    last = sec - F.pmod(sec, F.lit(hop))
+    steps = -(-size_s // hop)
+    if steps == 1:
+        return F.array(last)
+    starts = F.sequence(last - F.lit((steps - 1) * hop), last, F.lit(hop).cast("bigint"))
+    if size_s % hop:
+        starts = F.filter(starts, lambda s: s + F.lit(size_s) > sec)
+    return starts
+
+
 def windowed_aggregate(
     df: DataFrame,
     keys: Sequence[str],
@@ -46,25 +69,43 @@ def windowed_aggregate(
     Output columns: window_start, window_end, the keys, then the measures.
     ``where`` filters rows before windowing (so it reaches the scan when it
     can); ``having`` filters groups after aggregation.
+
+    On a stream the window is Spark's ``window`` expression, which carries
+    the event-time watermark into the state store.  On a table each row is
+    expanded to its window starts (``explode`` of a short integer sequence,
+    inside the same codegen stage as the partial aggregate), which is
+    cheaper than building a window struct per copy; both give the same rows.
     """
     if where is not None:
         df = df.where(where)
-    w = window_column(time_col, size_s, hop_s).alias("window")
-    out = (
-        df.groupBy(w, *keys)
-        .agg(*[expr.alias(name) for name, expr in measures.items()])
-        .select(
+    aggregates = [expr.alias(name) for name, expr in measures.items()]
+    if df.isStreaming:
+        w = window_column(time_col, size_s, hop_s).alias("window")
+        out = df.groupBy(w, *keys).agg(*aggregates).select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             *keys,
             *measures,
         )
-    )
+    else:
+        start = F.explode(window_starts(time_col, size_s, hop_s)).alias("_start")
+        expanded = df.select(start, *keys, *_referenced(df, keys, time_col))
+        out = expanded.groupBy("_start", *keys).agg(*aggregates).select(
+            F.timestamp_seconds("_start").alias("window_start"),
+            F.timestamp_seconds(F.col("_start") + F.lit(size_s)).alias("window_end"),
+            *keys,
+            *measures,
+        )
     if having is not None:
         out = out.where(having)
     return out
 
 
+def _referenced(df: DataFrame, keys: Sequence[str], time_col: str) -> list[str]:
+    """Columns kept next to the window start: everything but the keys and the time."""
+    return [c for c in df.columns if c not in keys and c != time_col]
+
+
 def pane_counts(
     df: DataFrame,
     keys: Sequence[str],

@@ -24,19 +24,33 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    A small input stored as one Parquet row group is read by a single task,
+    and every row's JSON would then be parsed on one core.  Large inputs
+    already have a split per core or more and are left untouched, so no raw
+    bytes are shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def log_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages of the input topic: key, value, topic, partition, offset, timestamp."""
-    return read_table(spark, base_dir, "log_messages")
+    return spread_small_scan(read_table(spark, base_dir, "log_messages"))
 
 
 def raw_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archived raw documents: doc_id, doc, indexed_at."""
-    return read_table(spark, base_dir, "raw_archive")
+    return spread_small_scan(read_table(spark, base_dir, "raw_archive"))
 
 
 def landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of landed JSON-lines files: path, modified, line_no, line."""
-    return read_table(spark, base_dir, "landed_lines")
+    return spread_small_scan(read_table(spark, base_dir, "landed_lines"))
 
 
 def result_messages(spark: SparkSession, base_dir: str) -> DataFrame:
