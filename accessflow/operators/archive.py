@@ -18,6 +18,21 @@ from accessflow.functions import wire
 
 DOC_ID_PATTERN = r"^(.*)\+([0-9]+)\+([0-9]+)$"
 
+# Largest table broadcast to every task: one row per consumer group and
+# topic partition stays far below this.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
+
+    The row count is checked with a job before planning the join; a larger
+    table is joined by shuffle instead (and AQE may still broadcast it).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
 
 def doc_id(topic: Column | str, partition: Column | str, offset: Column | str) -> Column:
     """``topic+partition+offset`` as decimal text."""
@@ -232,9 +247,11 @@ def consumer_restart_backlog(commits: DataFrame, messages: DataFrame) -> DataFra
             "_latest_ts",
         )
     )
+    resume_points = bounded_broadcast(
+        resume.select("group_id", "topic", "partition", "resume_offset"), MAX_BROADCAST_ROWS
+    )
     behind = (
-        positions.join(F.broadcast(resume.select("group_id", "topic", "partition", "resume_offset")),
-                       ["topic", "partition"])
+        positions.join(resume_points, ["topic", "partition"])
         .where(F.col("offset") >= F.col("resume_offset"))
         .groupBy("group_id", "topic", "partition")
         .agg(

@@ -151,9 +151,11 @@ def raw_archive_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     archive_folder = os.path.join(run, "archive")
     checkpoint = os.path.join(run, "checkpoint")
 
+    quarantine = os.path.join(run, "quarantine")
+
     def start():
         messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=1)
-        return stream_archive.start_archiver(messages, archive_folder, checkpoint)
+        return stream_archive.start_archiver(messages, archive_folder, checkpoint, True, quarantine)
 
     run_with_restarts(start)
     replay = topic.read_file_topic_stream(spark, source, max_files_per_trigger=2)

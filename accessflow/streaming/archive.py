@@ -31,9 +31,18 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def archive_batch_writer(folder: str, run_id: str) -> Callable[[DataFrame, int], None]:
+def archive_batch_writer(
+    folder: str, run_id: str, quarantine_folder: str | None = None
+) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if quarantine_folder is not None:
+            rejected = records.quarantine_records(batch).where(
+                F.col("reason").isin("null_value", "bad_utf8", "not_object")
+            )
+            rejected.write.mode("overwrite").parquet(
+                os.path.join(quarantine_folder, f"run={run_id}", f"batch_id={batch_id}")
+            )
         docs = archive.archive_documents(batch)
         if _path_exists(spark, folder):
             stored = read_archive_folder(spark, folder).where(
@@ -47,13 +56,20 @@ def archive_batch_writer(folder: str, run_id: str) -> Callable[[DataFrame, int],
 
 
 def start_archiver(
-    messages: DataFrame, archive_folder: str, checkpoint: str, available_now: bool = True
+    messages: DataFrame,
+    archive_folder: str,
+    checkpoint: str,
+    available_now: bool = True,
+    quarantine_folder: str | None = None,
 ) -> StreamingQuery:
-    """Start the raw archiver streaming usable messages into ``archive_folder``."""
+    """Start the raw archiver streaming usable messages into ``archive_folder``.
+
+    Values that are not a JSON object go to ``quarantine_folder`` when given.
+    """
     run_id = "r" + hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
     writer = (
         messages.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(archive_batch_writer(archive_folder, run_id))
+        .foreachBatch(archive_batch_writer(archive_folder, run_id, quarantine_folder))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -114,3 +114,29 @@ def test_country_filled_has_no_gaps(spark, sf001):
         ((F.max(F.unix_seconds("window_start")) - F.min(F.unix_seconds("window_start"))) / 60 + 1).alias("span"),
     )
     assert spans.where(F.col("n") != F.col("span")).count() == 0
+
+
+def test_landed_backfill_skips_published_files(spark, sf001):
+    from accessflow.plans import outputs
+
+    root = tempfile.mkdtemp(prefix="backfill-test-")
+    lines = tables.landed_lines(spark, sf001)
+    folder, ledger = os.path.join(root, "topic"), os.path.join(root, "ledger")
+    files = lines.select("path").distinct().count()
+    assert outputs.publish_landed_files(spark, lines, folder, ledger) == files
+    assert outputs.publish_landed_files(spark, lines, folder, ledger) == 0
+    published = spark.read.parquet(folder)
+    assert published.count() == jobs.landed_files_ingest(spark, sf001).count()
+    assert published.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_restart_offsets_json(spark, sf001):
+    import json
+
+    from accessflow.plans import outputs
+
+    resume = jobs.consumer_restart_backlog(spark, sf001)
+    offsets = json.loads(outputs.kafka_starting_offsets(resume, "burst-monitor"))
+    rows = resume.where(F.col("group_id") == "burst-monitor").collect()
+    assert sum(len(v) for v in offsets.values()) == len(rows)
+    assert all(offsets[r.topic][str(r.partition)] == r.resume_offset for r in rows)
