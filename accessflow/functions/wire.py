@@ -23,6 +23,11 @@ WIRE_FIELDS = (
     "@timestamp",
 )
 
+# The wire schema: every field is read as text.  A JSON number keeps its
+# digits exactly, a nested value becomes its JSON text, a missing field or
+# JSON null is null; names match exactly and case-sensitively.
+WIRE_SCHEMA = "struct<" + ", ".join(f"`{f}`: string" for f in WIRE_FIELDS) + ">"
+
 # Text fields that are kept exactly as sent (case and white space included).
 TEXT_FIELDS = ("server", "client_ip", "method", "host", "country")
 
@@ -79,6 +84,11 @@ def field_text(doc: Column, field: str) -> Column:
     return F.try_variant_get(doc, json_path(field), "string")
 
 
+def wire_record(doc: Column) -> Column:
+    """A parsed JSON document read with the wire schema, as a struct of eight strings."""
+    return F.try_variant_get(doc, "$", WIRE_SCHEMA)
+
+
 def integer_part(text: Column | str) -> Column:
     """Integer part of a numeric text, truncated toward zero, else null."""
     return F.regexp_extract(col_of(text), INTEGER_PART_PATTERN, 1).try_cast("bigint")

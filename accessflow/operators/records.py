@@ -29,26 +29,27 @@ TYPED_COLUMNS = (
 POSITION_COLUMNS = ("topic", "partition", "offset")
 
 
-def typed_fields(doc: Column) -> list[Column]:
-    """The eight typed log fields taken from a parsed JSON document."""
+def typed_fields(rec: Column) -> list[Column]:
+    """The eight typed log fields from a wire record (struct of eight strings)."""
     return [
-        wire.field_text(doc, "server").alias("server"),
-        wire.field_text(doc, "client_ip").alias("client_ip"),
-        wire.field_text(doc, "method").alias("method"),
-        wire.status_code(wire.field_text(doc, "status")).alias("status"),
-        wire.decimal_float(wire.field_text(doc, "request_time")).alias("request_time"),
-        wire.field_text(doc, "host").alias("host"),
-        wire.field_text(doc, "country").alias("country"),
-        wire.epoch_to_timestamp(wire.field_text(doc, "@timestamp")).alias("event_time"),
+        rec.getField("server").alias("server"),
+        rec.getField("client_ip").alias("client_ip"),
+        rec.getField("method").alias("method"),
+        wire.status_code(rec.getField("status")).alias("status"),
+        wire.decimal_float(rec.getField("request_time")).alias("request_time"),
+        rec.getField("host").alias("host"),
+        rec.getField("country").alias("country"),
+        wire.epoch_to_timestamp(rec.getField("@timestamp")).alias("event_time"),
     ]
 
 
 def decode_json_text(df: DataFrame, text: Column, carry: list[str]) -> DataFrame:
     """Parse ``text`` once per row into the typed fields plus ``_is_object``.
 
-    The JSON is parsed into a Variant in one projection; the typed fields
-    are then produced by a one-row ``inline`` so that later filters on them
-    stay above it instead of being pushed down and re-parsing the text.
+    The JSON is parsed into a Variant and read with the wire schema in two
+    projections; the typed fields are then produced by a one-row ``inline``
+    so that later filters on them stay above it instead of being pushed
+    down and re-parsing the text.
     """
     staged = df.select(
         *carry,
@@ -60,8 +61,11 @@ def decode_json_text(df: DataFrame, text: Column, carry: list[str]) -> DataFrame
         & F.col("_trimmed").startswith("{")
         & F.col("_trimmed").endswith("}")
     )
-    record = F.struct(*typed_fields(F.col("_doc")), is_object.alias("_is_object"))
-    return staged.select(*carry, F.inline(F.array(record)))
+    records_ = staged.select(
+        *carry, wire.wire_record(F.col("_doc")).alias("_rec"), is_object.alias("_is_object")
+    )
+    record = F.struct(*typed_fields(F.col("_rec")), F.col("_is_object"))
+    return records_.select(*carry, F.inline(F.array(record)))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
