@@ -20,6 +20,7 @@ from accessflow.operators import (
     records,
     reports,
 )
+from accessflow.plans import workspace
 from accessflow.sources import tables
 
 
@@ -267,7 +268,8 @@ def landed_client_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def client_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return behaviour.client_features(typed_messages(spark, base_dir))
+    """Per-client behaviour features, written to the shared folder before model fitting."""
+    return workspace.materialize(behaviour.client_features(typed_messages(spark, base_dir)))
 
 
 def abusive_client_model(spark: SparkSession, base_dir: str) -> DataFrame:

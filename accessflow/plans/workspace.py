@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -41,3 +41,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     path = os.path.join(shared_root(spark), "accessflow", job, uuid.uuid4().hex)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used before iterative work (model fitting) that would otherwise rescan
+    and re-parse the input on every pass, or recompute it from the raw
+    messages when an executor is lost.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -187,3 +187,33 @@ def run_to_completion(query: StreamingQuery, timeout_s: float | None = None) ->
     error = query.exception()
     if error is not None:
         raise error
+
+
+def start_all_monitors(
+    read_messages: Callable[[], DataFrame],
+    sink_root: str,
+    checkpoint_root: str,
+    *,
+    available_now: bool = False,
+) -> dict[str, StreamingQuery]:
+    """Start the four monitors as independent consumers of one topic.
+
+    ``read_messages`` returns a fresh streaming DataFrame of the topic for
+    each consumer, so every monitor keeps its own offsets and state; results
+    and checkpoints get one folder per monitor.
+    """
+    return {
+        name: start_monitor(
+            read_messages(),
+            spec,
+            os.path.join(sink_root, name),
+            os.path.join(checkpoint_root, name),
+            available_now=available_now,
+        )
+        for name, spec in MONITORS.items()
+    }
+
+
+def run_until_stopped(spark: SparkSession) -> None:
+    """Block until any active streaming query of the session stops, re-raising its failure."""
+    spark.streams.awaitAnyTermination()

@@ -85,3 +85,19 @@ def test_pane_counts_equal_window_counts(spark, sf0001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     total = a.agg(F.sum("request_count")).first()[0]
     assert total == 20 * t.count()
+
+
+def test_same_results_without_ansi_and_in_another_zone(spark, sf0001):
+    from oracle import assert_same
+
+    from accessflow.plans import jobs
+
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(jobs.parse_records(spark, sf0001), records.PARSE_RECORDS_SQL, sf0001)
+        assert_same(jobs.client_bursts(spark, sf0001), monitors.CLIENT_BURSTS_SQL, sf0001)
+        assert_same(jobs.host_latency(spark, sf0001), monitors.HOST_LATENCY_SQL, sf0001)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
