@@ -25,6 +25,7 @@ from accessflow.sources import tables
 
 
 def typed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed log of the input topic (shared input of the monitors and reports)."""
     return records.parse_records(tables.log_messages(spark, base_dir))
 
 
