@@ -104,10 +104,28 @@ def _abuse_pipeline() -> Pipeline:
     )
 
 
+def _fit_abuse_model(train: DataFrame):
+    """Fitted pipeline, or None when the training rows do not hold both classes."""
+    classes = {r.label for r in train.select("label").distinct().collect()}
+    if len(classes) < 2:
+        return None
+    return _abuse_pipeline().fit(train)
+
+
 def abuse_scores(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train on every labelled client with features; score every client in [0, 1]."""
+    """Train on every labelled client with features; score every client in [0, 1].
+
+    When the labelled clients with logged requests do not hold both
+    verdicts, nothing can be learned and every client gets the share of
+    abusive verdicts among all labels (0.5 without labels).
+    """
     train = features.join(labels, "client_ip")
-    model = _abuse_pipeline().fit(train)
+    model = _fit_abuse_model(train)
+    if model is None:
+        prior = labels.agg(F.avg("label")).first()[0]
+        return features.select(
+            "client_ip", F.lit(0.5 if prior is None else float(prior)).alias("abuse_score")
+        )
     scored = model.transform(features)
     return scored.select(
         "client_ip", vector_to_array("probability")[1].alias("abuse_score")
@@ -119,18 +137,23 @@ def abuse_holdout_auc(
 ) -> DataFrame:
     """Area under the ROC curve on a held-out share of the labelled clients.
 
-    One row: auc, train_clients, test_clients.
+    One row: auc (null when either part lacks a class), train_clients,
+    test_clients.
     """
     labelled = features.join(labels, "client_ip")
     train, test = labelled.randomSplit([train_share, 1.0 - train_share], seed=seed)
-    model = _abuse_pipeline().fit(train)
-    predictions = model.transform(test)
-    auc = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
-    ).evaluate(predictions)
+    model = _fit_abuse_model(train)
+    test_classes = {r.label for r in test.select("label").distinct().collect()}
+    auc = None
+    if model is not None and len(test_classes) == 2:
+        auc = float(
+            BinaryClassificationEvaluator(
+                rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
+            ).evaluate(model.transform(test))
+        )
     spark = features.sparkSession
     return spark.createDataFrame(
-        [(float(auc), train.count(), test.count())],
+        [(auc, train.count(), test.count())],
         "auc double, train_clients bigint, test_clients bigint",
     )
 
