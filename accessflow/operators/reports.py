@@ -87,35 +87,36 @@ def lateness_profile(typed_with_ts: DataFrame, late_after_s: int = 60) -> DataFr
 
 
 def watermark_drop_count(
-    typed_with_ts: DataFrame, delay_s: int = 60, bucket_s: int = 60
+    typed_with_ts: DataFrame, delay_s: int = 60, ranges: int | None = None
 ) -> DataFrame:
     """Per UTC event hour: rows and rows a ``delay_s`` watermark would drop.
 
     Rows are taken in arrival order (broker timestamp, partition, offset); a
     row is too late when its event time is earlier than the largest event
-    time seen strictly before it, minus the delay.  The running maximum is a
-    prefix maximum over a global order, computed in two passes: within each
-    arrival bucket (a window function per bucket), then across buckets from
-    the per-bucket maxima, a table of one row per bucket.
+    time seen strictly before it, minus the delay.  That running maximum is
+    a prefix maximum over a global order, computed as a parallel scan: the
+    rows are range-partitioned on the arrival order into balanced ranges
+    (sampled boundaries, so bursts of traffic do not make a range large),
+    each range is scanned with a window function, and each range is seeded
+    with the maximum of all earlier ranges from a table of one row per range.
     """
-    t = F.unix_seconds("event_time")
-    arrival = F.unix_micros("timestamp")
-    rows = typed_with_ts.select(
-        "timestamp",
-        "partition",
-        "offset",
-        t.alias("_t"),
-        F.floor(arrival / F.lit(bucket_s * 1_000_000)).alias("_bucket"),
-    )
-    order = Window.partitionBy("_bucket").orderBy("timestamp", "partition", "offset")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    local = rows.withColumn("_local_max", F.max("_t").over(before))
-    bucket_max = rows.groupBy("_bucket").agg(F.max("_t").alias("_bucket_max"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = bucket_max.select("_bucket", F.max("_bucket_max").over(earlier).alias("_prior_max"))
+    n = ranges or int(typed_with_ts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["timestamp", "partition", "offset"]
+    rows = (
+        typed_with_ts.select(*order, F.unix_seconds("event_time").alias("_t"))
+        .repartitionByRange(n, *order)
+        .withColumn("_range", F.spark_partition_id())
+    )
+    within = Window.partitionBy("_range").orderBy(*order)
+    local = rows.withColumn(
+        "_local_max", F.max("_t").over(within.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    range_max = local.groupBy("_range").agg(F.max("_t").alias("_range_max"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = range_max.select("_range", F.max("_range_max").over(earlier).alias("_prior_max"))
     seen = F.greatest(F.col("_local_max"), F.col("_prior_max"))
     return (
-        local.join(prefix, "_bucket", "left")
+        local.join(prefix, "_range", "left")
         .withColumn("_too_late", seen.isNotNull() & (F.col("_t") < seen - F.lit(delay_s)))
         .groupBy(F.timestamp_seconds(F.col("_t") - F.pmod("_t", F.lit(3600))).alias("hour_start"))
         .agg(
@@ -267,7 +268,7 @@ def country_unique_clients(typed: DataFrame) -> DataFrame:
     )
 
 
-def top_clients_hourly(typed: DataFrame, k: int = 10, spread: int = 64) -> DataFrame:
+def top_clients_hourly(typed: DataFrame, k: int = 10, spread: int = 256) -> DataFrame:
     """The ``k`` busiest clients of each UTC event hour with their 4xx/5xx counts.
 
     Ranking per hour is split in two steps so that no task sorts a whole

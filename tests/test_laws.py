@@ -140,3 +140,13 @@ def test_restart_offsets_json(spark, sf001):
     rows = resume.where(F.col("group_id") == "burst-monitor").collect()
     assert sum(len(v) for v in offsets.values()) == len(rows)
     assert all(offsets[r.topic][str(r.partition)] == r.resume_offset for r in rows)
+
+
+def test_watermark_simulation_independent_of_ranges(spark, sf001):
+    from accessflow.operators import records, reports
+
+    typed = records.typed_log(tables.log_messages(spark, sf001), keep=("timestamp",))
+    a = reports.watermark_drop_count(typed, ranges=1)
+    b = reports.watermark_drop_count(typed, ranges=37)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.agg(F.sum("too_late")).first()[0] > 0
