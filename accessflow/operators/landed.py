@@ -83,7 +83,10 @@ def landed_duplicate_files(lines: DataFrame) -> DataFrame:
     candidates = files.join(originals, fingerprint).where(F.col("path") != F.col("original_path"))
     pairs = candidates.select("path", "original_path", "lines")
     mine = rows.select("path", "line_no", "line")
-    theirs = rows.select(
+    originals_only = rows.join(
+        pairs.select(F.col("original_path").alias("path")).distinct(), "path", "left_semi"
+    )
+    theirs = originals_only.select(
         F.col("path").alias("original_path"), "line_no", F.col("line").alias("_orig_line")
     )
     mismatched = (

@@ -16,14 +16,20 @@ def schema_drift_fields(messages: DataFrame) -> DataFrame:
     Each topic position counts once.  in_wire_schema marks the eight wire
     fields; first_seen and last_seen are broker timestamps.
     """
+    # Field names are taken before de-duplicating positions, so the shuffle
+    # carries a short list of names instead of the whole document.
     objects = (
         messages.where(F.col("value").isNotNull() & archivable(messages))
-        .select("topic", "partition", "offset", "timestamp", wire.utf8_text("value").alias("_text"))
+        .select(
+            "topic",
+            "partition",
+            "offset",
+            "timestamp",
+            F.array_distinct(F.json_object_keys(wire.utf8_text("value"))).alias("_fields"),
+        )
         .dropDuplicates(["topic", "partition", "offset"])
     )
-    fields = objects.select(
-        "timestamp", F.explode(F.array_distinct(F.json_object_keys("_text"))).alias("field")
-    )
+    fields = objects.select("timestamp", F.explode("_fields").alias("field"))
     return fields.groupBy("field").agg(
         F.count(F.lit(1)).alias("messages"),
         F.col("field").isin(list(wire.WIRE_FIELDS)).alias("in_wire_schema"),
