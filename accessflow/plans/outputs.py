@@ -58,17 +58,26 @@ def publish_landed_files(
     """Backfill the folder-backed topic from landed lines, skipping files already published.
 
     The ledger is a table of published paths, appended after the messages
-    are written; a rerun publishes only paths missing from it.  Messages
-    carry no key.  Returns the number of files published.
+    are written; a rerun publishes only paths missing from it.  Messages of
+    one run go to a sub-folder named by a fingerprint of the pending paths
+    and overwrite it, so a run that dies between writing messages and the
+    ledger is repeated without publishing its files twice.  Messages carry
+    no key.  Returns the number of files published.
     """
     pending = lines
     if _exists(spark, ledger):
         pending = lines.join(spark.read.parquet(ledger).select("path"), "path", "left_anti")
     messages = landed.landed_files_to_topic(pending)
     paths = pending.select("path").distinct()
-    count = paths.count()
+    summary = paths.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.pmod(F.xxhash64("path"), F.lit(2147483647))).alias("h1"),
+        F.sum(F.pmod(F.hash("path").cast("bigint"), F.lit(2147483647))).alias("h2"),
+    ).first()
+    count = summary["n"]
     if count == 0:
         return 0
+    fingerprint = f"{count}-{summary['h1']}-{summary['h2']}"
     envelope = messages.select(
         F.lit(None).cast("binary").alias("key"),
         "value",
@@ -77,7 +86,7 @@ def publish_landed_files(
         F.lit(None).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
-    envelope.write.mode("append").parquet(topic_folder)
+    envelope.write.mode("overwrite").parquet(f"{topic_folder}/backfill={fingerprint}")
     paths.withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(ledger)
     return count
 

@@ -32,8 +32,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     already have a split per core or more and are left untouched, so no raw
     bytes are shuffled at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster (Spark Connect).
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
