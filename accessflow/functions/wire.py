@@ -75,15 +75,6 @@ def is_json_object_text(text: Column | str) -> Column:
     )
 
 
-def field_text(doc: Column, field: str) -> Column:
-    """A top-level field of a parsed JSON document as text.
-
-    JSON strings give their content, numbers their decimal text and objects
-    their JSON text; a missing field or JSON null gives null.
-    """
-    return F.try_variant_get(doc, json_path(field), "string")
-
-
 def wire_record(doc: Column) -> Column:
     """A parsed JSON document read with the wire schema, as a struct of eight strings."""
     return F.try_variant_get(doc, "$", WIRE_SCHEMA)
@@ -125,17 +116,7 @@ def strip_line(line: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(col_of(line), "^\ufeff", ""), "\r+$", "")
 
 
-def epoch_seconds(ts: Column | str) -> Column:
-    return F.unix_seconds(col_of(ts))
-
-
 def hour_start(ts: Column | str) -> Column:
     """Start of the UTC hour containing ``ts``."""
     s = F.unix_seconds(col_of(ts))
     return F.timestamp_seconds(s - F.pmod(s, F.lit(3600)))
-
-
-def bucket_start(ts: Column | str, seconds: int) -> Column:
-    """Start of the epoch-aligned bucket of ``seconds`` containing ``ts``."""
-    s = F.unix_seconds(col_of(ts))
-    return F.timestamp_seconds(s - F.pmod(s, F.lit(seconds)))

@@ -158,10 +158,6 @@ def abuse_holdout_auc(
     )
 
 
-# Behaviour names given to clusters, from the feature that marks them.
-BEHAVIOURS = ("scanning", "crawling", "api", "browsing")
-
-
 def behaviour_clusters(features: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """K-means clusters of clients with a behaviour name per cluster.
 

@@ -55,14 +55,6 @@ def islands_of_runs(runs: DataFrame, keys: Sequence[str], gap_s: int) -> DataFra
     ).drop("_new")
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Equi-join on ``keys`` where null matches null (a null key is a key of its own)."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
-    joined = left.join(renamed, on=cond, how="inner")
-    return joined.drop(*[f"_r_{k}" for k in keys])
-
-
 def merge_alert_windows(
     alerts: DataFrame,
     key: str,

@@ -150,3 +150,15 @@ def test_watermark_simulation_independent_of_ranges(spark, sf001):
     b = reports.watermark_drop_count(typed, ranges=37)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.agg(F.sum("too_late")).first()[0] > 0
+
+
+def test_typed_log_table_rerun_replaces_partitions(spark, sf0001):
+    from accessflow.operators import records
+
+    path = os.path.join(tempfile.mkdtemp(prefix="typed-table-"), "typed")
+    table = jobs.typed_log_table(spark, sf0001)
+    records.write_typed_log_table(table, path)
+    records.write_typed_log_table(table, path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == table.count()
+    assert stored.select("topic", "partition", "offset").distinct().count() == stored.count()
