@@ -21,20 +21,31 @@ from accessflow.sources import tables, topic
 from accessflow.streaming import archive as stream_archive
 from accessflow.streaming import monitors as stream_monitors
 
-SEGMENTS = 6
+MICRO_BATCHES = 6
 
 
-def replay_topic(spark: SparkSession, base_dir: str, folder: str, segments: int = SEGMENTS) -> None:
-    """Publish the input topic's messages to a folder-backed topic."""
-    topic.publish_file_topic(tables.log_messages(spark, base_dir), folder, segments)
+def replay_topic(
+    spark: SparkSession, base_dir: str, folder: str, micro_batches: int = MICRO_BATCHES
+) -> int:
+    """Publish the input topic's messages to a folder-backed topic.
+
+    Writes at least one segment per input split (so a large topic is written
+    by as many tasks as it is read with) and returns the number of segments
+    per trigger that makes a stream read it in about ``micro_batches``
+    micro-batches.
+    """
+    messages = tables.log_messages(spark, base_dir)
+    segments = max(micro_batches, tables.split_count(messages) or 1)
+    topic.publish_file_topic(messages, folder, segments)
+    return max(1, segments // micro_batches)
 
 
 def _monitor_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     spec = stream_monitors.MONITORS[name]
     run = workspace.run_folder(spark, f"{name}_stream")
     source = os.path.join(run, "topic")
-    replay_topic(spark, base_dir, source)
-    messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=1)
+    files = replay_topic(spark, base_dir, source)
+    messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
     query = stream_monitors.start_monitor(
         messages, spec, os.path.join(run, "results"), os.path.join(run, "checkpoint")
     )
@@ -98,12 +109,12 @@ def client_bursts_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     spec = stream_monitors.MONITORS["client_bursts"]
     run = workspace.run_folder(spark, "client_bursts_restart")
     source = os.path.join(run, "topic")
-    replay_topic(spark, base_dir, source)
+    files = replay_topic(spark, base_dir, source)
     results = os.path.join(run, "results")
     checkpoint = os.path.join(run, "checkpoint")
 
     def start():
-        messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=1)
+        messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
         return stream_monitors.start_monitor(messages, spec, results, checkpoint)
 
     run_with_restarts(start)
@@ -116,8 +127,8 @@ def client_bursts_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
     spec = stream_monitors.MONITORS["client_bursts"]
     run = workspace.run_folder(spark, "client_bursts_watermarked")
     source = os.path.join(run, "topic")
-    replay_topic(spark, base_dir, source)
-    messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=1)
+    files = replay_topic(spark, base_dir, source)
+    messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
     query = stream_monitors.start_monitor(
         messages, spec, os.path.join(run, "results"), os.path.join(run, "checkpoint"),
         watermark_s=60,
@@ -132,8 +143,8 @@ def host_latency_final_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
     spec = stream_monitors.MONITORS["host_latency"]
     run = workspace.run_folder(spark, "host_latency_final_minutes")
     source = os.path.join(run, "topic")
-    replay_topic(spark, base_dir, source)
-    messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=1)
+    files = replay_topic(spark, base_dir, source)
+    messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
     query = stream_monitors.start_monitor(
         messages, spec, os.path.join(run, "results"), os.path.join(run, "checkpoint"),
         watermark_s=60,
@@ -147,18 +158,18 @@ def raw_archive_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw archiver as a stream, stopped and restarted, then the input replayed under a new checkpoint."""
     run = workspace.run_folder(spark, "raw_archive_stream")
     source = os.path.join(run, "topic")
-    replay_topic(spark, base_dir, source)
+    files = replay_topic(spark, base_dir, source)
     archive_folder = os.path.join(run, "archive")
     checkpoint = os.path.join(run, "checkpoint")
 
     quarantine = os.path.join(run, "quarantine")
 
     def start():
-        messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=1)
+        messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
         return stream_archive.start_archiver(messages, archive_folder, checkpoint, True, quarantine)
 
     run_with_restarts(start)
-    replay = topic.read_file_topic_stream(spark, source, max_files_per_trigger=2)
+    replay = topic.read_file_topic_stream(spark, source, max_files_per_trigger=2 * files)
     stream_monitors.run_to_completion(
         stream_archive.start_archiver(replay, archive_folder, os.path.join(run, "checkpoint-replay"))
     )
@@ -169,9 +180,9 @@ def stream_dedup_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed stream with repeated deliveries of a topic position removed across batches."""
     run = workspace.run_folder(spark, "stream_dedup_messages")
     source = os.path.join(run, "topic")
-    replay_topic(spark, base_dir, source)
+    files = replay_topic(spark, base_dir, source)
     out = os.path.join(run, "typed")
-    messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=1)
+    messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
     stream_monitors.run_to_completion(
         stream_archive.start_dedup(messages, out, os.path.join(run, "checkpoint"))
     )
@@ -186,15 +197,15 @@ def monitor_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     run = workspace.run_folder(spark, "monitor_fanout")
     source = os.path.join(run, "topic")
-    replay_topic(spark, base_dir, source)
+    files = replay_topic(spark, base_dir, source)
     queries = {}
     for name, spec in stream_monitors.MONITORS.items():
-        messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=1)
+        messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
         queries[name] = stream_monitors.start_monitor(
             messages, spec, os.path.join(run, name), os.path.join(run, f"checkpoint-{name}"),
             query_name=f"fanout_{name}_{os.path.basename(run)}",
         )
-    archive_messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=1)
+    archive_messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
     queries["raw_archive"] = stream_archive.start_archiver(
         archive_messages, os.path.join(run, "raw_archive"), os.path.join(run, "checkpoint-archive")
     )

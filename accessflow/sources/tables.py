@@ -24,6 +24,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def split_count(df: DataFrame) -> int | None:
+    """Number of partitions ``df`` is read or computed in, if the session can tell."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster (Spark Connect).
+        return None
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Round-robin a scan that has fewer splits than the cluster has cores.
 
@@ -32,12 +41,10 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     already have a split per core or more and are left untouched, so no raw
     bytes are shuffled at scale.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the cluster (Spark Connect).
+    splits = split_count(df)
+    if splits is None:
         return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if splits < cores:
         return df.repartition(cores)
     return df

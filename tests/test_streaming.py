@@ -81,7 +81,7 @@ def test_watermark_drops_late_rows(spark):
 def test_stream_with_restarts_equals_batch(spark, sf0001):
     root = tempfile.mkdtemp(prefix="stream-test-")
     source, results, ckpt = (os.path.join(root, x) for x in ("topic", "results", "ckpt"))
-    streams.replay_topic(spark, sf0001, source, segments=4)
+    streams.replay_topic(spark, sf0001, source, micro_batches=4)
 
     def start():
         messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=1)
@@ -97,7 +97,7 @@ def test_archiver_replay_adds_nothing(spark, sf0001):
     root = tempfile.mkdtemp(prefix="stream-test-")
     source = os.path.join(root, "topic")
     folder = os.path.join(root, "archive")
-    streams.replay_topic(spark, sf0001, source, segments=3)
+    streams.replay_topic(spark, sf0001, source, micro_batches=3)
     for ckpt in ("c1", "c2"):
         messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=1)
         stream_monitors.run_to_completion(
