@@ -108,15 +108,20 @@ def host_error_episodes(host_error_bursts: DataFrame, gap_s: int = 30) -> DataFr
 def client_sessions(typed: DataFrame, gap_s: int = 1800) -> DataFrame:
     """Each client's requests split into sessions at gaps longer than ``gap_s``.
 
-    Rows are first counted per (client, second), so a crawler's many
-    requests in one second cost one row; hosts are counted from the distinct
-    (client, second, host) rows mapped to their session.
+    Rows are first counted per (client, second, host), so a crawler's many
+    requests in one second cost a row per host; sessions are split over the
+    per-second counts and hosts are counted from the (client, second, host)
+    rows mapped to their session.
     """
     keys = ["client_ip"]
-    clients = typed.where(F.col("client_ip").isNotNull()).select(
-        "client_ip", F.unix_seconds("event_time").alias("_t"), "host"
+    # One aggregate of the typed log feeds both the session splitting and the
+    # host counts, so the log is scanned and parsed once.
+    per_host_second = (
+        typed.where(F.col("client_ip").isNotNull())
+        .groupBy("client_ip", F.unix_seconds("event_time").alias("_t"), "host")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    per_second = clients.groupBy("client_ip", "_t").agg(F.count(F.lit(1)).alias("_n"))
+    per_second = per_host_second.groupBy("client_ip", "_t").agg(F.sum("_n").alias("_n"))
     with_runs = runs_within_buckets(per_second, keys, "_t", gap_s)
     runs = with_runs.groupBy("client_ip", "_bucket", "_run").agg(
         F.max("_t").alias("_run_last"),
@@ -129,9 +134,8 @@ def client_sessions(typed: DataFrame, gap_s: int = 1800) -> DataFrame:
     second_to_run = with_runs.select("client_ip", "_t", "_bucket", "_run")
     run_to_island = islands.select("client_ip", "_bucket", "_run", "_island")
     hosts = (
-        clients.where(F.col("host").isNotNull())
+        per_host_second.where(F.col("host").isNotNull())
         .select("client_ip", "_t", "host")
-        .distinct()
         .join(second_to_run, ["client_ip", "_t"])
         .join(run_to_island, ["client_ip", "_bucket", "_run"])
         .groupBy("client_ip", "_island")
