@@ -36,17 +36,20 @@ def epoch_floor_seconds(time_col: str) -> Column:
 
 
 def window_starts(time_col: str, size_s: int, hop_s: int | None = None) -> Column:
-    """Epoch-second starts of every window containing the row's time, as an array.
+    """Epoch-second starts of every window containing the row's time.
 
     A hopping window of ``size_s`` stepped by ``hop_s`` has ``ceil(size/hop)``
-    starts per row; a tumbling window has one.
+    starts per row, returned as an array; a tumbling window has one start,
+    returned as a plain value.
     """
     hop = size_s if hop_s is None else hop_s
+    if not 0 < hop <= size_s:
+        raise ValueError("hop must be positive and at most the window size")
     sec = epoch_floor_seconds(time_col).cast("bigint")
     last = sec - F.pmod(sec, F.lit(hop))
     steps = -(-size_s // hop)
     if steps == 1:
-        return F.array(last)
+        return last
     starts = F.sequence(last - F.lit((steps - 1) * hop), last, F.lit(hop).cast("bigint"))
     if size_s % hop:
         starts = F.filter(starts, lambda s: s + F.lit(size_s) > sec)
@@ -88,7 +91,9 @@ def windowed_aggregate(
             *measures,
         )
     else:
-        start = F.explode(window_starts(time_col, size_s, hop_s)).alias("_start")
+        starts = window_starts(time_col, size_s, hop_s)
+        hopping = hop_s is not None and hop_s < size_s
+        start = (F.explode(starts) if hopping else starts).alias("_start")
         expanded = df.select(start, *keys, *_referenced(df, keys, time_col))
         out = expanded.groupBy("_start", *keys).agg(*aggregates).select(
             F.timestamp_seconds("_start").alias("window_start"),
