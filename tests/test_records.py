@@ -62,6 +62,7 @@ def test_text_fields_kept_exactly(spark):
 
 
 def test_quarantine_reasons_and_partition(spark):
+    # Deliberately broken values, made up for this test.
     values = [
         b"{oops",
         b"",
