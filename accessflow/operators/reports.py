@@ -238,11 +238,13 @@ def latency_quantiles(typed: DataFrame, size_s: int = 300, accuracy: int = 10000
     )
 
 
-def distinct_clients_approx(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_clients_approx(typed: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct clients per (minute, host).
 
-    The estimate is clamped to the group's row count, which it can never
-    exceed in truth.
+    A relative standard deviation of 2% keeps 95% of estimates within 5%
+    with 4,096 registers (about 3 KB) per group; small groups are counted
+    almost exactly by HyperLogLog++'s linear counting.  The estimate is
+    clamped to the group's row count, which it can never exceed in truth.
     """
     out = windowed_aggregate(
         typed,

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from accessflow.operators import archive
+from accessflow.operators import archive, reports
 from accessflow.plans import jobs
 from accessflow.sources import tables
 
@@ -162,3 +162,21 @@ def test_typed_log_table_rerun_replaces_partitions(spark, sf0001):
     stored = spark.read.parquet(path)
     assert stored.count() == table.count()
     assert stored.select("topic", "partition", "offset").distinct().count() == stored.count()
+
+
+def test_distinct_clients_large_groups(spark):
+    # Made-up traffic: hosts with 200 to 20,000 distinct clients in one minute.
+    t0 = 1704067200
+    sizes = [200, 2000, 20000]
+    frames = [
+        spark.range(n * 2).select(
+            F.lit(f"host-{n}").alias("host"),
+            F.concat(F.lit("10.0."), (F.col("id") % n).cast("string")).alias("client_ip"),
+            F.timestamp_seconds(F.lit(t0) + F.col("id") % 60).alias("event_time"),
+        )
+        for n in sizes
+    ]
+    typed = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    got = {r.host: r.clients for r in reports.distinct_clients_approx(typed).collect()}
+    for n in sizes:
+        assert abs(got[f"host-{n}"] - n) <= 0.05 * n
