@@ -214,11 +214,13 @@ def server_throughput(typed: DataFrame) -> DataFrame:
     return out.drop("window_end")
 
 
-def latency_quantiles(typed: DataFrame, size_s: int = 300, accuracy: int = 10000) -> DataFrame:
+def latency_quantiles(typed: DataFrame, size_s: int = 300, accuracy: int = 1000) -> DataFrame:
     """Approximate p50, p95 and p99 response time per (5-minute window, host).
 
     ``percentile_approx`` keeps a bounded sketch per group; with the default
-    accuracy its rank error is at most 1/10000 of the group size.
+    accuracy its rank error is at most 1/1000 of the group size, ten times
+    inside a 1% rank tolerance, and groups under 1,000 rows are ranked
+    exactly.
     """
     q = F.percentile_approx(F.col("request_time").cast("double"), [0.5, 0.95, 0.99], accuracy)
     out = windowed_aggregate(

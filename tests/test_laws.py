@@ -180,3 +180,19 @@ def test_distinct_clients_large_groups(spark):
     got = {r.host: r.clients for r in reports.distinct_clients_approx(typed).collect()}
     for n in sizes:
         assert abs(got[f"host-{n}"] - n) <= 0.05 * n
+
+
+def test_latency_quantiles_large_group(spark):
+    # Made-up latencies: 50,000 distinct values in one host window.
+    t0 = 1704067200
+    n = 50000
+    typed = spark.range(n).select(
+        F.lit("h").alias("host"),
+        ((F.col("id") * 7919) % n).cast("float").alias("request_time"),
+        F.timestamp_seconds(F.lit(t0) + F.col("id") % 300).alias("event_time"),
+    )
+    row = reports.latency_quantiles(typed).first()
+    assert row.timed == n
+    for q, got in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
+        rank = math.ceil(q * n)
+        assert abs((got + 1) - rank) <= 0.01 * n
