@@ -61,20 +61,51 @@ def utf8_text(value: Column | str) -> Column:
     return col_of(value).cast("string")
 
 
-def is_json_object_text(text: Column | str) -> Column:
-    """True when ``text`` holds exactly one JSON object, white space around allowed.
+# A JSON string literal, written with possessive quantifiers so long strings
+# do not recurse in the regex engine.
+JSON_STRING_PATTERN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+# Innermost object of a JSON text whose strings were replaced by scalars.
+INNERMOST_OBJECT_PATTERN = r"\{[^{}]*+\}"
+
+# Nesting levels folded when checking that a text is one object; deeper
+# texts that the parser accepts are taken as one object.
+FOLD_LEVELS = 4
 
-    ``try_parse_json`` validates the first JSON value; the brace check rejects
-    scalars, arrays and trailing text after the object.
+
+def _single_top_level_object(trimmed: Column) -> Column:
+    """Whether a trimmed JSON text that parses as an object has nothing after it.
+
+    Spark's parser reads the first JSON value and ignores what follows, so
+    ``{"a":1} {"b":2}`` would pass.  Strings are replaced by a scalar and
+    innermost objects folded to a scalar, level by level; one object folds
+    to a single scalar, a concatenation does not.  Texts whose only braces
+    are the outer two skip the folding.
     """
-    t = F.btrim(col_of(text), F.lit(JSON_WHITESPACE))
+    flat = (F.locate("{", trimmed, 2) == 0) & (F.locate("}", trimmed) == F.length(trimmed))
+    folded = F.regexp_replace(trimmed, JSON_STRING_PATTERN, "0")
+    for _ in range(FOLD_LEVELS):
+        folded = F.regexp_replace(folded, INNERMOST_OBJECT_PATTERN, "0")
+    decided = folded.rlike(r"^\s*0\s*$") | folded.contains("{")
+    return F.when(flat, F.lit(True)).otherwise(decided)
+
+
+def is_object_shape(parsed: Column, trimmed: Column) -> Column:
+    """A parsed JSON text (``parsed`` not null) that is exactly one object."""
     return (
-        F.try_parse_json(col_of(text)).isNotNull()
-        & t.startswith("{")
-        & t.endswith("}")
+        parsed.isNotNull()
+        & trimmed.startswith("{")
+        & trimmed.endswith("}")
+        & _single_top_level_object(trimmed)
     )
 
 
+def is_json_object_text(text: Column | str) -> Column:
+    """True when ``text`` holds exactly one JSON object, white space around allowed."""
+    t = F.btrim(col_of(text), F.lit(JSON_WHITESPACE))
+    return is_object_shape(F.try_parse_json(col_of(text)), t)
+
+
 def wire_record(doc: Column) -> Column:
     """A parsed JSON document read with the wire schema, as a struct of eight strings."""
     return F.try_variant_get(doc, "$", WIRE_SCHEMA)

@@ -44,9 +44,28 @@ def doc_id(topic: Column | str, partition: Column | str, offset: Column | str) -
     )
 
 
-def archivable(messages: DataFrame) -> Column:
+def with_object_flag(df: DataFrame, text: Column, carry: list[str]) -> DataFrame:
+    """``carry`` columns plus ``_is_object``: whether ``text`` is exactly one JSON object.
+
+    The flag is computed in one projection and handed over through a
+    one-row ``inline``, so a filter on it is not pushed below and does not
+    re-evaluate the text checks once per reference.
+    """
+    staged = df.select(
+        *carry,
+        F.try_parse_json(text).alias("_parsed"),
+        F.btrim(text, F.lit(wire.JSON_WHITESPACE)).alias("_trimmed"),
+    )
+    flag = wire.is_object_shape(F.col("_parsed"), F.col("_trimmed"))
+    return staged.select(*carry, F.inline(F.array(F.struct(flag.alias("_is_object")))))
+
+
+def archivable_messages(messages: DataFrame, carry: list[str]) -> DataFrame:
+    """Messages whose value is valid UTF-8 holding exactly one JSON object, with ``_text``."""
     text = wire.utf8_text("value")
-    return F.is_valid_utf8(text) & wire.is_json_object_text(F.when(F.is_valid_utf8(text), text))
+    valid = messages.select(*carry, F.when(F.is_valid_utf8(text), text).alias("_text"))
+    flagged = with_object_flag(valid.where(F.col("_text").isNotNull()), F.col("_text"), [*carry, "_text"])
+    return flagged.where("_is_object").drop("_is_object")
 
 
 def archive_documents(messages: DataFrame) -> DataFrame:
@@ -55,9 +74,9 @@ def archive_documents(messages: DataFrame) -> DataFrame:
     The document is the message text unchanged; values that are not a JSON
     object are left to the quarantine.
     """
-    docs = messages.where(F.col("value").isNotNull() & archivable(messages)).select(
+    docs = archivable_messages(messages, ["topic", "partition", "offset"]).select(
         doc_id("topic", "partition", "offset").alias("doc_id"),
-        wire.utf8_text("value").alias("doc"),
+        F.col("_text").alias("doc"),
     )
     return docs.dropDuplicates(["doc_id"])
 
@@ -187,12 +206,14 @@ def archive_client_lookup(archive: DataFrame, client: str) -> DataFrame:
     regardless, since an escaped value can equal ``client``.
     """
     candidates = archive.where(F.col("doc").contains(client) | F.col("doc").contains("\\u"))
+    objects = with_object_flag(candidates, F.col("doc"), ["doc_id", "doc", "indexed_at"]).where(
+        "_is_object"
+    )
     doc = F.try_parse_json("doc")
     value = F.try_variant_get(doc, wire.json_path("client_ip"), "variant")
     is_string = F.schema_of_variant(value) == F.lit("STRING")
-    matches = candidates.where(
-        wire.is_json_object_text("doc")
-        & is_string
+    matches = objects.where(
+        is_string
         & (F.try_variant_get(doc, wire.json_path("client_ip"), "string") == F.lit(client))
     )
     return matches.groupBy("doc_id").agg(

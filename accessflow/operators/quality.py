@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from accessflow.functions import wire
 from accessflow.operators import records
-from accessflow.operators.archive import archivable
+from accessflow.operators.archive import archivable_messages
 
 
 def schema_drift_fields(messages: DataFrame) -> DataFrame:
@@ -19,13 +19,13 @@ def schema_drift_fields(messages: DataFrame) -> DataFrame:
     # Field names are taken before de-duplicating positions, so the shuffle
     # carries a short list of names instead of the whole document.
     objects = (
-        messages.where(F.col("value").isNotNull() & archivable(messages))
+        archivable_messages(messages, ["topic", "partition", "offset", "timestamp"])
         .select(
             "topic",
             "partition",
             "offset",
             "timestamp",
-            F.array_distinct(F.json_object_keys(wire.utf8_text("value"))).alias("_fields"),
+            F.array_distinct(F.json_object_keys("_text")).alias("_fields"),
         )
         .dropDuplicates(["topic", "partition", "offset"])
     )

@@ -56,11 +56,7 @@ def decode_json_text(df: DataFrame, text: Column, carry: list[str]) -> DataFrame
         F.try_parse_json(text).alias("_doc"),
         F.btrim(text, F.lit(wire.JSON_WHITESPACE)).alias("_trimmed"),
     )
-    is_object = (
-        F.col("_doc").isNotNull()
-        & F.col("_trimmed").startswith("{")
-        & F.col("_trimmed").endswith("}")
-    )
+    is_object = wire.is_object_shape(F.col("_doc"), F.col("_trimmed"))
     records_ = staged.select(
         *carry, wire.wire_record(F.col("_doc")).alias("_rec"), is_object.alias("_is_object")
     )

@@ -121,3 +121,18 @@ def test_typed_log_table_collapses_redeliveries(spark):
     out = records.typed_log_table(doubled).collect()
     assert len(out) == 2
     assert {(r.event_date.isoformat(), r.event_hour) for r in out} == {("2024-01-01", 0)}
+
+
+def test_concatenated_objects_are_not_one_object(spark):
+    # Made-up values: a second object, a stray brace or text after the first object.
+    base = record().decode()
+    values = [
+        (base + " " + base).encode(),
+        (base + "}").encode(),
+        (base + ' "x" ' + base).encode(),
+        record(path="/a}{b?q={1}"),
+    ]
+    df = messages(spark, values)
+    reasons = {r.offset: r.reason for r in records.quarantine_records(df).collect()}
+    assert reasons == {0: "not_object", 1: "not_object", 2: "not_object"}
+    assert records.parse_records(df).count() == 1
