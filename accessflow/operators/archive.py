@@ -68,17 +68,21 @@ def archivable_messages(messages: DataFrame, carry: list[str]) -> DataFrame:
     return flagged.where("_is_object").drop("_is_object")
 
 
-def archive_documents(messages: DataFrame) -> DataFrame:
+def archive_documents(messages: DataFrame, keep_position: bool = False) -> DataFrame:
     """Documents for the archive: one per distinct topic position holding a JSON object.
 
     The document is the message text unchanged; values that are not a JSON
-    object are left to the quarantine.
+    object are left to the quarantine.  With ``keep_position`` the topic,
+    partition and offset are kept beside doc_id and doc.
     """
-    docs = archivable_messages(messages, ["topic", "partition", "offset"]).select(
+    position = ["topic", "partition", "offset"]
+    docs = archivable_messages(messages, position).select(
         doc_id("topic", "partition", "offset").alias("doc_id"),
         F.col("_text").alias("doc"),
+        *position,
     )
-    return docs.dropDuplicates(["doc_id"])
+    docs = docs.dropDuplicates(["doc_id"])
+    return docs if keep_position else docs.select("doc_id", "doc")
 
 
 def archive_count(archive: DataFrame) -> DataFrame:

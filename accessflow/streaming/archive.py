@@ -14,7 +14,7 @@ import hashlib
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,9 +31,37 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def _offset_ranges(docs: DataFrame):
+    """(topic, partition, min offset, max offset) of a micro-batch; one row per topic partition."""
+    return (
+        docs.groupBy("topic", "partition")
+        .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+        .collect()
+    )
+
+
+def _within(ranges) -> Column:
+    cond = F.lit(False)
+    for r in ranges:
+        cond = cond | (
+            (F.col("topic") == r.topic)
+            & (F.col("partition") == r.partition)
+            & F.col("offset").between(r.lo, r.hi)
+        )
+    return cond
+
+
 def archive_batch_writer(
     folder: str, run_id: str, quarantine_folder: str | None = None
 ) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` writer storing each new document once.
+
+    Stored documents keep their topic, partition and offset.  The anti-join
+    against earlier batches reads only stored rows inside the batch's offset
+    range per topic partition; files are written batch by batch in offset
+    order, so Parquet statistics skip everything else.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if quarantine_folder is not None:
@@ -43,14 +71,25 @@ def archive_batch_writer(
             rejected.write.mode("overwrite").parquet(
                 os.path.join(quarantine_folder, f"run={run_id}", f"batch_id={batch_id}")
             )
-        docs = archive.archive_documents(batch)
-        if _path_exists(spark, folder):
-            stored = read_archive_folder(spark, folder).where(
-                ~((F.col("run") == run_id) & (F.col("batch_id") == batch_id))
-            )
-            docs = docs.join(stored.select("doc_id"), "doc_id", "left_anti")
-        target = os.path.join(folder, f"run={run_id}", f"batch_id={batch_id}")
-        docs.write.mode("overwrite").parquet(target)
+        docs = archive.archive_documents(batch, keep_position=True).persist()
+        try:
+            ranges = _offset_ranges(docs)
+            if ranges and _path_exists(spark, folder):
+                stored = (
+                    read_archive_folder(spark, folder)
+                    .where(~((F.col("run") == run_id) & (F.col("batch_id") == batch_id)))
+                    .where(_within(ranges))
+                    .select("doc_id")
+                )
+                new_docs = docs.join(stored, "doc_id", "left_anti")
+            else:
+                new_docs = docs
+            target = os.path.join(folder, f"run={run_id}", f"batch_id={batch_id}")
+            new_docs.sortWithinPartitions("topic", "partition", "offset").write.mode(
+                "overwrite"
+            ).parquet(target)
+        finally:
+            docs.unpersist()
 
     return write
 
