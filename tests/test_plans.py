@@ -41,3 +41,12 @@ def test_json_is_parsed_once(typed):
 def test_kafka_options():
     opts = topic.kafka_writer_options("broker:9092", "alerts.client-bursts")
     assert opts == {"kafka.bootstrap.servers": "broker:9092", "topic": "alerts.client-bursts"}
+
+
+def test_service_arguments():
+    from accessflow.streaming import service
+
+    args = service.parse_args(
+        ["--bootstrap-servers", "b:9092", "--checkpoints", "/c", "--archive", "/a", "--watermark-seconds", "60"]
+    )
+    assert args.topic == "weblog.access" and args.watermark_seconds == 60
