@@ -223,3 +223,16 @@ def monitor_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     for df in outputs[1:]:
         result = result.unionByName(df)
     return result
+
+
+def quarantine_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unusable topic messages streamed into the quarantine table with their reason."""
+    run = workspace.run_folder(spark, "quarantine_stream")
+    source = os.path.join(run, "topic")
+    files = replay_topic(spark, base_dir, source)
+    out = os.path.join(run, "quarantine")
+    messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
+    stream_monitors.run_to_completion(
+        stream_archive.start_quarantine(messages, out, os.path.join(run, "checkpoint"))
+    )
+    return spark.read.parquet(out)

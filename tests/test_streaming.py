@@ -106,3 +106,10 @@ def test_archiver_replay_adds_nothing(spark, sf0001):
     stored = stream_archive.read_archive_folder(spark, folder)
     want = archive.archive_documents(spark.read.parquet(f"{sf0001}/log_messages.parquet"))
     assert stored.count() == stored.select("doc_id").distinct().count() == want.count()
+
+
+def test_quarantine_stream_equals_batch(spark, sf0001):
+    got = streams.quarantine_stream(spark, sf0001)
+    want = records.quarantine_records(spark.read.parquet(f"{sf0001}/log_messages.parquet"))
+    cols = want.columns
+    assert got.select(cols).exceptAll(want).count() == 0 and want.exceptAll(got.select(cols)).count() == 0
