@@ -10,6 +10,7 @@ stream and run continuously.
 
 from __future__ import annotations
 
+import functools
 import os
 import time
 
@@ -24,6 +25,18 @@ from accessflow.streaming import monitors as stream_monitors
 MICRO_BATCHES = 6
 
 
+def sized_to_topic(job):
+    """Run a streaming job with state partitions sized to the input topic."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, base_dir: str) -> DataFrame:
+        splits = tables.split_count(tables.read_table(spark, base_dir, "log_messages"))
+        with workspace.state_partitions_for(spark, splits):
+            return job(spark, base_dir)
+
+    return run
+
+
 def replay_topic(
     spark: SparkSession, base_dir: str, folder: str, micro_batches: int = MICRO_BATCHES
 ) -> int:
@@ -54,21 +67,25 @@ def _monitor_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return stream_monitors.last_updates(published, spec)
 
 
+@sized_to_topic
 def client_bursts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Client burst monitor as a stream; the last published update per window and client."""
     return _monitor_stream(spark, base_dir, "client_bursts")
 
 
+@sized_to_topic
 def host_error_bursts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Host error-burst monitor as a stream; the last update per window and host."""
     return _monitor_stream(spark, base_dir, "host_error_bursts")
 
 
+@sized_to_topic
 def country_successes_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-country success counts as a stream; the last update per minute and country."""
     return _monitor_stream(spark, base_dir, "country_successes")
 
 
+@sized_to_topic
 def host_latency_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-host mean latency as a stream; the last update per minute and host."""
     return _monitor_stream(spark, base_dir, "host_latency")
@@ -104,6 +121,7 @@ def run_with_restarts(start, max_runs: int = 50, poll_s: float = 0.2) -> int:
     return max_runs + 1
 
 
+@sized_to_topic
 def client_bursts_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Client burst monitor stopped and restarted from its checkpoint between micro-batches."""
     spec = stream_monitors.MONITORS["client_bursts"]
@@ -122,6 +140,7 @@ def client_bursts_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_monitors.last_updates(published, spec)
 
 
+@sized_to_topic
 def client_bursts_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Client bursts with a 60 s watermark: each window emitted once when final."""
     spec = stream_monitors.MONITORS["client_bursts"]
@@ -138,6 +157,7 @@ def client_bursts_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_monitors.last_updates(published, spec)
 
 
+@sized_to_topic
 def host_latency_final_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-host minute means emitted once when the minute closes under a 60 s watermark."""
     spec = stream_monitors.MONITORS["host_latency"]
@@ -154,6 +174,7 @@ def host_latency_final_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_monitors.last_updates(published, spec)
 
 
+@sized_to_topic
 def raw_archive_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw archiver as a stream, stopped and restarted, then the input replayed under a new checkpoint."""
     run = workspace.run_folder(spark, "raw_archive_stream")
@@ -176,6 +197,7 @@ def raw_archive_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_archive.read_archive_folder(spark, archive_folder).select("doc_id", "doc")
 
 
+@sized_to_topic
 def stream_dedup_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed stream with repeated deliveries of a topic position removed across batches."""
     run = workspace.run_folder(spark, "stream_dedup_messages")
@@ -189,6 +211,7 @@ def stream_dedup_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+@sized_to_topic
 def monitor_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four monitors and the raw archiver as independent consumers of one topic.
 
@@ -225,6 +248,7 @@ def monitor_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     return result
 
 
+@sized_to_topic
 def quarantine_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unusable topic messages streamed into the quarantine table with their reason."""
     run = workspace.run_folder(spark, "quarantine_stream")

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,3 +54,33 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def state_partitions_for(spark: SparkSession, input_splits: int | None, floor: int = 8) -> Iterator[int]:
+    """Size the shuffle (and streaming state) partitions of queries started inside.
+
+    A streaming query fixes its number of state partitions in its checkpoint
+    when it first starts.  For a new checkpoint over a small input this
+    lowers the session's shuffle partitions to about two per input split
+    (at least ``floor``) while the queries start, then restores the setting;
+    a large input keeps the session's value.  Yields the value used.
+    """
+    current = spark.conf.get(SHUFFLE_PARTITIONS_KEY)
+    try:
+        configured = int(current)
+    except (TypeError, ValueError):
+        yield 0
+        return
+    target = configured if input_splits is None else min(configured, max(floor, 2 * input_splits))
+    if target == configured:
+        yield configured
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS_KEY, str(target))
+    try:
+        yield target
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_KEY, current)
