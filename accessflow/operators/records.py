@@ -74,18 +74,22 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     """
     text = wire.utf8_text("value")
     with_valid = messages.select(
-        *POSITION_COLUMNS, *keep, "value", F.is_valid_utf8(text).alias("_valid")
+        *POSITION_COLUMNS,
+        *keep,
+        "value",
+        (F.col("value").isNull() | (F.length("value") == 0)).alias("_empty"),
+        F.is_valid_utf8(text).alias("_valid"),
     )
     decoded = decode_json_text(
-        with_valid, wire.utf8_text("value"), [*POSITION_COLUMNS, *keep, "value", "_valid"]
+        with_valid, wire.utf8_text("value"), [*POSITION_COLUMNS, *keep, "value", "_empty", "_valid"]
     )
     reason = (
-        F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("null_value"))
+        F.when(F.col("_empty"), F.lit("null_value"))
         .when(~F.col("_valid"), F.lit("bad_utf8"))
         .when(~F.col("_is_object"), F.lit("not_object"))
         .when(F.col("event_time").isNull(), F.lit("no_event_time"))
     )
-    return decoded.withColumn("reason", reason).drop("_valid", "_is_object")
+    return decoded.withColumn("reason", reason).drop("_empty", "_valid", "_is_object")
 
 
 def parse_records(messages: DataFrame) -> DataFrame:
