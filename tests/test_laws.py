@@ -196,3 +196,36 @@ def test_latency_quantiles_large_group(spark):
     for q, got in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
         rank = math.ceil(q * n)
         assert abs((got + 1) - rank) <= 0.01 * n
+
+
+def test_landing_reader_keeps_lines_and_numbers(spark):
+    from accessflow.operators import landed
+    from accessflow.sources import landing
+
+    # Made-up files: a byte-order mark, CRLF endings, a blank line, a cut-off
+    # last line without a line feed and an undecodable byte.
+    root = tempfile.mkdtemp(prefix="landing-test-")
+    os.makedirs(os.path.join(root, "dt=2026-05-04", "hr=00"))
+    good = '{"client_ip": "10.0.0.1", "@timestamp": "1777852940.5", "status": "200"}'
+    files = {
+        "dt=2026-05-04/hr=00/a.jsonl": ("\ufeff" + good + "\r\n\r\n" + good + "\r\n").encode("utf-8"),
+        "dt=2026-05-04/hr=00/b.jsonl": (good + "\n" + good[:20]).encode("utf-8") + b"\n\xff\n",
+    }
+    for rel, data in files.items():
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(data)
+    lines = landing.read_landing(spark, root)
+    got = sorted((os.path.basename(r.path), r.line_no, r.line) for r in lines.collect())
+    assert got == [
+        ("a.jsonl", 1, "\ufeff" + good + "\r"),
+        ("a.jsonl", 2, "\r"),
+        ("a.jsonl", 3, good + "\r"),
+        ("b.jsonl", 1, good),
+        ("b.jsonl", 2, good[:20]),
+        ("b.jsonl", 3, "\ufffd"),
+    ]
+    reasons = {
+        (os.path.basename(r.path), r.line_no): r.reason for r in landed.landed_bad_lines(lines).collect()
+    }
+    assert reasons == {("a.jsonl", 2): "blank", ("b.jsonl", 2): "not_object", ("b.jsonl", 3): "not_object"}
+    assert landed.landed_files_ingest(lines).count() == 3
