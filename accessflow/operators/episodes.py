@@ -109,20 +109,18 @@ def client_sessions(typed: DataFrame, gap_s: int = 1800) -> DataFrame:
     """Each client's requests split into sessions at gaps longer than ``gap_s``.
 
     Rows are first counted per (client, second, host), so a crawler's many
-    requests in one second cost a row per host; sessions are split over the
-    per-second counts and hosts are counted from the (client, second, host)
-    rows mapped to their session.
+    requests in one second cost a row per host.  Runs are found over those
+    rows within (client, hour) and chained into sessions over the run
+    summaries; hosts are counted from the distinct (run, host) pairs mapped
+    to their session, a join against the small run-to-session table.
     """
     keys = ["client_ip"]
-    # One aggregate of the typed log feeds both the session splitting and the
-    # host counts, so the log is scanned and parsed once.
     per_host_second = (
         typed.where(F.col("client_ip").isNotNull())
         .groupBy("client_ip", F.unix_seconds("event_time").alias("_t"), "host")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    per_second = per_host_second.groupBy("client_ip", "_t").agg(F.sum("_n").alias("_n"))
-    with_runs = runs_within_buckets(per_second, keys, "_t", gap_s)
+    with_runs = runs_within_buckets(per_host_second, keys, "_t", gap_s)
     runs = with_runs.groupBy("client_ip", "_bucket", "_run").agg(
         F.max("_t").alias("_run_last"),
         F.sum("_n").alias("_requests"),
@@ -131,15 +129,16 @@ def client_sessions(typed: DataFrame, gap_s: int = 1800) -> DataFrame:
     sessions = islands.groupBy("client_ip", "_island").agg(
         F.max("_run_last").alias("_last"), F.sum("_requests").alias("requests")
     )
-    second_to_run = with_runs.select("client_ip", "_t", "_bucket", "_run")
+    run_hosts = (
+        with_runs.where(F.col("host").isNotNull())
+        .select("client_ip", "_bucket", "_run", "host")
+        .distinct()
+    )
     run_to_island = islands.select("client_ip", "_bucket", "_run", "_island")
     hosts = (
-        per_host_second.where(F.col("host").isNotNull())
-        .select("client_ip", "_t", "host")
-        .join(second_to_run, ["client_ip", "_t"])
-        .join(run_to_island, ["client_ip", "_bucket", "_run"])
+        run_hosts.join(run_to_island, ["client_ip", "_bucket", "_run"])
         .groupBy("client_ip", "_island")
-        .agg(F.countDistinct("host").alias("hosts"))
+        .agg(F.count_distinct("host").alias("hosts"))
     )
     return (
         sessions.join(hosts, ["client_ip", "_island"], "left")

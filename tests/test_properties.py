@@ -77,3 +77,50 @@ def test_window_counts_and_episodes_match_brute_force(spark, rows):
         for r in episodes.burst_episodes(monitors.client_bursts(df)).collect()
     }
     assert eps == brute_episodes(want)
+
+
+session_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["hot", "hot", "a", None]),
+        # Gaps near the 1800 s session threshold and across hour buckets.
+        st.one_of(st.integers(0, 60), st.integers(1850, 1900), st.integers(3590, 3610),
+                  st.integers(5400, 5420), st.integers(9000, 9005)),
+        st.sampled_from(["h1", "h2", None]),
+    ),
+    min_size=1,
+    max_size=80,
+)
+
+
+def brute_sessions(rows, gap=1800):
+    by_client = defaultdict(list)
+    for c, s, h in rows:
+        if c is not None:
+            by_client[c].append((s, h))
+    out = set()
+    for c, items in by_client.items():
+        items.sort(key=lambda x: x[0])
+        start = prev = items[0][0]
+        n, hosts = 0, set()
+        for s, h in items:
+            if s - prev > gap:
+                out.add((c, start, prev, n, len(hosts)))
+                start, n, hosts = s, 0, set()
+            n += 1
+            if h is not None:
+                hosts.add(h)
+            prev = s
+        out.add((c, start, prev, n, len(hosts)))
+    return out
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=session_rows)
+def test_sessions_match_brute_force(spark, rows):
+    data = [(c, dt.datetime.fromtimestamp(T + s, tz=dt.timezone.utc), h) for c, s, h in rows]
+    df = spark.createDataFrame(data, "client_ip string, event_time timestamp, host string")
+    got = {
+        (r.client_ip, int(r.session_start.timestamp()) - T, int(r.session_end.timestamp()) - T, r.requests, r.hosts)
+        for r in episodes.client_sessions(df).collect()
+    }
+    assert got == brute_sessions(rows)
