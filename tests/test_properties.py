@@ -124,3 +124,43 @@ def test_sessions_match_brute_force(spark, rows):
         for r in episodes.client_sessions(df).collect()
     }
     assert got == brute_sessions(rows)
+
+
+arrival_rows = st.lists(
+    st.tuples(st.integers(0, 500), st.integers(0, 3), st.integers(-300, 300)),
+    min_size=1,
+    max_size=120,
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=arrival_rows, ranges=st.sampled_from([1, 3, 7]))
+def test_watermark_simulation_matches_brute_force(spark, rows, ranges):
+    from accessflow.operators import reports
+
+    # Made-up arrivals: broker second, partition, and event time relative to arrival.
+    data = []
+    for i, (arrive, part, skew) in enumerate(rows):
+        data.append(
+            (
+                dt.datetime.fromtimestamp(T + arrive, tz=dt.timezone.utc),
+                part,
+                i,
+                dt.datetime.fromtimestamp(T + 3600 + arrive + skew, tz=dt.timezone.utc),
+            )
+        )
+    df = spark.createDataFrame(data, "timestamp timestamp, partition int, offset bigint, event_time timestamp")
+    ordered = sorted(data, key=lambda r: (r[0], r[1], r[2]))
+    seen = None
+    want = Counter()
+    late = Counter()
+    for ts, _, _, ev in ordered:
+        e = int(ev.timestamp())
+        hour = e - e % 3600
+        want[hour] += 1
+        if seen is not None and e < seen - 60:
+            late[hour] += 1
+        seen = e if seen is None else max(seen, e)
+    got = {int(r.hour_start.timestamp()): (r.rows, r.too_late)
+           for r in reports.watermark_drop_count(df, ranges=ranges).collect()}
+    assert got == {h: (n, late[h]) for h, n in want.items()}
