@@ -271,6 +271,9 @@ def consumer_restart_backlog(commits: DataFrame, messages: DataFrame) -> DataFra
             F.col("_committed").isNull().alias("from_earliest"),
             "_latest_ts",
         )
+        # One row per group and partition: kept in memory so the size check
+        # and the query below do not scan the positions for it again.
+        .cache()
     )
     resume_points = bounded_broadcast(
         resume.select("group_id", "topic", "partition", "resume_offset"), MAX_BROADCAST_ROWS
