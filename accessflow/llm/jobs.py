@@ -3,11 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from accessflow.llm import near_duplicates
+from accessflow.llm import decontamination, near_duplicates
 from accessflow.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest doc_id of its near-duplicate group."""
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in benchmark passages, and the items they are from."""
+    found = decontamination.find_benchmark(
+        read_table(spark, tables_dir, "documents").select("doc_id", "text"),
+        read_table(spark, tables_dir, "benchmark"),
+    )
+    items = F.array_sort(F.array_distinct("matches.item_id"))
+    n_hit = decontamination.words_in_spans(F.col("spans"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size(items).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
