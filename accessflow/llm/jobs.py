@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessflow.llm import decontamination, near_duplicates
+from accessflow.llm import decontamination, near_duplicates, quality_classifier, toxicity
 from accessflow.sources.tables import read_table
 
+# A document is kept from this probability of being a good one, and rejected
+# from this probability of being toxic.
+GOOD_QUALITY = 0.3
+TOXIC = 0.5
+
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest doc_id of its near-duplicate group."""
@@ -30,3 +35,29 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that models are judged on; false without an id."""
+    remainder = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+    return F.coalesce(remainder == fold, F.lit(False))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(~_held_out(5, 0))
+    score = quality_classifier.quality(F.col("text"), quality_classifier.fit_quality(docs, labels))
+    return docs.select("doc_id", _held_out(5, 0).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= GOOD_QUALITY).cast("int")
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(~_held_out(5, 0))
+    scored = toxicity.toxicity(F.col("text"), toxicity.fit_toxicity(docs, labels))
+    return docs.select("doc_id", _held_out(5, 0).alias("held_out"), scored["score"].alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC).cast("int")
+    )
