@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessflow.llm import decontamination, near_duplicates, quality_classifier, toxicity
+from accessflow.llm import (
+    decontamination,
+    near_duplicates,
+    quality_classifier,
+    sentence_pieces,
+    toxicity,
+)
 from accessflow.sources.tables import read_table
 
 # A document is kept from this probability of being a good one, and rejected
@@ -32,7 +40,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_words",
         n_hit.alias("n_hit"),
         F.size(items).cast("bigint").alias("n_items"),
-        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+        _text_digest(F.array_join(items, ",")).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
 
@@ -61,3 +69,29 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", _held_out(5, 0).alias("held_out"), scored["score"].alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC).cast("int")
     )
+
+
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and the digest of what they decode to."""
+    model = _tokenizer_file("piece_bpe_32k.model")
+    pieces = sentence_pieces.encode_pieces(F.col("text"), model)
+    ids = F.col("ids")
+    return (
+        read_table(spark, tables_dir, "documents")
+        .select("doc_id", pieces["ids"].alias("ids"))
+        .select(
+            "doc_id",
+            F.size(ids).cast("bigint").alias("n_tokens"),
+            _text_digest(F.array_join(ids.cast("array<string>"), ",")).alias("ids_sha256"),
+            _text_digest(sentence_pieces.decode_pieces(ids, model)).alias("decoded_sha256"),
+        )
+    )
+
+
+def _text_digest(text: Column) -> Column:
+    """SHA-256 of a text in UTF-8, in lower-case hex digits."""
+    return F.sha2(text.cast("binary"), 256)
