@@ -12,8 +12,10 @@ from accessflow.llm import (
     near_duplicates,
     quality_classifier,
     sentence_pieces,
+    token_files,
     toxicity,
 )
+from accessflow.plans.workspace import run_folder
 from accessflow.sources.tables import read_table
 
 # A document is kept from this probability of being a good one, and rejected
@@ -95,3 +97,12 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _text_digest(text: Column) -> Column:
     """SHA-256 of a text in UTF-8, in lower-case hex digits."""
     return F.sha2(text.cast("binary"), 256)
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token files of all documents, look every document up, and report what is read back."""
+    folder = run_folder(spark, "token_files")
+    docs = read_table(spark, tables_dir, "documents")
+    keys = token_files.write_token_files(docs, folder, _tokenizer_file("word_bpe_49k.json"), end_id=1)
+    found = token_files.read_documents(token_files.find_documents(keys, folder), folder)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
