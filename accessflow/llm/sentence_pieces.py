@@ -19,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+PORTION = 256
 SPACE = "▁"
 PIECES = "struct<ids: array<int>, ends: array<int>>"
 
@@ -119,11 +120,17 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    """Arrays of numbers as one Arrow list column."""
+def lists(rows: list[np.ndarray]) -> pa.Array:
+    """Arrays of 32-bit numbers as one Arrow list column."""
     offsets = np.r_[0, np.cumsum([len(r) for r in rows])].astype(np.int32)
-    flat = np.concatenate(rows) if rows else np.array([])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(kind.to_pandas_dtype()), kind))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)))
+
+
+def portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Batches in slices of PORTION rows, so that few documents' pieces are in memory at once."""
+    for batch in batches:
+        for at in range(0, len(batch), PORTION):
+            yield batch.slice(at, PORTION)
 
 
 def encode_pieces(text: Column, model_path: str) -> Column:
@@ -136,13 +143,11 @@ def encode_pieces(text: Column, model_path: str) -> Column:
     @F.arrow_udf(PIECES)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = piece_model(model_path)
-        for texts in batches:
+        for texts in portions(batches):
             values = [t.as_py() or b"" for t in texts]
             ids = [np.array(model.library.encode(t), np.int32) for t in values]
-            ends = [model.ends(t, i) for t, i in zip(values, ids)]
-            yield pa.StructArray.from_arrays(
-                [lists(ids, pa.int32()), lists(ends, pa.int32())], ["ids", "ends"]
-            )
+            ends = [model.ends(t, i).astype(np.int32) for t, i in zip(values, ids)]
+            yield pa.StructArray.from_arrays([lists(ids), lists(ends)], ["ids", "ends"])
 
     return encode.asNondeterministic()(text.cast("binary"))
 
@@ -153,7 +158,7 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = piece_model(model_path).library
-        for rows in batches:
+        for rows in portions(batches):
             yield pa.array([library.decode(r.as_py() or []) for r in rows], pa.string())
 
     return decode(ids)
