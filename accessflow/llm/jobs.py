@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from accessflow.llm import (
     decontamination,
+    license_scan,
     near_duplicates,
     quality_classifier,
     sentence_pieces,
@@ -106,3 +107,8 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = token_files.write_token_files(docs, folder, _tokenizer_file("word_bpe_49k.json"), end_id=1)
     found = token_files.read_documents(token_files.find_documents(keys, folder), folder)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices of every document, with their places and labels."""
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
