@@ -64,7 +64,7 @@ class WordTokenizer:
         words = text.split() if self.by_word else [text]
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        if new := list(set(words) - self.words.keys()):
+        if new := [w for w in set(words) if w not in self.words]:
             plain = [w.decode("utf-8", "replace") for w in new]
             found = self.library.encode_batch_fast(plain, add_special_tokens=False)
             self.words |= {w: np.array(e.ids, self.dtype).tobytes() for w, e in zip(new, found)}
