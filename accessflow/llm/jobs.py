@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from accessflow.llm import (
     decontamination,
+    html_extraction,
+    language_id,
     license_scan,
     near_duplicates,
     quality_classifier,
+    quality_rules,
     sentence_pieces,
     token_files,
     toxicity,
@@ -54,10 +57,15 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.coalesce(remainder == fold, F.lit(False))
 
 
+def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of the four fifths of the documents that quality and toxicity are learned from."""
+    return read_table(spark, tables_dir, "labels").where(~_held_out(5, 0))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labels."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").where(~_held_out(5, 0))
+    labels = training_labels(spark, tables_dir)
     score = quality_classifier.quality(F.col("text"), quality_classifier.fit_quality(docs, labels))
     return docs.select("doc_id", _held_out(5, 0).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= GOOD_QUALITY).cast("int")
@@ -67,20 +75,20 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from four fifths of the labels."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").where(~_held_out(5, 0))
+    labels = training_labels(spark, tables_dir)
     scored = toxicity.toxicity(F.col("text"), toxicity.fit_toxicity(docs, labels))
     return docs.select("doc_id", _held_out(5, 0).alias("held_out"), scored["score"].alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC).cast("int")
     )
 
 
-def _tokenizer_file(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of every document's SentencePiece ids, and the digest of what they decode to."""
-    model = _tokenizer_file("piece_bpe_32k.model")
+    model = tokenizer_file("piece_bpe_32k.model")
     pieces = sentence_pieces.encode_pieces(F.col("text"), model)
     ids = F.col("ids")
     return (
@@ -104,7 +112,7 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the token files of all documents, look every document up, and report what is read back."""
     folder = run_folder(spark, "token_files")
     docs = read_table(spark, tables_dir, "documents")
-    keys = token_files.write_token_files(docs, folder, _tokenizer_file("word_bpe_49k.json"), end_id=1)
+    keys = token_files.write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
     found = token_files.read_documents(token_files.find_documents(keys, folder), folder)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -112,3 +120,22 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices of every document, with their places and labels."""
     return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text counts of every document, and whether it is usual for its language and source."""
+    return quality_rules.apply_rules(read_table(spark, tables_dir, "documents")).drop("n_lines")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those with a known one."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_id.fit_language_model(docs.where(~_held_out(4, 2)))
+    return docs.select(
+        "doc_id", _held_out(4, 2).alias("held_out"), language_id.language(F.col("text"), model).alias("found")
+    ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_extraction.extract_text(read_table(spark, tables_dir, "pages"))
