@@ -16,8 +16,10 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from math import ceil
 
 import numpy as np
@@ -34,6 +36,12 @@ from accessflow.llm.storage import stored
 FILE_BYTES = 128 << 20
 KEYS_PER_PART = 100_000
 REMEMBERED_WORDS = 400_000
+# Letters up to U+00FF, whose lower case is a matter of single characters, then punctuation.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
+# Byte-level vocabularies write printable bytes as themselves, and the n-th other byte as U+0100 + n.
+_OTHER_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_VISIBLE_BYTES = {byte: 0x100 + n for n, byte in enumerate(_OTHER_BYTES)}
+
 PLACE = "start bigint, file string, offset bigint, n_tokens bigint"
 PLACE_COLUMNS = ("start", "file", "offset", "n_tokens")
 
@@ -53,23 +61,44 @@ class WordTokenizer:
 
     def __init__(self, path: str) -> None:
         self.library = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
+        self.model = self.library.model
+        self.kind = "H" if self.library.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self.kind)
         parts = ["One", "two,", "three"]
         alone = [i for p in parts for i in self.library.encode(p, add_special_tokens=False).ids]
         self.by_word = alone == self.library.encode(" {}  {}\n\t{} ".format(*parts), add_special_tokens=False).ids
         self.words: dict[bytes, bytes] = {}
+        # Plain words skip the library's text rules if that gives the same ids.
+        self.plain = self.by_word and all(
+            self.plain_word(w, ",.") == self.library.encode(w + ",.", add_special_tokens=False).ids
+            for w in ("The", "réÉß", "zÿqxø")
+        )
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a text as bytes of ``dtype``."""
         words = text.split() if self.by_word else [text]
         if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
+            # Frequent words were met first.
+            self.words = dict(islice(self.words.items(), REMEMBERED_WORDS // 2))
         if new := [w for w in set(words) if w not in self.words]:
-            plain = [w.decode("utf-8", "replace") for w in new]
-            found = self.library.encode_batch_fast(plain, add_special_tokens=False)
-            self.words |= {w: np.array(e.ids, self.dtype).tobytes() for w, e in zip(new, found)}
+            self.words |= {w: array(self.kind, ids).tobytes() for w, ids in zip(new, self.encode_words(new))}
         return b"".join(map(self.words.__getitem__, words))
 
+    def encode_words(self, words: list[bytes]) -> list[list[int]]:
+        texts = [w.decode("utf-8", "replace") for w in words]
+        found = [_PLAIN_WORD.fullmatch(t) if self.plain else None for t in texts]
+        others = [t for t, f in zip(texts, found) if not f]
+        encoded = iter(self.library.encode_batch_fast(others, add_special_tokens=False) if others else [])
+        return [self.plain_word(f[1], f[2]) if f else next(encoded).ids for f in found]
+
+    def plain_word(self, letters: str, marks: str) -> list[int]:
+        """Ids of letters in lower case and of the marks that follow, straight from the merges."""
+        letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_VISIBLE_BYTES)
+        ids = [t.id for t in self.model.tokenize(letters)]
+        return ids + [t.id for t in self.model.tokenize(marks)] if marks else ids
+
 
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
