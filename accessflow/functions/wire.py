@@ -24,9 +24,19 @@ WIRE_FIELDS = (
 )
 
 # The wire schema: every field is read as text.  A JSON number keeps its
-# digits exactly, a nested value becomes its JSON text, a missing field or
-# JSON null is null; names match exactly and case-sensitively.
-WIRE_SCHEMA = "struct<" + ", ".join(f"`{f}`: string" for f in WIRE_FIELDS) + ">"
+# digits exactly, a nested value becomes JSON text with its numbers quoted, a
+# missing field or JSON null is null; names match exactly and case-sensitively,
+# and of a repeated name the last value counts.  The last field holds the text
+# if it is not valid JSON.
+MALFORMED = "_malformed"
+WIRE_SCHEMA = "struct<" + ", ".join(f"`{f}`: string" for f in (*WIRE_FIELDS, MALFORMED)) + ">"
+STRICT_JSON = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": MALFORMED,
+    "allowSingleQuotes": "false",
+    "allowUnquotedControlChars": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # Text fields that are kept exactly as sent (case and white space included).
 TEXT_FIELDS = ("server", "client_ip", "method", "host", "country")
@@ -61,54 +71,50 @@ def utf8_text(value: Column | str) -> Column:
     return col_of(value).cast("string")
 
 
-# A JSON string literal, written with possessive quantifiers so long strings
-# do not recurse in the regex engine.
-JSON_STRING_PATTERN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-
-# Innermost object of a JSON text whose strings were replaced by scalars.
-INNERMOST_OBJECT_PATTERN = r"\{[^{}]*+\}"
-
-# Nesting levels folded when checking that a text is one object; deeper
-# texts that the parser accepts are taken as one object.
-FOLD_LEVELS = 4
+# A bare number after everything up to it: other characters and whole string
+# literals.  Possessive quantifiers keep long strings from backtracking.
+BARE_NUMBER_PATTERN = (
+    r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+)
+# What every text with a bare number has somewhere (so may a string literal).
+MAYBE_NUMBER_PATTERN = r"[:,\[]\s*-?[0-9]"
 
 
-def _single_top_level_object(trimmed: Column) -> Column:
-    """Whether a trimmed JSON text that parses as an object has nothing after it.
+def wire_record(text: Column) -> Column:
+    """A JSON text read with the wire schema, as a struct of strings.
 
-    Spark's parser reads the first JSON value and ignores what follows, so
-    ``{"a":1} {"b":2}`` would pass.  Strings are replaced by a scalar and
-    innermost objects folded to a scalar, level by level; one object folds
-    to a single scalar, a concatenation does not.  Texts whose only braces
-    are the outer two skip the folding.
+    Spark's parser would rewrite numbers (1.50 as 1.5), so bare ones are
+    quoted first.
     """
-    flat = (F.locate("{", trimmed, 2) == 0) & (F.locate("}", trimmed) == F.length(trimmed))
-    folded = F.regexp_replace(trimmed, JSON_STRING_PATTERN, "0")
-    for _ in range(FOLD_LEVELS):
-        folded = F.regexp_replace(folded, INNERMOST_OBJECT_PATTERN, "0")
-    decided = folded.rlike(r"^\s*0\s*$") | folded.contains("{")
-    return F.when(flat, F.lit(True)).otherwise(decided)
-
-
-def is_object_shape(parsed: Column, trimmed: Column) -> Column:
-    """A parsed JSON text (``parsed`` not null) that is exactly one object."""
-    return (
-        parsed.isNotNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & _single_top_level_object(trimmed)
-    )
-
+    quoted = F.when(
+        text.rlike(MAYBE_NUMBER_PATTERN), F.regexp_replace(text, BARE_NUMBER_PATTERN, '$1"$2"')
+    ).otherwise(text)
+    return F.from_json(quoted, WIRE_SCHEMA, STRICT_JSON)
 
-def is_json_object_text(text: Column | str) -> Column:
-    """True when ``text`` holds exactly one JSON object, white space around allowed."""
-    t = F.btrim(col_of(text), F.lit(JSON_WHITESPACE))
-    return is_object_shape(F.try_parse_json(col_of(text)), t)
 
+def is_one_object(text: Column, record: Column) -> Column:
+    """Whether ``text``, read as ``record``, holds exactly one JSON object.
 
-def wire_record(doc: Column) -> Column:
-    """A parsed JSON document read with the wire schema, as a struct of eight strings."""
-    return F.try_variant_get(doc, "$", WIRE_SCHEMA)
+    Spark's parser stops after the first value, so a text may go on after
+    it.  As the only element of an array and the only value of an object it
+    may not.  A text without numbers whose only braces are the outer two
+    needs no such test.
+    """
+    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
+    flat = (
+        (F.locate("{", trimmed, 2) == 0)
+        & (F.locate("}", trimmed) == F.length(trimmed))
+        & ~text.rlike(MAYBE_NUMBER_PATTERN)
+    )
+    alone = (
+        F.json_object_keys(text).isNotNull()
+        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        & (F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v")))
+    )
+    return F.coalesce(
+        trimmed.startswith("{") & record[MALFORMED].isNull() & F.when(flat, F.lit(True)).otherwise(alone),
+        F.lit(False),
+    )
 
 
 def integer_part(text: Column | str) -> Column:
@@ -127,19 +133,9 @@ def status_code(text: Column | str) -> Column:
 
 
 def decimal_float(text: Column | str) -> Column:
-    """A decimal number written as text, rounded once to a 32-bit float."""
-    return F.regexp_extract(col_of(text), DECIMAL_PATTERN, 1).try_cast("float")
-
-
-def float_text(value: Column | str) -> Column:
-    """Decimal text of a float that reads back as the same 32-bit value."""
-    s = col_of(value).cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), "0+$", ""),
-        r"\.$",
-        ".0",
-    )
-    return F.when(s.contains("E"), plain).otherwise(s)
+    """A decimal number written as text, rounded once to a 32-bit float; null beyond its range."""
+    value = F.regexp_extract(col_of(text), DECIMAL_PATTERN, 1).try_cast("float")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def strip_line(line: Column | str) -> Column:

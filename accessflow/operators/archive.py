@@ -51,13 +51,9 @@ def with_object_flag(df: DataFrame, text: Column, carry: list[str]) -> DataFrame
     one-row ``inline``, so a filter on it is not pushed below and does not
     re-evaluate the text checks once per reference.
     """
-    staged = df.select(
-        *carry,
-        F.try_parse_json(text).alias("_parsed"),
-        F.btrim(text, F.lit(wire.JSON_WHITESPACE)).alias("_trimmed"),
-    )
-    flag = wire.is_object_shape(F.col("_parsed"), F.col("_trimmed"))
-    return staged.select(*carry, F.inline(F.array(F.struct(flag.alias("_is_object")))))
+    parsed = df.select(*carry, text.alias("_json"), F.explode(F.array(wire.wire_record(text))).alias("_rec"))
+    flag = wire.is_one_object(F.col("_json"), F.col("_rec"))
+    return parsed.select(*carry, F.inline(F.array(F.struct(flag.alias("_is_object")))))
 
 
 def archivable_messages(messages: DataFrame, carry: list[str]) -> DataFrame:
@@ -213,13 +209,10 @@ def archive_client_lookup(archive: DataFrame, client: str) -> DataFrame:
     objects = with_object_flag(candidates, F.col("doc"), ["doc_id", "doc", "indexed_at"]).where(
         "_is_object"
     )
-    doc = F.try_parse_json("doc")
-    value = F.try_variant_get(doc, wire.json_path("client_ip"), "variant")
-    is_string = F.schema_of_variant(value) == F.lit("STRING")
-    matches = objects.where(
-        is_string
-        & (F.try_variant_get(doc, wire.json_path("client_ip"), "string") == F.lit(client))
-    )
+    # The Variant parser tells strings from numbers but refuses repeated names.
+    value = F.try_variant_get(F.try_parse_json("doc"), wire.json_path("client_ip"), "variant")
+    is_string = F.coalesce(F.schema_of_variant(value) == F.lit("STRING"), F.lit(True))
+    matches = objects.where((wire.wire_record(F.col("doc"))["client_ip"] == F.lit(client)) & is_string)
     return matches.groupBy("doc_id").agg(
         F.min_by("doc", "indexed_at").alias("doc"),
         F.min("indexed_at").alias("first_indexed_at"),

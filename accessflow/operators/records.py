@@ -46,22 +46,15 @@ def typed_fields(rec: Column) -> list[Column]:
 def decode_json_text(df: DataFrame, text: Column, carry: list[str]) -> DataFrame:
     """Parse ``text`` once per row into the typed fields plus ``_is_object``.
 
-    The JSON is parsed into a Variant and read with the wire schema in two
-    projections; the typed fields are then produced by a one-row ``inline``
-    so that later filters on them stay above it instead of being pushed
-    down and re-parsing the text.
+    The JSON is read with the wire schema, and both that record and the
+    typed fields are handed over through a one-row ``inline``, so that
+    filters on them stay above it instead of being pushed down and parsing
+    the text again.
     """
-    staged = df.select(
-        *carry,
-        F.try_parse_json(text).alias("_doc"),
-        F.btrim(text, F.lit(wire.JSON_WHITESPACE)).alias("_trimmed"),
-    )
-    is_object = wire.is_object_shape(F.col("_doc"), F.col("_trimmed"))
-    records_ = staged.select(
-        *carry, wire.wire_record(F.col("_doc")).alias("_rec"), is_object.alias("_is_object")
-    )
-    record = F.struct(*typed_fields(F.col("_rec")), F.col("_is_object"))
-    return records_.select(*carry, F.inline(F.array(record)))
+    parsed = df.select(*carry, text.alias("_json"), F.explode(F.array(wire.wire_record(text))).alias("_rec"))
+    is_object = wire.is_one_object(F.col("_json"), F.col("_rec"))
+    record = F.struct(*typed_fields(F.col("_rec")), is_object.alias("_is_object"))
+    return parsed.select(*carry, F.inline(F.array(record)))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -174,7 +167,7 @@ def encode_wire_records(typed: DataFrame) -> DataFrame:
         F.col("client_ip").alias("client_ip"),
         F.col("method").alias("method"),
         F.col("status").cast("string").alias("status"),
-        wire.float_text("request_time").alias("request_time"),
+        F.col("request_time").cast("string").alias("request_time"),
         F.col("host").alias("host"),
         F.col("country").alias("country"),
         F.unix_seconds("event_time").cast("string").alias("@timestamp"),

@@ -136,3 +136,39 @@ def test_concatenated_objects_are_not_one_object(spark):
     reasons = {r.offset: r.reason for r in records.quarantine_records(df).collect()}
     assert reasons == {0: "not_object", 1: "not_object", 2: "not_object"}
     assert records.parse_records(df).count() == 1
+
+
+def test_exactly_one_object_at_any_depth(spark):
+    # Made-up values: deep nesting, repeated names, and text after the first object.
+    deep = '{"a":' * 12 + "1" + "}" * 12
+    base = f'{{"@timestamp":"{T}","x":{deep}}}'
+    good = [base, f'{{"status":"1","status":"404","@timestamp":{T}}}', f' {base}\n', f'{{"a":"}}{{","@timestamp":"{T}"}}']
+    bad = [base + base, base + " {{}", base + "]", base + "],[" + base, base + "}", base + "," + base, f"[{base}]"]
+    bad += [f"{{'@timestamp':'{T}'}}", f'{{"@timestamp":{T},"a":01}}', f'{{"@timestamp":{T},"a":1-2}}']
+    df = messages(spark, [v.encode() for v in good + bad])
+    assert sorted(r.offset for r in records.parse_records(df).collect()) == list(range(len(good)))
+    reasons = {r.offset: r.reason for r in records.quarantine_records(df).collect()}
+    assert reasons == {i: "not_object" for i in range(len(good), len(good + bad))}
+
+
+def test_bare_numbers_count_as_their_text(spark):
+    values = [
+        f'{{"host":1.50,"country":2.0,"server":1e2,"status":4.04e2,"request_time":-0.50,"@timestamp":{T}.123456}}',
+        f'{{"host":"a\\": 5, b","client_ip":12345678901234567890123,"status":404.9,"@timestamp": {T} }}',
+        '{"@timestamp":1e5}',
+    ]
+    first, second = typed_rows(spark, [v.encode() for v in values])
+    assert (first.host, first.country, first.server, first.status, first.request_time) == ("1.50", "2.0", "1e2", None, -0.5)
+    assert (second.host, second.client_ip, second.status) == ('a": 5, b', "12345678901234567890123", 404)
+    assert {int(r.event_time.timestamp()) for r in (first, second)} == {T}
+
+
+def test_extreme_floats_survive_the_round_trip(spark):
+    times = ["1e30", "1.2e-19", "1e-45", "3.4028235e38", "-0.0", "16777217", "0.1", "1e39", "1e-60"]
+    typed = records.parse_records(messages(spark, [record(request_time=t) for t in times]))
+    encoded = records.encode_wire_records(typed).select("*", F.lit(None).cast("binary").alias("key"))
+    before, after = (
+        [r.request_time for r in df.orderBy("offset").collect()] for df in (typed, records.parse_records(encoded))
+    )
+    assert str(before) == str(after)
+    assert before[7] is None and None not in before[:7]
