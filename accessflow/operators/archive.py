@@ -18,22 +18,6 @@ from accessflow.functions import wire
 
 DOC_ID_PATTERN = r"^(.*)\+([0-9]+)\+([0-9]+)$"
 
-# Largest table broadcast to every task: one row per consumer group and
-# topic partition stays far below this.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
-
-    The row count is checked with a job before planning the join; a larger
-    table is joined by shuffle instead (and AQE may still broadcast it).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def doc_id(topic: Column | str, partition: Column | str, offset: Column | str) -> Column:
     """``topic+partition+offset`` as decimal text."""
     return F.concat_ws(
@@ -92,6 +76,11 @@ def archive_merge(archive: DataFrame, topic_docs: DataFrame) -> DataFrame:
     The topic's text wins; otherwise the archive text with the latest
     indexed_at.  ``source`` says where the id occurs.  One shuffle on doc_id.
     """
+    return _merged(archive, topic_docs).select("doc_id", "doc", "source")
+
+
+def _merged(archive: DataFrame, topic_docs: DataFrame) -> DataFrame:
+    """``archive_merge`` with what the archive held, ``archived`` (_at, doc)."""
     a = archive.select(
         "doc_id", "doc", F.lit(0).alias("_from_topic"), F.col("indexed_at").alias("_at")
     )
@@ -100,6 +89,7 @@ def archive_merge(archive: DataFrame, topic_docs: DataFrame) -> DataFrame:
     )
     merged = a.unionByName(t).groupBy("doc_id").agg(
         F.max_by("doc", F.struct("_from_topic", "_at")).alias("doc"),
+        F.max(F.when(F.col("_from_topic") == 0, F.struct("_at", "doc"))).alias("archived"),
         F.max("_from_topic").alias("_any_topic"),
         F.min("_from_topic").alias("_any_archive"),
     )
@@ -108,7 +98,7 @@ def archive_merge(archive: DataFrame, topic_docs: DataFrame) -> DataFrame:
         .when(F.col("_any_topic") == 1, F.lit("topic"))
         .otherwise(F.lit("archive"))
     )
-    return merged.select("doc_id", "doc", source.alias("source"))
+    return merged.select("doc_id", "doc", source.alias("source"), "archived")
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
@@ -143,15 +133,12 @@ def merge_into_archive(spark: SparkSession, root: str, topic_docs: DataFrame) ->
     else:
         base = spark.read.parquet(current)
         next_version = int(current.rsplit("=", 1)[1]) + 1
-    merged = archive_merge(base, topic_docs)
-    stamped = merged.join(base.select("doc_id", "indexed_at"), "doc_id", "left").select(
-        "doc_id",
-        "doc",
-        F.when(F.col("source") == "archive", F.col("indexed_at"))
-        .otherwise(F.current_timestamp())
-        .alias("indexed_at"),
+    merged = _merged(base, topic_docs)
+    # A document that stays as it was keeps its time, so a repeated merge changes nothing.
+    same = F.col("archived.doc") == F.col("doc")
+    stamped = merged.select(
+        "doc_id", "doc", F.when(same, F.col("archived._at")).otherwise(F.current_timestamp()).alias("indexed_at")
     )
-    stamped = stamped.dropDuplicates(["doc_id"])
     target = os.path.join(root, f"version={next_version:06d}")
     stamped.write.mode("overwrite").parquet(target)
     return target
@@ -220,14 +207,22 @@ def archive_client_lookup(archive: DataFrame, client: str) -> DataFrame:
 
 
 def producer_retry_report(messages: DataFrame) -> DataFrame:
-    """Payloads sent more than once: byte-equal values at two or more distinct positions."""
-    positions = (
-        messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
-        .select("topic", "partition", "offset", "value", "timestamp")
-        .dropDuplicates(["topic", "partition", "offset"])
+    """Payloads sent more than once: byte-equal values at two or more distinct positions.
+
+    Positions are first counted by a hash of the payload; only payloads whose
+    hash repeats are then moved and compared byte for byte.
+    """
+    position = ["topic", "partition", "offset"]
+    sent = messages.where(F.length("value") > 0).select(
+        *position, "value", "timestamp", F.xxhash64("value").alias("_hash")
+    )
+    repeated = (
+        sent.select(*position, "_hash").distinct().groupBy("_hash").count().where("count >= 2").select("_hash")
     )
     return (
-        positions.groupBy("value")
+        sent.join(repeated, "_hash", "left_semi")
+        .dropDuplicates(position)
+        .groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("positions"),
             F.min("timestamp").alias("first_timestamp"),
@@ -240,55 +235,53 @@ def producer_retry_report(messages: DataFrame) -> DataFrame:
 def consumer_restart_backlog(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Per consumer group and topic partition: resume offset, backlog and how far behind.
 
-    The resume points (one row per group and partition, bounded by the
-    number of consumers times partitions) are broadcast to the message
-    positions, so the positions are scanned once in place and aggregated
-    per (group, partition) with no shuffle of the positions themselves.
+    Every group gets a row for every partition of the topic.  The distinct
+    resume offsets of a partition cut it into intervals; positions are
+    counted once per interval, whatever the number of groups, and a group's
+    backlog is the sum of the intervals from its own on.
     """
-    positions = messages.select("topic", "partition", "offset", "timestamp")
-    partitions = positions.groupBy("topic", "partition").agg(
+    place = ["topic", "partition"]
+    positions = messages.groupBy(*place, "offset").agg(F.min("timestamp").alias("timestamp"))
+    partitions = positions.groupBy(*place).agg(
         F.min("offset").alias("_earliest"), F.max("timestamp").alias("_latest_ts")
     )
-    groups = commits.select("group_id", "topic").distinct()
-    latest = latest_commits(commits).select(
-        "group_id", "topic", "partition", F.col("next_offset").alias("_committed")
-    )
+    latest = latest_commits(commits).withColumnRenamed("next_offset", "_committed")
     resume = (
-        groups.join(partitions, "topic")
-        .join(latest, ["group_id", "topic", "partition"], "left")
+        commits.select("group_id")
+        .distinct()
+        .crossJoin(partitions)  # this product is the result's keys
+        .join(latest, ["group_id", *place], "left")
         .select(
             "group_id",
-            "topic",
-            "partition",
+            *place,
             F.coalesce("_committed", "_earliest").alias("resume_offset"),
             F.col("_committed").isNull().alias("from_earliest"),
             "_latest_ts",
         )
-        # One row per group and partition: kept in memory so the size check
-        # and the query below do not scan the positions for it again.
-        .cache()
     )
-    resume_points = bounded_broadcast(
-        resume.select("group_id", "topic", "partition", "resume_offset"), MAX_BROADCAST_ROWS
+    cuts = resume.groupBy(*place).agg(F.array_sort(F.collect_set("resume_offset")).alias("_cuts"))
+    passed = F.filter("_cuts", lambda cut: cut <= F.col("offset"))
+    intervals = (
+        positions.join(cuts, place)
+        .withColumn("_from", F.try_element_at(passed, F.lit(-1)))
+        .groupBy(*place, "_from")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("offset", "timestamp")).alias("_first"))
     )
-    behind = (
-        positions.join(resume_points, ["topic", "partition"])
-        .where(F.col("offset") >= F.col("resume_offset"))
-        .groupBy("group_id", "topic", "partition")
-        .agg(
-            F.count_distinct("offset").alias("_backlog"),
-            F.min_by("timestamp", F.struct("offset", "timestamp")).alias("_first_ts"),
-        )
+    ahead = (
+        resume.select("group_id", *place, "resume_offset")
+        .join(intervals, place)
+        .where(F.col("_from") >= F.col("resume_offset"))
+        .groupBy("group_id", *place)
+        .agg(F.sum("_n").alias("_backlog"), F.min("_first")["timestamp"].alias("_first_ts"))
     )
     seconds = (F.unix_micros("_latest_ts") - F.unix_micros("_first_ts")).cast("double") / 1_000_000.0
-    return resume.join(behind, ["group_id", "topic", "partition"], "left").select(
+    return resume.join(ahead, ["group_id", *place], "left").select(
         "group_id",
-        "topic",
-        "partition",
+        *place,
         "resume_offset",
         "from_earliest",
         F.coalesce("_backlog", F.lit(0)).cast("bigint").alias("backlog"),
-        F.when(F.col("_backlog") > 0, seconds).otherwise(F.lit(0.0)).alias("behind_seconds"),
+        F.coalesce(seconds, F.lit(0.0)).alias("behind_seconds"),
     )
 
 
@@ -356,7 +349,7 @@ WITH pos AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM log_
 parts AS (
   SELECT topic, "partition", min("offset") AS earliest, max("timestamp") AS latest_ts
   FROM pos GROUP BY ALL),
-groups AS (SELECT DISTINCT group_id, topic FROM offset_commits),
+groups AS (SELECT DISTINCT group_id FROM offset_commits),
 latest AS (
   SELECT group_id, topic, "partition",
     first(next_offset ORDER BY committed_at DESC, next_offset DESC) AS committed
@@ -364,7 +357,7 @@ latest AS (
 resume AS (
   SELECT g.group_id, p.topic, p."partition", coalesce(l.committed, p.earliest) AS resume_offset,
     l.committed IS NULL AS from_earliest, p.latest_ts
-  FROM groups g JOIN parts p ON g.topic = p.topic
+  FROM groups g CROSS JOIN parts p
   LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = p.topic AND l."partition" = p."partition")
 SELECT r.group_id, r.topic, r."partition", r.resume_offset, r.from_earliest,
   count(DISTINCT x."offset") AS backlog,

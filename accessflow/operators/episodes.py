@@ -109,10 +109,8 @@ def client_sessions(typed: DataFrame, gap_s: int = 1800) -> DataFrame:
     """Each client's requests split into sessions at gaps longer than ``gap_s``.
 
     Rows are first counted per (client, second, host), so a crawler's many
-    requests in one second cost a row per host.  Runs are found over those
-    rows within (client, hour) and chained into sessions over the run
-    summaries; hosts are counted from the distinct (run, host) pairs mapped
-    to their session, a join against the small run-to-session table.
+    requests in one second cost a row per host, and then per run of an hour
+    and host.  Only these are ordered per client to chain runs into sessions.
     """
     keys = ["client_ip"]
     per_host_second = (
@@ -121,33 +119,29 @@ def client_sessions(typed: DataFrame, gap_s: int = 1800) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     with_runs = runs_within_buckets(per_host_second, keys, "_t", gap_s)
-    runs = with_runs.groupBy("client_ip", "_bucket", "_run").agg(
-        F.max("_t").alias("_run_last"),
-        F.sum("_n").alias("_requests"),
-    )
-    islands = islands_of_runs(runs, keys, gap_s)
-    sessions = islands.groupBy("client_ip", "_island").agg(
-        F.max("_run_last").alias("_last"), F.sum("_requests").alias("requests")
-    )
-    run_hosts = (
-        with_runs.where(F.col("host").isNotNull())
-        .select("client_ip", "_bucket", "_run", "host")
-        .distinct()
-    )
-    run_to_island = islands.select("client_ip", "_bucket", "_run", "_island")
-    hosts = (
-        run_hosts.join(run_to_island, ["client_ip", "_bucket", "_run"])
-        .groupBy("client_ip", "_island")
-        .agg(F.count_distinct("host").alias("hosts"))
+    runs = with_runs.groupBy("client_ip", "_bucket", "_run", "host").agg(
+        F.max("_t").alias("_last"), F.sum("_n").alias("_n")
     )
+    # By range, so that all hosts of a run see the runs before it and not each other.
+    in_time = Window.partitionBy("client_ip").orderBy("_run")
+    before = F.max("_last").over(in_time.rangeBetween(Window.unboundedPreceding, -1))
+    first = F.when(_new_run(F.col("_run"), before, gap_s), F.col("_run"))
+    so_far = in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        sessions.join(hosts, ["client_ip", "_island"], "left")
+        runs.withColumn("_first", first)
+        .withColumn("_island", F.max("_first").over(so_far))
+        .groupBy("client_ip", "_island")
+        .agg(
+            F.max("_last").alias("_last"),
+            F.sum("_n").alias("requests"),
+            F.count_distinct("host").alias("hosts"),
+        )
         .select(
             "client_ip",
             F.timestamp_seconds("_island").alias("session_start"),
             F.timestamp_seconds("_last").alias("session_end"),
             "requests",
-            F.coalesce(F.col("hosts"), F.lit(0)).cast("bigint").alias("hosts"),
+            "hosts",
         )
     )
 

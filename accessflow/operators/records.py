@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessflow.functions import wire
+from accessflow.plans.workspace import materialize, path_exists
 
 TYPED_COLUMNS = (
     "server",
@@ -141,16 +142,24 @@ def typed_log_table(messages: DataFrame) -> DataFrame:
 
 
 def write_typed_log_table(typed: DataFrame, path: str) -> None:
-    """Write the typed log partitioned by event date and hour.
+    """Add rows to the typed log table, partitioned by event date and hour.
 
-    Dynamic partition overwrite replaces exactly the partitions present in
-    ``typed``, so a rerun replaces its hours instead of appending copies.
+    The hours present in ``typed`` are written again, with the rows they held
+    before; each topic position stays once, so a rerun changes nothing and a
+    later part of an hour joins the earlier one.  Large hours are split over
+    several files.
     """
+    spark, hour = typed.sparkSession, ["event_date", "event_hour"]
+    rows = typed
+    if path_exists(spark, path):
+        held = spark.read.schema(typed.schema).parquet(path).join(typed.select(*hour).distinct(), hour, "left_semi")
+        # Written elsewhere first: the table can't be replaced while it is read.
+        rows = materialize(distinct_positions(typed.unionByName(held.select(*typed.columns))))
     (
-        typed.repartition("event_date", "event_hour")
+        rows.hint("rebalance", *hour)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date", "event_hour")
+        .partitionBy(*hour)
         .parquet(path)
     )
 

@@ -87,36 +87,33 @@ def lateness_profile(typed_with_ts: DataFrame, late_after_s: int = 60) -> DataFr
 
 
 def watermark_drop_count(
-    typed_with_ts: DataFrame, delay_s: int = 60, ranges: int | None = None
+    typed_with_ts: DataFrame, delay_s: int = 60, slice_s: int = 1
 ) -> DataFrame:
     """Per UTC event hour: rows and rows a ``delay_s`` watermark would drop.
 
     Rows are taken in arrival order (broker timestamp, partition, offset); a
     row is too late when its event time is earlier than the largest event
     time seen strictly before it, minus the delay.  That running maximum is
-    a prefix maximum over a global order, computed as a parallel scan: the
-    rows are range-partitioned on the arrival order into balanced ranges
-    (sampled boundaries, so bursts of traffic do not make a range large),
-    each range is scanned with a window function, and each range is seeded
-    with the maximum of all earlier ranges from a table of one row per range.
+    found in slices of ``slice_s`` seconds of broker time: rows are ordered
+    within their slice only, and slices are seeded with the maximum of those
+    before them, first by hour and then within the hour.
     """
-    n = ranges or int(typed_with_ts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["timestamp", "partition", "offset"]
-    rows = (
-        typed_with_ts.select(*order, F.unix_seconds("event_time").alias("_t"))
-        .repartitionByRange(n, *order)
-        .withColumn("_range", F.spark_partition_id())
-    )
-    within = Window.partitionBy("_range").orderBy(*order)
-    local = rows.withColumn(
-        "_local_max", F.max("_t").over(within.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    range_max = local.groupBy("_range").agg(F.max("_t").alias("_range_max"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = range_max.select("_range", F.max("_range_max").over(earlier).alias("_prior_max"))
+    slice_ = F.floor(F.unix_seconds("timestamp") / slice_s)
+    rows = typed_with_ts.select(*order, F.unix_seconds("event_time").alias("_t"), slice_.alias("_slice"))
+    before = (Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_slice").orderBy(*order)
+    local = rows.withColumn("_local_max", F.max("_t").over(within.rowsBetween(*before)))
+    slices = rows.groupBy("_slice").agg(F.max("_t").alias("_slice_max"))
+    slices = slices.withColumn("_hour", F.floor(F.col("_slice") * slice_s / 3600))
+    hours = slices.groupBy("_hour").agg(F.max("_slice_max").alias("_hour_max"))
+    hours = hours.select("_hour", F.max("_hour_max").over(Window.orderBy("_hour").rowsBetween(*before)).alias("_hours_max"))
+    in_hour = Window.partitionBy("_hour").orderBy("_slice").rowsBetween(*before)
+    prefix = slices.withColumn("_slices_max", F.max("_slice_max").over(in_hour)).join(hours, "_hour")
+    prefix = prefix.select("_slice", F.greatest("_slices_max", "_hours_max").alias("_prior_max"))
     seen = F.greatest(F.col("_local_max"), F.col("_prior_max"))
     return (
-        local.join(prefix, "_range", "left")
+        local.join(prefix, "_slice")
         .withColumn("_too_late", seen.isNotNull() & (F.col("_t") < seen - F.lit(delay_s)))
         .groupBy(F.timestamp_seconds(F.col("_t") - F.pmod("_t", F.lit(3600))).alias("hour_start"))
         .agg(
@@ -308,11 +305,11 @@ def heavy_hitter_clients(typed: DataFrame, share: float = 0.005) -> DataFrame:
 
     Counts are exact: the per-client count is a hash aggregate that is
     combined map-side and spills when it outgrows memory, and the total is
-    a scalar subquery.
+    their sum.
     """
     clients = typed.where(F.col("client_ip").isNotNull())
     per_client = clients.groupBy("client_ip").agg(F.count(F.lit(1)).alias("est_requests"))
-    total = clients.select(F.count(F.lit(1))).scalar()
+    total = per_client.select(F.sum("est_requests")).scalar()
     return per_client.where(F.col("est_requests") >= total * F.lit(share)).select(
         "client_ip", "est_requests"
     )
@@ -380,28 +377,22 @@ def host_traffic_anomalies(typed: DataFrame, z: float = 4.0) -> DataFrame:
 def country_successes_filled(country_successes: DataFrame, step_s: int = 60) -> DataFrame:
     """Success counts as a gap-free per-minute series for each country.
 
-    Each country's minutes from its first to its last success are generated
-    with ``sequence`` (one row per minute in the range, so bounded by the
-    time span, not by the data volume) and joined with the counts; a null
-    country joins null-safely.
+    Every minute with successes also gives the empty minutes up to the
+    country's next one, a day at a time, so a single time far in the future
+    makes many rows and no large one.
     """
-    counts = country_successes.select(
-        F.unix_seconds("window_start").alias("_m"), "country", "success_count"
-    )
-    spans = counts.groupBy("country").agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
-    minutes = spans.select(
-        F.col("country").alias("_c"),
-        F.explode(F.sequence("_lo", "_hi", F.lit(step_s).cast("bigint"))).alias("_minute"),
-    )
-    joined = minutes.join(
-        counts,
-        (F.col("_c").eqNullSafe(F.col("country"))) & (F.col("_minute") == F.col("_m")),
-        "left",
-    )
-    return joined.select(
+    minutes = country_successes.select(F.unix_seconds("window_start").alias("_m"), "country", "success_count")
+    following = F.lead("_m").over(Window.partitionBy("country").orderBy("_m"))
+    day = 86_400 // step_s * step_s
+    days = minutes.withColumn("_last", F.coalesce(following - step_s, F.col("_m"))).withColumn(
+        "_day", F.explode(F.sequence("_m", "_last", F.lit(day).cast("bigint")))
+    )
+    day_end = F.least(F.col("_last"), F.col("_day") + (day - step_s))
+    filled = days.withColumn("_minute", F.explode(F.sequence("_day", day_end, F.lit(step_s).cast("bigint"))))
+    return filled.select(
         F.timestamp_seconds("_minute").alias("window_start"),
-        F.col("_c").alias("country"),
-        F.coalesce(F.col("success_count"), F.lit(0)).cast("bigint").alias("success_count"),
+        "country",
+        F.when(F.col("_minute") == F.col("_m"), F.col("success_count")).otherwise(0).cast("bigint").alias("success_count"),
     )
 
 

@@ -11,13 +11,11 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from accessflow.operators import archive, landed, records
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+from accessflow.plans.workspace import materialize, path_exists
+from accessflow.sources.topic import MESSAGE_SCHEMA
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -48,6 +46,9 @@ def write_landed_ingest(lines: DataFrame, typed_path: str, rejected_path: str) -
     )
 
 
+LEDGER = "path string, partition int, first_offset bigint, lines bigint"
+
+
 def publish_landed_files(
     spark: SparkSession,
     lines: DataFrame,
@@ -57,37 +58,48 @@ def publish_landed_files(
 ) -> int:
     """Backfill the folder-backed topic from landed lines, skipping files already published.
 
-    The ledger is a table of published paths, appended after the messages
-    are written; a rerun publishes only paths missing from it.  Messages of
-    one run go to a sub-folder named by a fingerprint of the pending paths
-    and overwrite it, so a run that dies between writing messages and the
-    ledger is repeated without publishing its files twice.  Messages carry
-    no key.  Returns the number of files published.
+    Backfilled messages have no key and a topic partition of their own, the
+    first one that was free, with offsets that go on from run to run.  The
+    ledger is a table that first reserves the offsets of each file; a run
+    then publishes the reserved files whose first offset the topic lacks.  A
+    run that dies in between is made up for by the next, at the same
+    positions.  Returns the number of files published.
     """
-    pending = lines
-    if _exists(spark, ledger):
-        pending = lines.join(spark.read.parquet(ledger).select("path"), "path", "left_anti")
-    messages = landed.landed_files_to_topic(pending)
-    paths = pending.select("path").distinct()
-    summary = paths.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.pmod(F.xxhash64("path"), F.lit(2147483647))).alias("h1"),
-        F.sum(F.pmod(F.hash("path").cast("bigint"), F.lit(2147483647))).alias("h2"),
-    ).first()
-    count = summary["n"]
-    if count == 0:
-        return 0
-    fingerprint = f"{count}-{summary['h1']}-{summary['h2']}"
-    envelope = messages.select(
+    usable = landed.landed_files_to_topic(lines)
+    topic = spark.read.schema(MESSAGE_SCHEMA).parquet(topic_folder) if path_exists(spark, topic_folder) else None
+    reserved = spark.read.schema(LEDGER).parquet(ledger) if path_exists(spark, ledger) else None
+    files = usable.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
+    last = reserved.agg(F.max("partition"), F.max(F.col("first_offset") + F.col("lines"))).first() if reserved else None
+    if last and last[0] is not None:
+        files, (partition, start) = files.join(reserved.select("path"), "path", "left_anti"), last
+    else:
+        highest = topic.agg(F.max("partition")).first()[0] if topic else None
+        partition, start = 0 if highest is None else highest + 1, 0
+    earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    files.select(
+        "path",
+        F.lit(partition).alias("partition"),
+        (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + start).alias("first_offset"),
+        "lines",
+    ).write.mode("append").parquet(ledger)
+
+    pending = spark.read.schema(LEDGER).parquet(ledger)
+    if topic:
+        there = topic.select("partition", F.col("offset").alias("first_offset"))
+        pending = pending.join(there, ["partition", "first_offset"], "left_anti")
+    pending = materialize(pending)
+    in_file = F.row_number().over(Window.partitionBy("path").orderBy("line_no")) - 1
+    messages = usable.join(pending, "path").select(
         F.lit(None).cast("binary").alias("key"),
         "value",
         F.lit(topic_name).alias("topic"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"),
+        "partition",
+        (F.col("first_offset") + in_file).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
-    envelope.write.mode("overwrite").parquet(f"{topic_folder}/backfill={fingerprint}")
-    paths.withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(ledger)
+    count = pending.count()
+    if count:
+        messages.write.mode("append").parquet(topic_folder)
     return count
 
 

@@ -39,6 +39,11 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[sc.applicationId]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     path = os.path.join(shared_root(spark), "accessflow", job, uuid.uuid4().hex)

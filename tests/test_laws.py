@@ -126,6 +126,7 @@ def test_landed_backfill_skips_published_files(spark, sf001):
     assert outputs.publish_landed_files(spark, lines, folder, ledger) == files
     assert outputs.publish_landed_files(spark, lines, folder, ledger) == 0
     published = spark.read.parquet(folder)
+    assert published.select("partition", "offset").distinct().count() == published.count()
     assert published.count() == jobs.landed_files_ingest(spark, sf001).count()
     assert published.where(F.col("key").isNotNull()).count() == 0
 
@@ -142,14 +143,20 @@ def test_restart_offsets_json(spark, sf001):
     assert all(offsets[r.topic][str(r.partition)] == r.resume_offset for r in rows)
 
 
-def test_watermark_simulation_independent_of_ranges(spark, sf001):
+def test_watermark_simulation_independent_of_plan(spark, sf001):
     from accessflow.operators import records, reports
 
     typed = records.typed_log(tables.log_messages(spark, sf001), keep=("timestamp",))
-    a = reports.watermark_drop_count(typed, ranges=1)
-    b = reports.watermark_drop_count(typed, ranges=37)
+    a = reports.watermark_drop_count(typed)
+    b = reports.watermark_drop_count(typed, slice_s=900)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    assert a.agg(F.sum("too_late")).first()[0] > 0
+    late = a.agg(F.sum("too_late")).first()[0]
+    assert late > 0
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert reports.watermark_drop_count(typed).agg(F.sum("too_late")).first()[0] == late
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_typed_log_table_rerun_replaces_partitions(spark, sf0001):
@@ -229,3 +236,50 @@ def test_landing_reader_keeps_lines_and_numbers(spark):
     }
     assert reasons == {("a.jsonl", 2): "blank", ("b.jsonl", 2): "not_object", ("b.jsonl", 3): "not_object"}
     assert landed.landed_files_ingest(lines).count() == 3
+
+
+def test_backfill_leaves_the_topic_readable(spark, sf0001):
+    from accessflow.operators import archive
+    from accessflow.plans import outputs
+    from accessflow.sources import topic
+
+    root = tempfile.mkdtemp(prefix="backfill-test-")
+    folder, ledger = os.path.join(root, "topic"), os.path.join(root, "ledger")
+    old = tables.log_messages(spark, sf0001).dropDuplicates(["topic", "partition", "offset"])
+    topic.publish_file_topic(old, folder)
+    lines = tables.landed_lines(spark, sf0001)
+    first = lines.select("path").distinct().orderBy("path").limit(1)
+    outputs.publish_landed_files(spark, lines.join(first, "path"), folder, ledger)
+    outputs.publish_landed_files(spark, lines, folder, ledger)
+    usable = jobs.landed_files_to_topic(spark, sf0001).count()
+    query = (
+        topic.read_file_topic_stream(spark, folder)
+        .writeStream.format("memory").queryName("backfilled")
+        .option("checkpointLocation", os.path.join(root, "checkpoint"))
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert spark.table("backfilled").count() == old.count() + usable
+    documents = archive.archive_documents(spark.table("backfilled")).count()
+    assert documents == archive.archive_documents(old).count() + usable
+
+
+def test_repeated_merge_changes_nothing(spark, sf0001):
+    from accessflow.operators import archive
+
+    root = tempfile.mkdtemp(prefix="archive-test-")
+    docs = jobs.raw_archive_load(spark, sf0001)
+    first = spark.read.parquet(archive.merge_into_archive(spark, root, docs))
+    second = spark.read.parquet(archive.merge_into_archive(spark, root, docs))
+    assert first.exceptAll(second).count() == 0 == second.exceptAll(first).count()
+
+
+def test_later_part_of_an_hour_joins_the_earlier(spark, sf0001):
+    from accessflow.operators import records
+
+    path = os.path.join(tempfile.mkdtemp(prefix="typed-table-"), "typed")
+    table = jobs.typed_log_table(spark, sf0001)
+    for part in (0, 1):
+        records.write_typed_log_table(table.where(F.col("offset") % 2 == part), path)
+    stored = spark.read.parquet(path).select(*table.columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, table.collect()))

@@ -134,8 +134,8 @@ arrival_rows = st.lists(
 
 
 @settings(max_examples=10, deadline=None)
-@given(rows=arrival_rows, ranges=st.sampled_from([1, 3, 7]))
-def test_watermark_simulation_matches_brute_force(spark, rows, ranges):
+@given(rows=arrival_rows, slice_s=st.sampled_from([1, 60, 3600]))
+def test_watermark_simulation_matches_brute_force(spark, rows, slice_s):
     from accessflow.operators import reports
 
     # Made-up arrivals: broker second, partition, and event time relative to arrival.
@@ -162,5 +162,5 @@ def test_watermark_simulation_matches_brute_force(spark, rows, ranges):
             late[hour] += 1
         seen = e if seen is None else max(seen, e)
     got = {int(r.hour_start.timestamp()): (r.rows, r.too_late)
-           for r in reports.watermark_drop_count(df, ranges=ranges).collect()}
+           for r in reports.watermark_drop_count(df, slice_s=slice_s).collect()}
     assert got == {h: (n, late[h]) for h, n in want.items()}
