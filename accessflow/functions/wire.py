@@ -23,13 +23,12 @@ WIRE_FIELDS = (
     "@timestamp",
 )
 
-# The wire schema: every field is read as text.  A JSON number keeps its
+# Every field is read as text.  A JSON number keeps its
 # digits exactly, a nested value becomes JSON text with its numbers quoted, a
 # missing field or JSON null is null; names match exactly and case-sensitively,
 # and of a repeated name the last value counts.  The last field holds the text
 # if it is not valid JSON.
 MALFORMED = "_malformed"
-WIRE_SCHEMA = "struct<" + ", ".join(f"`{f}`: string" for f in (*WIRE_FIELDS, MALFORMED)) + ">"
 STRICT_JSON = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": MALFORMED,
@@ -80,8 +79,8 @@ BARE_NUMBER_PATTERN = (
 MAYBE_NUMBER_PATTERN = r"[:,\[]\s*-?[0-9]"
 
 
-def wire_record(text: Column) -> Column:
-    """A JSON text read with the wire schema, as a struct of strings.
+def wire_record(text: Column, fields: tuple[str, ...] = WIRE_FIELDS) -> Column:
+    """Top-level fields of a JSON text as a struct of strings.
 
     Spark's parser would rewrite numbers (1.50 as 1.5), so bare ones are
     quoted first.
@@ -89,7 +88,8 @@ def wire_record(text: Column) -> Column:
     quoted = F.when(
         text.rlike(MAYBE_NUMBER_PATTERN), F.regexp_replace(text, BARE_NUMBER_PATTERN, '$1"$2"')
     ).otherwise(text)
-    return F.from_json(quoted, WIRE_SCHEMA, STRICT_JSON)
+    schema = ", ".join(f"`{f}`: string" for f in (*fields, MALFORMED))
+    return F.from_json(quoted, f"struct<{schema}>", STRICT_JSON)
 
 
 def is_one_object(text: Column, record: Column) -> Column:

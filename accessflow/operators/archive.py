@@ -119,6 +119,12 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return os.path.join(root, f"version={max(versions):06d}")
 
 
+def write_first_snapshot(archive: DataFrame, root: str) -> None:
+    """Start a versioned archive under ``root`` with the latest text of each document."""
+    latest = archive.groupBy("doc_id").agg(F.max(F.struct("indexed_at", "doc")).alias("_last"))
+    latest.select("doc_id", "_last.doc", "_last.indexed_at").write.parquet(os.path.join(root, "version=000001"))
+
+
 def merge_into_archive(spark: SparkSession, root: str, topic_docs: DataFrame) -> str:
     """Merge ``topic_docs`` into the archive snapshot under ``root``; return the new snapshot.
 

@@ -14,6 +14,8 @@ of its own, as ``groupBy`` does.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,6 +115,27 @@ def host_latency(typed: DataFrame, size_s: int = 60) -> DataFrame:
     )
 
 
+def all_results(typed: DataFrame) -> DataFrame:
+    """Rows of the four monitors in one shape: monitor, its window, key_value and measure."""
+    results = {
+        "client_bursts": (client_bursts(typed), "client_ip", "request_count"),
+        "host_error_bursts": (host_error_bursts(typed), "host", "error_count"),
+        "country_successes": (country_successes(typed), "country", "success_count"),
+        "host_latency": (host_latency(typed), "host", "mean_request_time"),
+    }
+    rows = [
+        df.select(
+            F.lit(monitor).alias("monitor"),
+            "window_start",
+            "window_end",
+            F.col(key).alias("key_value"),
+            F.col(measure).cast("double").alias("measure"),
+        )
+        for monitor, (df, key, measure) in results.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def result_payload(key: str, measure: str, measure_name: str) -> Column:
     """A result message: {"window":{"start","end"},<key>,<measure>} as compact JSON.
 

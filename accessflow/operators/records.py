@@ -116,6 +116,12 @@ def quarantine_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def typed_documents(documents: DataFrame) -> DataFrame:
+    """Typed fields of archived documents (doc_id, doc) that have an event time."""
+    typed = decode_json_text(documents, F.col("doc"), ["doc_id"])
+    return typed.where(F.col("_is_object") & F.col("event_time").isNotNull()).drop("_is_object")
+
+
 def typed_log(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed log with extra message columns (such as the broker ``timestamp``) kept."""
     return (

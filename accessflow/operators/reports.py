@@ -374,6 +374,63 @@ def host_traffic_anomalies(typed: DataFrame, z: float = 4.0) -> DataFrame:
     )
 
 
+def host_incident_clients(typed: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Clients behind each host error incident: their 4xx responses and share of the incident's.
+
+    Errors are counted per (host, client, second) and meet the incidents of
+    their host and hour, so a host with many incidents isn't compared with
+    all of them.
+    """
+    errors = (
+        typed.where(status_between(*CLIENT_ERROR))
+        .groupBy("host", "client_ip", F.unix_seconds("event_time").alias("_t"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_hour", F.floor(F.col("_t") / 3600))
+    )
+    start, end = F.unix_seconds("incident_start"), F.unix_seconds("incident_end")
+    spans = incidents.select(
+        F.col("host").alias("_host"),
+        "incident_start",
+        "incident_end",
+        F.explode(F.sequence(F.floor(start / 3600), F.floor((end - 1) / 3600))).alias("_span_hour"),
+    )
+    inside = (
+        F.col("host").eqNullSafe(F.col("_host"))
+        & (F.col("_hour") == F.col("_span_hour"))
+        & (F.col("_t") >= F.unix_seconds("incident_start"))
+        & (F.col("_t") < F.unix_seconds("incident_end"))
+    )
+    clients = (
+        errors.join(spans, inside)
+        .groupBy("host", "incident_start", "incident_end", "client_ip")
+        .agg(F.sum("_n").alias("errors"))
+    )
+    incident = Window.partitionBy("host", "incident_start")
+    return clients.withColumn("error_share", F.col("errors") / F.sum("errors").over(incident))
+
+
+def page_usage(messages: DataFrame) -> DataFrame:
+    """Requests, visitors, missing pages and bytes per host and page, each topic position once.
+
+    Only messages with a ``path`` count; its query string is cut off.
+    """
+    more = wire.wire_record(wire.utf8_text("value"), ("path", "bytes_sent"))
+    typed = records.decode_messages(messages).where(F.col("reason").isNull())
+    visits = records.distinct_positions(
+        typed.select(*records.POSITION_COLUMNS, "host", "client_ip", "status", F.explode(F.array(more)).alias("_more"))
+        .where(F.col("_more.path").isNotNull())
+        .withColumn("page", F.substring_index("_more.path", "?", 1))
+        .withColumn("_bytes", F.when(F.col("_more.bytes_sent").rlike("^[0-9]{1,15}$"), F.col("_more.bytes_sent")))
+        .drop("_more")
+    )
+    return visits.groupBy("host", "page").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("client_ip").alias("clients"),
+        _count_if(F.col("status") == 404).alias("not_found"),
+        F.coalesce(F.sum(F.col("_bytes").try_cast("bigint")), F.lit(0)).alias("bytes_sent"),
+    )
+
+
 def country_successes_filled(country_successes: DataFrame, step_s: int = 60) -> DataFrame:
     """Success counts as a gap-free per-minute series for each country.
 
@@ -542,3 +599,14 @@ SELECT to_timestamp(h) AS hour_start,
   count(DISTINCT k) FILTER (WHERE kind = 'host') AS alerted_hosts
 FROM alerts GROUP BY h
 """
+
+PAGE_USAGE_SQL = records.typed_log_cte(records.MESSAGE_TEXT_SQL, 'topic, "partition", "offset", _txt') + """,
+pages AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") host, client_ip, status, _txt->>'$.path' AS path,
+    regexp_extract(_txt->>'$.bytes_sent', '^[0-9]{1,15}$') AS sent
+  FROM typed_log)
+SELECT host, split_part(path, '?', 1) AS page, count(*) AS requests, count(DISTINCT client_ip) AS clients,
+  count(*) FILTER (WHERE status = 404) AS not_found,
+  CAST(coalesce(sum(TRY_CAST(sent AS BIGINT)), 0) AS BIGINT) AS bytes_sent
+FROM pages WHERE path IS NOT NULL GROUP BY ALL
+"""

@@ -20,7 +20,7 @@ from accessflow.operators import (
     records,
     reports,
 )
-from accessflow.plans import workspace
+from accessflow.plans import outputs, workspace
 from accessflow.sources import tables
 
 
@@ -40,8 +40,11 @@ def quarantine_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def typed_log_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed log with one row per topic position, with event date and hour."""
-    return records.typed_log_table(tables.log_messages(spark, base_dir))
+    """Write the typed log, a row per topic position, as a table by event date and hour; returns the table."""
+    typed = records.typed_log_table(tables.log_messages(spark, base_dir))
+    path = workspace.run_folder(spark, "typed_log_table")
+    records.write_typed_log_table(typed, path)
+    return spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
 
 
 def encode_wire_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,6 +57,11 @@ def client_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitors.client_bursts(typed_messages(spark, base_dir))
 
 
+def client_bursts_panes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Client bursts from per-second request counts, for traffic in which clients repeat within a second."""
+    return monitors.client_bursts(typed_messages(spark, base_dir), panes=True)
+
+
 def client_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests per client in every 20 s window hopping by 1 s."""
     return monitors.client_window_counts(typed_messages(spark, base_dir))
@@ -75,8 +83,10 @@ def host_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def client_burst_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Burst alerts as the alert topic's JSON payloads."""
-    return monitors.client_burst_payloads(client_bursts(spark, base_dir))
+    """Publish burst alerts as the JSON payloads of the alert topic; returns what was published."""
+    path = workspace.run_folder(spark, "client_burst_payloads")
+    outputs.write_table(monitors.client_burst_payloads(client_bursts(spark, base_dir)), path)
+    return spark.read.parquet(path)
 
 
 def _typed_with_broker_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,6 +162,23 @@ def archive_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def archive_snapshot_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the topic's documents into a versioned snapshot of the archive; returns the new snapshot."""
+    root = workspace.run_folder(spark, "archive_snapshot")
+    archive.write_first_snapshot(tables.raw_archive(spark, base_dir), root)
+    return spark.read.parquet(archive.merge_into_archive(spark, root, raw_archive_load(spark, base_dir)))
+
+
+def history_recompute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Results of all four monitors over archived and newer records, written as one table."""
+    snapshot = archive_snapshot_merge(spark, base_dir)
+    typed = workspace.materialize(records.typed_documents(snapshot))
+    path = workspace.run_folder(spark, "history_recompute")
+    outputs.write_table(monitors.all_results(typed), path, ["monitor"])
+    columns = ["monitor", "window_start", "window_end", "key_value", "measure"]
+    return spark.read.parquet(path).select(*columns)
+
+
 def archive_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archived offset ranges, gaps and the archiver's commit per partition."""
     return archive.archive_coverage(
@@ -193,6 +220,17 @@ def host_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.host_status_mix(typed_messages(spark, base_dir))
 
 
+def host_incident_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clients behind each host error incident, with their errors and share."""
+    typed = workspace.materialize(typed_messages(spark, base_dir).select("host", "client_ip", "status", "event_time"))
+    return reports.host_incident_clients(typed, episodes.host_error_episodes(monitors.host_error_bursts(typed)))
+
+
+def page_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests, visitors, missing pages and bytes per host and page."""
+    return reports.page_usage(tables.log_messages(spark, base_dir))
+
+
 def host_minute_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One health row per host per minute."""
     return reports.host_minute_summary(typed_messages(spark, base_dir))
@@ -244,8 +282,10 @@ def host_traffic_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def landed_files_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed records from landed JSON-lines files, with file and line."""
-    return landed.landed_files_ingest(tables.landed_lines(spark, base_dir))
+    """Write landed lines as typed records, and the unusable ones with their reason; returns the records."""
+    run = workspace.run_folder(spark, "landed_files_ingest")
+    outputs.write_landed_ingest(tables.landed_lines(spark, base_dir), f"{run}/typed", f"{run}/rejected")
+    return spark.read.parquet(f"{run}/typed")
 
 
 def landed_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -259,13 +299,16 @@ def landed_duplicate_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def landed_files_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Usable landed lines as wire messages for the input topic."""
-    return landed.landed_files_to_topic(tables.landed_lines(spark, base_dir))
+    """Publish usable landed lines to a topic, noting the files in a ledger; returns the lines' messages."""
+    lines = tables.landed_lines(spark, base_dir)
+    run = workspace.run_folder(spark, "landed_files_to_topic")
+    outputs.publish_landed_files(spark, lines, f"{run}/topic", f"{run}/ledger")
+    return landed.landed_files_to_topic(lines)
 
 
 def landed_client_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The client burst monitor over landed files instead of the topic."""
-    return monitors.client_bursts(landed_files_ingest(spark, base_dir))
+    return monitors.client_bursts(landed.landed_files_ingest(tables.landed_lines(spark, base_dir)))
 
 
 def client_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import os
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,10 @@ from accessflow.sources import tables, topic
 from accessflow.streaming import archive as stream_archive
 from accessflow.streaming import monitors as stream_monitors
 
-MICRO_BATCHES = 6
+# Segments a replay is cut into at least, so that streams run several
+# micro-batches, and segments read by each of them, whatever the topic's size.
+SEGMENTS = 6
+SEGMENTS_PER_BATCH = 1
 
 
 def sized_to_topic(job):
@@ -37,34 +41,37 @@ def sized_to_topic(job):
     return run
 
 
-def replay_topic(
-    spark: SparkSession, base_dir: str, folder: str, micro_batches: int = MICRO_BATCHES
-) -> int:
+def replay_topic(spark: SparkSession, base_dir: str, folder: str, segments: int = SEGMENTS) -> None:
     """Publish the input topic's messages to a folder-backed topic.
 
-    Writes at least one segment per input split (so a large topic is written
-    by as many tasks as it is read with) and returns the number of segments
-    per trigger that makes a stream read it in about ``micro_batches``
-    micro-batches.
+    Writes at least one segment per input split, so a large topic is written
+    by as many tasks as it is read with.
     """
     messages = tables.log_messages(spark, base_dir)
-    segments = max(micro_batches, tables.split_count(messages) or 1)
-    topic.publish_file_topic(messages, folder, segments)
-    return max(1, segments // micro_batches)
+    topic.publish_file_topic(messages, folder, max(segments, tables.split_count(messages) or 1))
 
 
-def _monitor_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def _replayed(spark: SparkSession, base_dir: str, run: str) -> Callable[[], DataFrame]:
+    """Replay the topic into the run's folder; each call gives a new stream over it."""
+    source = os.path.join(run, "topic")
+    replay_topic(spark, base_dir, source)
+    return lambda: topic.read_file_topic_stream(spark, source, max_files_per_trigger=SEGMENTS_PER_BATCH)
+
+
+def _monitor_stream(
+    spark: SparkSession, base_dir: str, name: str, watermark_s: int | None = None
+) -> DataFrame:
+    """Run one monitor over the replayed topic; the last published update of each result."""
     spec = stream_monitors.MONITORS[name]
     run = workspace.run_folder(spark, f"{name}_stream")
-    source = os.path.join(run, "topic")
-    files = replay_topic(spark, base_dir, source)
-    messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
-    query = stream_monitors.start_monitor(
-        messages, spec, os.path.join(run, "results"), os.path.join(run, "checkpoint")
+    results = os.path.join(run, "results")
+    messages = _replayed(spark, base_dir, run)()
+    stream_monitors.run_to_completion(
+        stream_monitors.start_monitor(
+            messages, spec, results, os.path.join(run, "checkpoint"), watermark_s=watermark_s
+        )
     )
-    stream_monitors.run_to_completion(query)
-    published = stream_monitors.read_result_folder(spark, os.path.join(run, "results"))
-    return stream_monitors.last_updates(published, spec)
+    return stream_monitors.last_updates(stream_monitors.read_result_folder(spark, results), spec)
 
 
 @sized_to_topic
@@ -126,14 +133,12 @@ def client_bursts_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Client burst monitor stopped and restarted from its checkpoint between micro-batches."""
     spec = stream_monitors.MONITORS["client_bursts"]
     run = workspace.run_folder(spark, "client_bursts_restart")
-    source = os.path.join(run, "topic")
-    files = replay_topic(spark, base_dir, source)
+    read = _replayed(spark, base_dir, run)
     results = os.path.join(run, "results")
     checkpoint = os.path.join(run, "checkpoint")
 
     def start():
-        messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
-        return stream_monitors.start_monitor(messages, spec, results, checkpoint)
+        return stream_monitors.start_monitor(read(), spec, results, checkpoint)
 
     run_with_restarts(start)
     published = stream_monitors.read_result_folder(spark, results)
@@ -143,56 +148,31 @@ def client_bursts_restart(spark: SparkSession, base_dir: str) -> DataFrame:
 @sized_to_topic
 def client_bursts_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Client bursts with a 60 s watermark: each window emitted once when final."""
-    spec = stream_monitors.MONITORS["client_bursts"]
-    run = workspace.run_folder(spark, "client_bursts_watermarked")
-    source = os.path.join(run, "topic")
-    files = replay_topic(spark, base_dir, source)
-    messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
-    query = stream_monitors.start_monitor(
-        messages, spec, os.path.join(run, "results"), os.path.join(run, "checkpoint"),
-        watermark_s=60,
-    )
-    stream_monitors.run_to_completion(query)
-    published = stream_monitors.read_result_folder(spark, os.path.join(run, "results"))
-    return stream_monitors.last_updates(published, spec)
+    return _monitor_stream(spark, base_dir, "client_bursts", watermark_s=60)
 
 
 @sized_to_topic
 def host_latency_final_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-host minute means emitted once when the minute closes under a 60 s watermark."""
-    spec = stream_monitors.MONITORS["host_latency"]
-    run = workspace.run_folder(spark, "host_latency_final_minutes")
-    source = os.path.join(run, "topic")
-    files = replay_topic(spark, base_dir, source)
-    messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
-    query = stream_monitors.start_monitor(
-        messages, spec, os.path.join(run, "results"), os.path.join(run, "checkpoint"),
-        watermark_s=60,
-    )
-    stream_monitors.run_to_completion(query)
-    published = stream_monitors.read_result_folder(spark, os.path.join(run, "results"))
-    return stream_monitors.last_updates(published, spec)
+    return _monitor_stream(spark, base_dir, "host_latency", watermark_s=60)
 
 
 @sized_to_topic
 def raw_archive_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw archiver as a stream, stopped and restarted, then the input replayed under a new checkpoint."""
     run = workspace.run_folder(spark, "raw_archive_stream")
-    source = os.path.join(run, "topic")
-    files = replay_topic(spark, base_dir, source)
+    read = _replayed(spark, base_dir, run)
     archive_folder = os.path.join(run, "archive")
     checkpoint = os.path.join(run, "checkpoint")
 
     quarantine = os.path.join(run, "quarantine")
 
     def start():
-        messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
-        return stream_archive.start_archiver(messages, archive_folder, checkpoint, True, quarantine)
+        return stream_archive.start_archiver(read(), archive_folder, checkpoint, True, quarantine)
 
     run_with_restarts(start)
-    replay = topic.read_file_topic_stream(spark, source, max_files_per_trigger=2 * files)
     stream_monitors.run_to_completion(
-        stream_archive.start_archiver(replay, archive_folder, os.path.join(run, "checkpoint-replay"))
+        stream_archive.start_archiver(read(), archive_folder, os.path.join(run, "checkpoint-replay"))
     )
     return stream_archive.read_archive_folder(spark, archive_folder).select("doc_id", "doc")
 
@@ -201,12 +181,10 @@ def raw_archive_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_dedup_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed stream with repeated deliveries of a topic position removed across batches."""
     run = workspace.run_folder(spark, "stream_dedup_messages")
-    source = os.path.join(run, "topic")
-    files = replay_topic(spark, base_dir, source)
+    read = _replayed(spark, base_dir, run)
     out = os.path.join(run, "typed")
-    messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
     stream_monitors.run_to_completion(
-        stream_archive.start_dedup(messages, out, os.path.join(run, "checkpoint"))
+        stream_archive.start_dedup(read(), out, os.path.join(run, "checkpoint"))
     )
     return spark.read.parquet(out)
 
@@ -219,18 +197,12 @@ def monitor_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     rows it published (result updates, or documents for the archiver).
     """
     run = workspace.run_folder(spark, "monitor_fanout")
-    source = os.path.join(run, "topic")
-    files = replay_topic(spark, base_dir, source)
-    queries = {}
-    for name, spec in stream_monitors.MONITORS.items():
-        messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
-        queries[name] = stream_monitors.start_monitor(
-            messages, spec, os.path.join(run, name), os.path.join(run, f"checkpoint-{name}"),
-            query_name=f"fanout_{name}_{os.path.basename(run)}",
-        )
-    archive_messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
+    read = _replayed(spark, base_dir, run)
+    queries = stream_monitors.start_all_monitors(
+        read, run, os.path.join(run, "checkpoints"), available_now=True
+    )
     queries["raw_archive"] = stream_archive.start_archiver(
-        archive_messages, os.path.join(run, "raw_archive"), os.path.join(run, "checkpoint-archive")
+        read(), os.path.join(run, "raw_archive"), os.path.join(run, "checkpoints", "raw_archive")
     )
     for q in queries.values():
         stream_monitors.run_to_completion(q)
@@ -252,11 +224,9 @@ def monitor_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unusable topic messages streamed into the quarantine table with their reason."""
     run = workspace.run_folder(spark, "quarantine_stream")
-    source = os.path.join(run, "topic")
-    files = replay_topic(spark, base_dir, source)
+    read = _replayed(spark, base_dir, run)
     out = os.path.join(run, "quarantine")
-    messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=files)
     stream_monitors.run_to_completion(
-        stream_archive.start_quarantine(messages, out, os.path.join(run, "checkpoint"))
+        stream_archive.start_quarantine(read(), out, os.path.join(run, "checkpoint"))
     )
     return spark.read.parquet(out)

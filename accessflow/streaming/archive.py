@@ -19,11 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accessflow.operators import archive, records
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+from accessflow.plans.workspace import path_exists
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +70,7 @@ def archive_batch_writer(
         docs = archive.archive_documents(batch, keep_position=True).persist()
         try:
             ranges = _offset_ranges(docs)
-            if ranges and _path_exists(spark, folder):
+            if ranges and path_exists(spark, folder):
                 stored = (
                     read_archive_folder(spark, folder)
                     .where(~((F.col("run") == run_id) & (F.col("batch_id") == batch_id)))

@@ -180,10 +180,15 @@ def last_updates(published: DataFrame, spec: MonitorSpec) -> DataFrame:
 
 
 def run_to_completion(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait for an ``availableNow`` query to finish, re-raising its failure."""
+    """Wait for an ``availableNow`` query to finish, re-raising its failure.
+
+    After ``timeout_s`` the query is stopped and TimeoutError raised, since
+    what it has published by then is incomplete.
+    """
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
+        raise TimeoutError(f"{query.name or query.id} did not finish in {timeout_s} s")
     error = query.exception()
     if error is not None:
         raise error

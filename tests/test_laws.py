@@ -283,3 +283,27 @@ def test_later_part_of_an_hour_joins_the_earlier(spark, sf0001):
         records.write_typed_log_table(table.where(F.col("offset") % 2 == part), path)
     stored = spark.read.parquet(path).select(*table.columns)
     assert sorted(map(str, stored.collect())) == sorted(map(str, table.collect()))
+
+
+def test_history_recompute_counts_every_position_once(spark, sf0001):
+    results = jobs.history_recompute(spark, sf0001)
+    snapshot = jobs.archive_snapshot_merge(spark, sf0001)
+    held = tables.raw_archive(spark, sf0001).select("doc_id").union(jobs.raw_archive_load(spark, sf0001).select("doc_id"))
+    assert snapshot.count() == held.distinct().count() == snapshot.select("doc_id").distinct().count()
+    from accessflow.operators import records
+
+    successes = records.typed_documents(snapshot).where(F.col("status").between(200, 299)).count()
+    counted = results.where("monitor = 'country_successes'").agg(F.sum("measure")).first()[0]
+    assert counted == successes > 0
+    assert results.select("monitor").distinct().count() == 4
+
+
+def test_incident_clients_add_up(spark, sf001):
+    clients = jobs.host_incident_clients(spark, sf001)
+    incidents = jobs.host_error_episodes(spark, sf001)
+    per = clients.groupBy("host", "incident_start").agg(F.sum("error_share").alias("share"), F.sum("errors").alias("n"))
+    assert per.count() == incidents.count() > 0
+    assert per.where((F.abs(F.col("share") - 1) > 1e-9) | (F.col("n") < 16)).count() == 0
+    errors = jobs.typed_messages(spark, sf001).where(F.col("status").between(400, 499)).alias("e")
+    inside = F.expr("e.host <=> i.host and e.event_time >= incident_start and e.event_time < incident_end")
+    assert clients.agg(F.sum("errors")).first()[0] == errors.join(incidents.alias("i"), inside).count()

@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from accessflow.functions import wire
 from accessflow.operators import monitors, records
+from accessflow.plans import jobs
 from accessflow.sources import topic
 
 
@@ -33,9 +35,10 @@ def test_scan_reads_only_the_value(typed):
     assert "ReadSchema: struct<value:binary>" in text
 
 
-def test_json_is_parsed_once(typed):
-    text = plan_text(monitors.host_latency(typed))
-    assert text.count("parseJson") == 1
+@pytest.mark.parametrize("job", [jobs.host_latency, jobs.client_sessions, jobs.country_successes_filled])
+def test_topic_is_parsed_once(spark, sf0001, job):
+    text = plan_text(job(spark, sf0001))
+    assert text.count("FileScan") == text.count(f"StructField({wire.MALFORMED},") == 1
 
 
 def test_kafka_options():

@@ -22,6 +22,8 @@ CASES = {
     "parse_records": records.PARSE_RECORDS_SQL,
     "typed_log_table": records.TYPED_LOG_TABLE_SQL,
     "client_bursts": monitors.CLIENT_BURSTS_SQL,
+    "client_bursts_panes": monitors.CLIENT_BURSTS_SQL,
+    "page_usage": reports.PAGE_USAGE_SQL,
     "client_window_counts": monitors.CLIENT_WINDOW_COUNTS_SQL,
     "host_error_bursts": monitors.HOST_ERROR_BURSTS_SQL,
     "country_successes": monitors.COUNTRY_SUCCESSES_SQL,

@@ -81,7 +81,7 @@ def test_watermark_drops_late_rows(spark):
 def test_stream_with_restarts_equals_batch(spark, sf0001):
     root = tempfile.mkdtemp(prefix="stream-test-")
     source, results, ckpt = (os.path.join(root, x) for x in ("topic", "results", "ckpt"))
-    streams.replay_topic(spark, sf0001, source, micro_batches=4)
+    streams.replay_topic(spark, sf0001, source, segments=4)
 
     def start():
         messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=1)
@@ -97,7 +97,7 @@ def test_archiver_replay_adds_nothing(spark, sf0001):
     root = tempfile.mkdtemp(prefix="stream-test-")
     source = os.path.join(root, "topic")
     folder = os.path.join(root, "archive")
-    streams.replay_topic(spark, sf0001, source, micro_batches=3)
+    streams.replay_topic(spark, sf0001, source, segments=3)
     for ckpt in ("c1", "c2"):
         messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=1)
         stream_monitors.run_to_completion(
@@ -113,3 +113,35 @@ def test_quarantine_stream_equals_batch(spark, sf0001):
     want = records.quarantine_records(spark.read.parquet(f"{sf0001}/log_messages.parquet"))
     cols = want.columns
     assert got.select(cols).exceptAll(want).count() == 0 and want.exceptAll(got.select(cols)).count() == 0
+
+
+def test_all_monitors_equal_their_batch_queries(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    source = os.path.join(root, "topic")
+    streams.replay_topic(spark, sf0001, source, segments=2)
+    queries = stream_monitors.start_all_monitors(
+        lambda: topic.read_file_topic_stream(spark, source), root, os.path.join(root, "ckpt"), available_now=True
+    )
+    typed = records.parse_records(spark.read.parquet(f"{sf0001}/log_messages.parquet")).cache()
+    for name, query in queries.items():
+        stream_monitors.run_to_completion(query)
+        spec = stream_monitors.MONITORS[name]
+        published = stream_monitors.read_result_folder(spark, os.path.join(root, name))
+        measure = F.round(spec.measure, 6)
+        got, want = (
+            sorted(map(str, df.select("window_start", "window_end", spec.key, measure).collect()))
+            for df in (stream_monitors.last_updates(published, spec), spec.build(typed))
+        )
+        assert got == want and got
+
+
+def test_final_minutes_are_published_once(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    source, results = os.path.join(root, "topic"), os.path.join(root, "results")
+    streams.replay_topic(spark, sf0001, source, segments=4)
+    messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=1)
+    spec = stream_monitors.MONITORS["host_latency"]
+    query = stream_monitors.start_monitor(messages, spec, results, os.path.join(root, "ckpt"), watermark_s=60)
+    stream_monitors.run_to_completion(query)
+    published = stream_monitors.read_result_folder(spark, results)
+    assert published.count() == stream_monitors.last_updates(published, spec).count() > 0
