@@ -122,7 +122,7 @@ def test_all_monitors_equal_their_batch_queries(spark, sf0001):
     queries = stream_monitors.start_all_monitors(
         lambda: topic.read_file_topic_stream(spark, source), root, os.path.join(root, "ckpt"), available_now=True
     )
-    typed = records.parse_records(spark.read.parquet(f"{sf0001}/log_messages.parquet")).cache()
+    typed = records.parse_records(spark.read.parquet(f"{sf0001}/log_messages.parquet"))
     for name, query in queries.items():
         stream_monitors.run_to_completion(query)
         spec = stream_monitors.MONITORS[name]
