@@ -1,8 +1,8 @@
 """Decoding, typing, quarantining and re-encoding of wire records.
 
 ``decode_messages`` is the single place where message bytes become columns:
-it checks UTF-8, parses the JSON once into a Variant and pulls the eight
-wire fields out of it.  The typed log (``parse_records``) and the
+it checks UTF-8, reads the JSON once with the wire schema and types its
+eight fields.  The typed log (``parse_records``) and the
 quarantine (``quarantine_records``) are two filters over that one
 projection, so they partition the input exactly: every message lands in one
 of them.

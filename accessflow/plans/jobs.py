@@ -89,6 +89,11 @@ def client_burst_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _monitored_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the burst monitors look at, written once for jobs that need it twice."""
+    return workspace.materialize(typed_messages(spark, base_dir).select("host", "client_ip", "status", "event_time"))
+
+
 def _typed_with_broker_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return records.typed_log(tables.log_messages(spark, base_dir), keep=("timestamp",))
 
@@ -105,9 +110,8 @@ def host_error_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alert_digest_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly count of alert windows and alerted clients and hosts."""
-    return reports.alert_digest_hourly(
-        client_bursts(spark, base_dir), host_error_bursts(spark, base_dir)
-    )
+    typed = _monitored_fields(spark, base_dir)
+    return reports.alert_digest_hourly(monitors.client_bursts(typed), monitors.host_error_bursts(typed))
 
 
 def client_host_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,7 +226,7 @@ def host_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def host_incident_clients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clients behind each host error incident, with their errors and share."""
-    typed = workspace.materialize(typed_messages(spark, base_dir).select("host", "client_ip", "status", "event_time"))
+    typed = _monitored_fields(spark, base_dir)
     return reports.host_incident_clients(typed, episodes.host_error_episodes(monitors.host_error_bursts(typed)))
 
 
