@@ -1,7 +1,6 @@
 import random
 
 import xxhash
-from pyspark.sql import functions as F
 
 from accessflow.llm import near_duplicates as nd
 
