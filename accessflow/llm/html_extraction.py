@@ -12,6 +12,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,12 +25,21 @@ DROPPED = frozenset(
     "head title nav menu header footer aside form button select textarea script style noscript template iframe "
     "object svg canvas dialog".split()
 )
-# Words in a class, id or role that mark such elements too.
+# Classes, ids and roles that mark such elements too: by what their text is,
 DROPPED_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising banner sponsored promo nav navbar navigation menu breadcrumb "
-    "breadcrumbs header masthead footer sidebar aside widget comment comments disqus replies cookie cookies consent "
-    "notice notices popup modal newsletter subscribe share sharing social related recommended pagination".split()
+    "ad ads adsense advert advertisement advertising sponsored comment comments disqus replies cookie cookies "
+    "consent".split()
 )
+# or by their place on the page.  These, and forms, may also be wrapped around
+# the article, so they stay if they hold most of the page's text.
+PLACE_NAMES = frozenset(
+    "banner promo nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar aside widget notice "
+    "notices popup modal newsletter subscribe share sharing social related recommended pagination".split()
+)
+# Words that such a name may be joined with, as in "comments-area".
+BOX_WORDS = frozenset("area bar box buttons container links list main section site wrapper".split())
+# Elements that no name drops.
+NEVER_BY_NAME = frozenset("html body main article".split())
 CONTAINERS = frozenset("html body main article section div td center".split())
 BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr th caption figure figcaption "
@@ -45,7 +55,7 @@ _MARKUP = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"(?:^|\s)(class|id|role|hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -57,14 +67,33 @@ class Container:
     blocks: list[int] = field(default_factory=list)
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool, float]:
-    """Step of a path, whether the element is dropped, and its weight as a container."""
-    found = {name.lower(): a or b or c for name, a, b, c in _NAMES.findall(attributes)} if attributes else {}
+def _marks(names: list[str]) -> tuple[bool, bool]:
+    """Whether a name tells that the text is dropped, and whether one tells a place beside the article.
+
+    A name counts as a whole: "with-sidebar" and "comments-open" don't mark anything.
+    """
+    by_text = by_place = False
+    for name in names:
+        words = set(re.findall(r"[a-z]+", name))
+        if words - BOX_WORDS and words <= DROPPED_NAMES | PLACE_NAMES | BOX_WORDS:
+            by_text |= bool(words & DROPPED_NAMES)
+            by_place |= not words & DROPPED_NAMES
+    return by_text, by_place
+
+
+@lru_cache(maxsize=1024)
+def _describe(tag: str, attributes: str) -> tuple[str, bool, bool, float]:
+    """Step of a path, whether the element is dropped, or only if it is small, and its weight as a container."""
+    found: dict[str, str] = {}
+    for name, a, b, c in _ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), a or b or c)
     classes = re.sub(r"\d+", "", found.get("class", "")).lower().split()
-    words = set(re.split(r"[^a-z]+", " ".join([*classes, found.get("id", ""), found.get("role", "")]).lower()))
-    dropped = tag in DROPPED or "hidden" in found or bool(words & DROPPED_NAMES and tag not in ("html", "body"))
+    names = [*classes, *found.get("id", "").lower().split(), *found.get("role", "").lower().split()]
+    by_text, by_place = _marks(names) if names and tag not in NEVER_BY_NAME else (False, False)
+    dropped = tag in DROPPED - {"form"} or "hidden" in found or by_text
+    words = set(re.split(r"[^a-z]+", " ".join(names)))
     weight = ARTICLE_TAGS.get(tag, 0.85 if words & ARTICLE_NAMES else 0.7)
-    return ".".join([tag, *sorted(set(classes))]), dropped, weight
+    return ".".join([tag, *sorted(set(classes))]), dropped, by_place or tag == "form", weight
 
 
 def read_page(page: str) -> tuple[list[Container], list[str]]:
@@ -73,10 +102,24 @@ def read_page(page: str) -> tuple[list[Container], list[str]]:
     Character references are decoded, and white space inside a block becomes
     one space.  An unclosed paragraph ends where the next block begins.
     """
+    containers, blocks, large = _read(page, frozenset())
+    return _read(page, large)[:2] if large else (containers, blocks)
+
+
+def _read(page: str, kept: frozenset[int]) -> tuple[list[Container], list[str], frozenset[int]]:
+    """Containers and blocks, and where elements start that were dropped for their place but hold most of the text.
+
+    Elements that start at a place in ``kept`` are not dropped for theirs.
+    """
     containers = [Container(-1, "", 0.0)]
     blocks: list[str] = []
     stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, innermost container, dropped
     parts: list[str] = []
+    # Text so far, without what is dropped at any size; and by depth, where an
+    # element dropped for its place starts and the text before it.
+    seen, sure = 0, 0
+    placed: dict[int, tuple[int, int]] = {}
+    sizes: dict[int, int] = {}
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -85,10 +128,25 @@ def read_page(page: str) -> tuple[list[Container], list[str]]:
             containers[stack[-1][1]].blocks.append(len(blocks))
             blocks.append(text)
 
+    def read_text(text: str) -> None:
+        nonlocal seen
+        if not stack[-1][2]:
+            parts.append(text)
+        if not sure:
+            seen += len(text.strip())
+
+    def close(depth: int) -> None:
+        nonlocal sure
+        while placed and next(reversed(placed)) >= depth:
+            start, before = placed.popitem()[1]
+            sizes[start] = seen - before
+        if sure >= depth:
+            sure = 0
+        del stack[depth:]
+
     at = 0
     for found in _MARKUP.finditer(page):
-        if not stack[-1][2]:
-            parts.append(page[at : found.start()])
+        read_text(page[at : found.start()])
         at = found.end()
         tag = (found[3] or "").lower()
         if tag == "br":
@@ -100,23 +158,28 @@ def read_page(page: str) -> tuple[list[Container], list[str]]:
         if found[2]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:
-                del stack[depth:]
+                close(depth)
         elif tag != "hr":
             if tag in BLOCKS:
                 # A block ends an open paragraph, with what was left open inside it.
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in BLOCKS), 0)
                 if stack[depth][0] == "p":
-                    del stack[depth:]
+                    close(depth)
             _, inner, dropped = stack[-1]
-            step, drops, weight = _describe(tag, found[4])
+            step, drops, beside, weight = _describe(tag, found[4])
+            if drops:
+                sure = sure or len(stack)
+            elif beside and not sure and found.start() not in kept:
+                placed[len(stack)] = found.start(), seen
+                drops = True
             if tag in CONTAINERS and not (dropped or drops):
                 containers.append(Container(inner, f"{containers[inner].path}>{step}", weight))
                 inner = len(containers) - 1
             stack.append((tag, inner, dropped or drops))
-    if not stack[-1][2]:
-        parts.append(page[at:])
+    read_text(page[at:])
     end_block()
-    return containers, blocks
+    close(1)
+    return containers, blocks, frozenset(start for start, size in sizes.items() if 2 * size > seen)
 
 
 def inside(containers: list[Container], path: str) -> list[int]:

@@ -20,6 +20,24 @@ def test_text_without_what_surrounds_it():
     assert hx.page_text(page, None) == "A title\n\nFirst <one> line\n\nSecond parts\n\nloose\n\nx\n\ny\n\nEnd"
 
 
+def test_names_count_whole_and_never_drop_the_article():
+    story = "<p>" + "A long story. " * 20 + "</p>"
+    text = ("A long story. " * 20).strip()
+    for start, end in [
+        ('<div class="content with-sidebar">', "</div>"),
+        ('<main class="no-sidebar">', "</main>"),
+        ('<article class="post comments-open category-social">', "</article>"),
+        ('<article class="social">', "</article>"),
+        ('<div class="widget"><div id="sidebar">', "</div></div>"),
+        ("<form action=/>", "</form>"),
+        ('<div title="a hidden gem" data-class="ad">', "</div>"),
+    ]:
+        aside = '<div class="sidebar">Links</div><div class="ad">Buy</div><div class="comments-area">Nice!</div>'
+        assert hx.page_text(made_up_page(start + story + aside + end), None) == text
+    assert hx.page_text(made_up_page(f"<article><p>Short.</p><div id=comments>{story}</div></article>"), None) == "Short."
+    assert hx.page_text(made_up_page("<article><p>Seen</p><p hidden>Not</p><p class='x' HIDDEN=''>Nor</p></article>"), None) == "Seen"
+
+
 def test_pages_follow_the_vote_of_their_host(spark):
     story = "".join(f"<p>Paragraph {i} of a long story.</p>" for i in range(9))
     votes = [made_up_page(f'<div class="post-{i}">{story}</div><div class="box">Short remark</div>') for i in range(5)]
