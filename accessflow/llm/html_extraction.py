@@ -3,7 +3,8 @@
 Every page scores its containers by the share of text they hold.  Scores are
 added up per host and path, where a path is made of tags and classes without
 numbers.  Each page is then read again at the winning path of its host, or at
-its own best container if it has no such path.
+its own best container if it has no such path.  Where headings or paragraphs
+stand beside that container, the one around them all is read.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr th caption figure figcaption "
     "address details summary hr hgroup fieldset".split()
 )
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # How likely a container is the article, by tag or by a word in its class or id.
 ARTICLE_TAGS = {"article": 1.0, "main": 0.9, "body": 0.5, "html": 0.4}
@@ -65,6 +67,7 @@ class Container:
     path: str
     weight: float
     blocks: list[int] = field(default_factory=list)
+    prose: bool = False  # has headings or paragraphs outside the containers within it
 
 
 def _marks(names: list[str]) -> tuple[bool, bool]:
@@ -113,7 +116,8 @@ def _read(page: str, kept: frozenset[int]) -> tuple[list[Container], list[str],
     """
     containers = [Container(-1, "", 0.0)]
     blocks: list[str] = []
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, innermost container, dropped
+    # Tag, innermost container, dropped, in a heading or paragraph of that container.
+    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
     parts: list[str] = []
     # Text so far, without what is dropped at any size; and by depth, where an
     # element dropped for its place starts and the text before it.
@@ -125,7 +129,9 @@ def _read(page: str, kept: frozenset[int]) -> tuple[list[Container], list[str],
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            containers[stack[-1][1]].blocks.append(len(blocks))
+            _, inner, _, prose = stack[-1]
+            containers[inner].blocks.append(len(blocks))
+            containers[inner].prose |= prose
             blocks.append(text)
 
     def read_text(text: str) -> None:
@@ -165,7 +171,7 @@ def _read(page: str, kept: frozenset[int]) -> tuple[list[Container], list[str],
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in BLOCKS), 0)
                 if stack[depth][0] == "p":
                     close(depth)
-            _, inner, dropped = stack[-1]
+            _, inner, dropped, prose = stack[-1]
             step, drops, beside, weight = _describe(tag, found[4])
             if drops:
                 sure = sure or len(stack)
@@ -174,8 +180,8 @@ def _read(page: str, kept: frozenset[int]) -> tuple[list[Container], list[str],
                 drops = True
             if tag in CONTAINERS and not (dropped or drops):
                 containers.append(Container(inner, f"{containers[inner].path}>{step}", weight))
-                inner = len(containers) - 1
-            stack.append((tag, inner, dropped or drops))
+                inner, prose = len(containers) - 1, False
+            stack.append((tag, inner, dropped or drops, prose or tag in PROSE))
     read_text(page[at:])
     end_block()
     close(1)
@@ -183,10 +189,16 @@ def _read(page: str, kept: frozenset[int]) -> tuple[list[Container], list[str],
 
 
 def inside(containers: list[Container], path: str) -> list[int]:
-    """Blocks, in page order, of all containers with a path and of those within them."""
+    """Blocks, in page order, of all containers with a path and of those within them.
+
+    A container around them that has headings or paragraphs of its own is taken whole.
+    """
+    holds = [c.path == path for c in containers]
+    for i in range(len(containers) - 1, 0, -1):
+        holds[containers[i].parent] |= holds[i]
     chosen = [False] * len(containers)
     for i, c in enumerate(containers):
-        chosen[i] = c.path == path or (i > 0 and chosen[c.parent])
+        chosen[i] = c.path == path or (holds[i] and c.prose) or (i > 0 and chosen[c.parent])
     return sorted(b for c, use in zip(containers, chosen) if use for b in c.blocks)
 
 

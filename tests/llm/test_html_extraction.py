@@ -38,6 +38,19 @@ def test_names_count_whole_and_never_drop_the_article():
     assert hx.page_text(made_up_page("<article><p>Seen</p><p hidden>Not</p><p class='x' HIDDEN=''>Nor</p></article>"), None) == "Seen"
 
 
+def test_headings_and_paragraphs_beside_the_container_are_kept(spark):
+    story = "<p>" + "word " * 400 + "</p>"
+    text = ("word " * 400).strip()
+    pages = [
+        made_up_page(f'<h1>Title</h1><p>Lead</p><div class="content">{story}</div>'),
+        made_up_page(f'<div class="wrap"><h1>Title</h1><div class="content">{story}</div></div><div>Elsewhere</div>'),
+    ]
+    rows = [(i, f"http://host{i % 2}.example/{i}", pages[i % 2], None) for i in range(4)]
+    got = {r.page_id: r.text for r in hx.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got[0] == got[2] == f"Title\n\nLead\n\n{text}"
+    assert got[1] == got[3] == f"Title\n\n{text}"
+
+
 def test_pages_follow_the_vote_of_their_host(spark):
     story = "".join(f"<p>Paragraph {i} of a long story.</p>" for i in range(9))
     votes = [made_up_page(f'<div class="post-{i}">{story}</div><div class="box">Short remark</div>') for i in range(5)]
