@@ -20,7 +20,7 @@ from accessflow.sources import landing
 
 def ingest_batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
     def write(lines: DataFrame, batch_id: int) -> None:
-        decoded = landed.decode_lines(lines).persist()
+        decoded = landed.decode_lines(landing.number_lines(lines)).persist()
         try:
             typed = decoded.where("reason IS NULL").select(
                 *landed.LINE_COLUMNS, *landed.records.TYPED_COLUMNS

@@ -238,6 +238,46 @@ def test_landing_reader_keeps_lines_and_numbers(spark):
     assert landed.landed_files_ingest(lines).count() == 3
 
 
+def test_landed_files_are_read_in_splits(spark):
+    from accessflow.sources import landing
+    from accessflow.streaming import landed as stream_landed
+
+    # Made-up files, with and without a byte-order mark and a last line feed.
+    root = tempfile.mkdtemp(prefix="landing-splits-")
+    folder = os.path.join(root, "in")
+    os.makedirs(folder)
+    files = {}
+    endings = [("a", "\ufeff", "\n"), ("b", "\ufeff", ""), ("c", "", "\n"), ("d", "", ""), ("e f", "\ufeff\ufeff", "\n\n")]
+    for name, mark, end in endings:
+        files[f"{name}.jsonl"] = mark + "\n".join(f"{name} é {i}" + "x" * (i % 50) for i in range(2_000)) + end
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(text.encode("utf-8"))
+    expected = {
+        (name, i, line) for name, text in files.items() for i, line in enumerate(text.removesuffix("\n").split("\n"), 1)
+    }
+    # Small splits, and files too large to be read as one value.
+    limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.sources.binaryFile.maxLength")
+    before = {setting: spark.conf.get(setting) for setting in limits}
+    for setting in limits:
+        spark.conf.set(setting, "10000")
+    try:
+        lines = landing.read_landing(spark, folder)
+        assert lines.select("path").distinct().count() == len(files)
+        rows = lines.collect()
+        stream_landed.start_landed_ingest(
+            spark, folder, os.path.join(root, "out"), os.path.join(root, "checkpoint"), max_files_per_trigger=2
+        ).awaitTermination()
+        assert spark.read.text(folder).rdd.getNumPartitions() > 3 * len(files)
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
+    name = lambda path: os.path.basename(path).replace("%20", " ")
+    assert len(rows) == len(expected) and {(name(r.path), r.line_no, r.line) for r in rows} == expected
+    rejected = spark.read.parquet(os.path.join(root, "out", "rejected")).collect()
+    assert len(rejected) == len(expected) and {(name(r.path), r.line_no, r.line) for r in rejected} == expected
+
+
 def test_backfill_leaves_the_topic_readable(spark, sf0001):
     from accessflow.operators import archive
     from accessflow.plans import outputs
