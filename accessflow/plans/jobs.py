@@ -149,11 +149,20 @@ def changelog_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return changelog.changelog_latest(tables.result_messages(spark, base_dir))
 
 
-def raw_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archive documents from the topic, one per topic position."""
+def _topic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive.archive_documents(tables.log_messages(spark, base_dir))
 
 
+def raw_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the topic's documents to the archive, one per topic position, and all else to a quarantine; returns the archive."""
+    run = workspace.run_folder(spark, "raw_archive_load")
+    # Objects without an event time are archived like any other.
+    rest = records.quarantine_records(tables.log_messages(spark, base_dir)).where("reason != 'no_event_time'")
+    outputs.write_table(rest, f"{run}/quarantine", ["reason"])
+    snapshot = outputs.write_archive(spark, f"{run}/archive", _topic_documents(spark, base_dir))
+    return spark.read.parquet(snapshot).select("doc_id", "doc")
+
+
 def archive_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of distinct documents in the raw archive."""
     return archive.archive_count(tables.raw_archive(spark, base_dir))
@@ -162,7 +171,7 @@ def archive_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def archive_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw archive with the topic's documents upserted."""
     return archive.archive_merge(
-        tables.raw_archive(spark, base_dir), raw_archive_load(spark, base_dir)
+        tables.raw_archive(spark, base_dir), _topic_documents(spark, base_dir)
     )
 
 
@@ -170,7 +179,7 @@ def archive_snapshot_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the topic's documents into a versioned snapshot of the archive; returns the new snapshot."""
     root = workspace.run_folder(spark, "archive_snapshot")
     archive.write_first_snapshot(tables.raw_archive(spark, base_dir), root)
-    return spark.read.parquet(archive.merge_into_archive(spark, root, raw_archive_load(spark, base_dir)))
+    return spark.read.parquet(archive.merge_into_archive(spark, root, _topic_documents(spark, base_dir)))
 
 
 def history_recompute(spark: SparkSession, base_dir: str) -> DataFrame:
