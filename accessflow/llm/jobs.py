@@ -18,6 +18,7 @@ from accessflow.llm import (
     sentence_pieces,
     token_files,
     toxicity,
+    url_filter,
 )
 from accessflow.plans.workspace import run_folder
 from accessflow.sources.tables import read_table
@@ -139,3 +140,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     return html_extraction.extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, and the rule or pattern that decides it."""
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"))
