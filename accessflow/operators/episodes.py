@@ -62,11 +62,13 @@ def merge_alert_windows(
     gap_s: int,
     start_name: str,
     end_name: str,
+    earliest: Sequence[str] = (),
 ) -> DataFrame:
     """Merge a key's alert windows whose starts are at most ``gap_s`` apart.
 
     One row per merged run: key, start (first window_start), end (last
-    window_end), windows (alert rows merged) and peak_count (largest measure).
+    window_end), windows (alert rows merged), peak_count (largest measure) and
+    the smallest value of each column in ``earliest``.
     """
     keys = [key]
     rows = alerts.select(
@@ -74,13 +76,16 @@ def merge_alert_windows(
         F.unix_seconds("window_start").alias("_t"),
         F.unix_seconds("window_end").alias("_end"),
         F.col(measure).alias("_m"),
+        *earliest,
     )
+    first = [F.min(c).alias(c) for c in earliest]
     with_runs = runs_within_buckets(rows, keys, "_t", gap_s)
     runs = with_runs.groupBy(key, "_bucket", "_run").agg(
         F.max("_t").alias("_run_last"),
         F.max("_end").alias("_run_end"),
         F.count(F.lit(1)).alias("_windows"),
         F.max("_m").alias("_peak"),
+        *first,
     )
     islands = islands_of_runs(runs, keys, gap_s)
     return islands.groupBy(key, "_island").agg(
@@ -88,6 +93,7 @@ def merge_alert_windows(
         F.timestamp_seconds(F.max("_run_end")).alias(end_name),
         F.sum("_windows").alias("windows"),
         F.max("_peak").alias("peak_count"),
+        *first,
     ).drop("_island")
 
 

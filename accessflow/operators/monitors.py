@@ -101,18 +101,18 @@ def country_successes(
     )
 
 
-def host_latency(typed: DataFrame, size_s: int = 60) -> DataFrame:
+def host_latency(typed: DataFrame, size_s: int = 60, *, counted: bool = False) -> DataFrame:
     """(window_start, window_end, host, mean_request_time) over every status.
 
     The mean is taken in double precision over the 32-bit values; null
-    latencies are skipped but still make the group exist.
+    latencies are skipped but still make the group exist.  With ``counted``
+    the number of records, those without a latency included, is added as
+    record_count.
     """
-    return windowed_aggregate(
-        typed,
-        ["host"],
-        {"mean_request_time": F.avg(F.col("request_time").cast("double"))},
-        size_s=size_s,
-    )
+    measures = {"mean_request_time": F.avg(F.col("request_time").cast("double"))}
+    if counted:
+        measures["record_count"] = F.count(F.lit(1))
+    return windowed_aggregate(typed, ["host"], measures, size_s=size_s)
 
 
 def all_results(typed: DataFrame) -> DataFrame:

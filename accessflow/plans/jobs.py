@@ -13,8 +13,10 @@ from accessflow.operators import (
     archive,
     behaviour,
     changelog,
+    delays,
     episodes,
     landed,
+    loads,
     monitors,
     quality,
     records,
@@ -47,6 +49,13 @@ def typed_log_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
 
 
+def typed_log_hourly_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add the topic's messages to the typed log table in hourly loads; returns what each load added to which hour."""
+    path = workspace.job_folder(spark, "typed_log_hourly_loads", base_dir)
+    loads.add_loads(tables.log_messages(spark, base_dir), path)
+    return loads.loads_report(spark, path)
+
+
 def encode_wire_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed log records re-encoded as wire messages for replay."""
     return records.encode_wire_records(typed_messages(spark, base_dir))
@@ -114,6 +123,12 @@ def alert_digest_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.alert_digest_hourly(monitors.client_bursts(typed), monitors.host_error_bursts(typed))
 
 
+def alert_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each client burst and host error episode crossed its threshold, and when it could first be reported."""
+    typed = _typed_with_broker_time(spark, base_dir).select("client_ip", "host", "status", "event_time", "timestamp")
+    return delays.alert_delay(workspace.materialize(typed))
+
+
 def client_host_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hosts touched, requests and 4xx per client per hour, to spot scanners."""
     return reports.client_host_fanout(typed_messages(spark, base_dir))

@@ -22,12 +22,16 @@ from accessflow.plans import workspace
 from accessflow.sources import tables, topic
 from accessflow.streaming import archive as stream_archive
 from accessflow.streaming import monitors as stream_monitors
+from accessflow.streaming.supervision import supervise
 
 # Segments a replay is cut into at least, so that streams run several
 # micro-batches, and segments read by each of them, whatever the topic's size.
 SEGMENTS = 6
 SEGMENTS_PER_BATCH = 1
 
+# The archiver's folder beside those of the monitors.
+ARCHIVER = "raw_archive"
+
 
 def sized_to_topic(job):
     """Run a streaming job with state partitions sized to the input topic."""
@@ -189,6 +193,21 @@ def stream_dedup_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def _run_service(spark: SparkSession, base_dir: str, job: str) -> str:
+    """Run the monitors and the archiver side by side over the replayed topic; returns their folder.
+
+    Whichever fails is started again from its checkpoint.
+    """
+    run = workspace.run_folder(spark, job)
+    read = _replayed(spark, base_dir, run)
+    starts = stream_monitors.monitor_starts(read, run, os.path.join(run, "checkpoints"), available_now=True)
+    starts[ARCHIVER] = lambda: stream_archive.start_archiver(
+        read(), os.path.join(run, ARCHIVER), os.path.join(run, "checkpoints", ARCHIVER)
+    )
+    supervise(starts, until_done=True, poll_s=0.2, give_up_after=10)
+    return run
+
+
 @sized_to_topic
 def monitor_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four monitors and the raw archiver as independent consumers of one topic.
@@ -196,28 +215,40 @@ def monitor_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     Returns one row per consumer: its name, the micro-batches it ran and the
     rows it published (result updates, or documents for the archiver).
     """
-    run = workspace.run_folder(spark, "monitor_fanout")
-    read = _replayed(spark, base_dir, run)
-    queries = stream_monitors.start_all_monitors(
-        read, run, os.path.join(run, "checkpoints"), available_now=True
-    )
-    queries["raw_archive"] = stream_archive.start_archiver(
-        read(), os.path.join(run, "raw_archive"), os.path.join(run, "checkpoints", "raw_archive")
-    )
-    for q in queries.values():
-        stream_monitors.run_to_completion(q)
-    outputs = []
-    for name in queries:
-        published = spark.read.parquet(os.path.join(run, name))
-        outputs.append(
-            published.agg(
-                F.count_distinct("batch_id").alias("batches"), F.count(F.lit(1)).alias("rows")
-            ).select(F.lit(name).alias("consumer"), "batches", "rows")
+    run = _run_service(spark, base_dir, "monitor_fanout")
+    outputs = [
+        spark.read.parquet(os.path.join(run, name))
+        .agg(F.count_distinct("batch_id").alias("batches"), F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("consumer"), "batches", "rows")
+        for name in (*stream_monitors.MONITORS, ARCHIVER)
+    ]
+    return functools.reduce(DataFrame.unionByName, outputs)
+
+
+@sized_to_topic
+def monitor_service_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the monitors and the archiver have published after running as one service that restarts them.
+
+    Returns consumer, window_start, key_value and measure: of each monitor the
+    latest result per window and key, as its messages tell it, and of the
+    archiver (raw_archive_load) every document, with neither window nor measure.
+    """
+    run = _run_service(spark, base_dir, "monitor_service_recovery")
+    results = []
+    for name, spec in stream_monitors.MONITORS.items():
+        published = stream_monitors.read_result_folder(spark, os.path.join(run, name))
+        results.append(
+            stream_monitors.last_updates(published, spec).select(
+                F.lit(name).alias("consumer"),
+                "window_start",
+                F.col(spec.key).alias("key_value"),
+                F.col(spec.measure).cast("double").alias("measure"),
+            )
         )
-    result = outputs[0]
-    for df in outputs[1:]:
-        result = result.unionByName(df)
-    return result
+    documents = stream_archive.archived_documents(spark, os.path.join(run, ARCHIVER)).select(
+        F.lit("raw_archive_load").alias("consumer"), F.col("doc_id").alias("key_value")
+    )
+    return functools.reduce(DataFrame.unionByName, results).unionByName(documents, allowMissingColumns=True)
 
 
 @sized_to_topic

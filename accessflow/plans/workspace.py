@@ -8,6 +8,7 @@ fresh temporary folder, as tests do.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -50,6 +51,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+def job_folder(spark: SparkSession, job: str, base_dir: str) -> str:
+    """The folder in which ``job`` keeps what it has written for the tables in ``base_dir``.
+
+    It is the same for every run, so a rerun meets its earlier output.
+    """
+    tables = hashlib.sha256(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return os.path.join(shared_root(spark), "accessflow", "tables", tables, job)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and cut its lineage.
 

@@ -9,8 +9,11 @@ its state is dropped.
 
 Results go to a result topic: Kafka in production, or a folder written by
 ``foreachBatch``, one sub-folder per micro-batch overwritten on retry so a
-replayed batch replaces its own output.  Each update carries its batch id,
-which orders the updates of a group.
+replayed batch replaces its own output.
+
+Every message carries in its header ``records`` how many records its result
+rests on.  That number grows with each update of a group, whatever the batch
+boundaries, restarts and replays, so a reader of the topic finds the latest.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +29,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from accessflow.operators import monitors, records
 
+VERSION_HEADER = "records"
+
 
 @dataclass(frozen=True)
 class MonitorSpec:
-    """A monitor: how to compute it and how its results are published."""
+    """A monitor: how to compute it and how its results are published.
+
+    ``version`` is the column with the number of records behind a result.
+    """
 
     name: str
     topic: str
@@ -36,25 +45,26 @@ class MonitorSpec:
     measure: str
     payload_measure: str
     measure_type: str
+    version: str
     build: Callable[[DataFrame], DataFrame]
 
 
 MONITORS = {
     "client_bursts": MonitorSpec(
         "client_bursts", "alerts.client-bursts", "client_ip", "request_count", "count", "bigint",
-        monitors.client_bursts,
+        "request_count", monitors.client_bursts,
     ),
     "host_error_bursts": MonitorSpec(
         "host_error_bursts", "alerts.host-errors", "host", "error_count", "count", "bigint",
-        monitors.host_error_bursts,
+        "error_count", monitors.host_error_bursts,
     ),
     "country_successes": MonitorSpec(
         "country_successes", "metrics.country-success", "country", "success_count", "count",
-        "bigint", monitors.country_successes,
+        "bigint", "success_count", monitors.country_successes,
     ),
     "host_latency": MonitorSpec(
         "host_latency", "metrics.host-latency", "host", "mean_request_time", "avg(request_time)",
-        "double", monitors.host_latency,
+        "double", "record_count", partial(monitors.host_latency, counted=True),
     ),
 }
 
@@ -68,12 +78,14 @@ def monitor_results(
         typed = typed.withWatermark("event_time", f"{watermark_s} seconds")
     out = spec.build(typed)
     payload = monitors.result_payload(spec.key, spec.measure, spec.payload_measure)
+    version = F.encode(F.col(spec.version).cast("string"), "UTF-8")
     return out.select(
         "window_start",
         "window_end",
         spec.key,
         spec.measure,
         F.encode(payload, "UTF-8").alias("value"),
+        F.array(F.struct(F.lit(VERSION_HEADER).alias("key"), version.alias("value"))).alias("headers"),
     )
 
 
@@ -82,7 +94,7 @@ def folder_sink(folder: str, topic: str) -> Callable[[DataFrame, int], None]:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.select("value", F.lit(topic).alias("topic"), F.lit(batch_id).alias("batch_id"))
+            batch.select("value", "headers", F.lit(topic).alias("topic"), F.lit(batch_id).alias("batch_id"))
             .write.mode("overwrite")
             .parquet(os.path.join(folder, f"batch_id={batch_id}"))
         )
@@ -123,16 +135,18 @@ def start_monitor_kafka(
     bootstrap_servers: str,
     checkpoint: str,
     result_topic: str | None = None,
+    watermark_s: int | None = None,
 ) -> StreamingQuery:
     """Start the monitor publishing unkeyed payloads to a Kafka result topic."""
-    results = monitor_results(messages, spec)
     return (
-        results.select("value")
-        .writeStream.outputMode("update")
+        monitor_results(messages, spec, watermark_s)
+        .select("value", "headers")
+        .writeStream.outputMode("update" if watermark_s is None else "append")
         .format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", result_topic or spec.topic)
         .option("checkpointLocation", checkpoint)
+        .queryName(spec.name)
         .start()
     )
 
@@ -149,18 +163,21 @@ def start_monitor_console(messages: DataFrame, spec: MonitorSpec) -> StreamingQu
 
 
 def read_result_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages a folder sink published: value, topic, batch_id."""
+    """Messages a folder sink published: value, headers, topic, batch_id."""
     return spark.read.parquet(folder)
 
 
 def last_updates(published: DataFrame, spec: MonitorSpec) -> DataFrame:
-    """The last published update per (window_start, key), ordered by batch id.
+    """The last published update per (window_start, key), found by the messages' own versions.
 
-    Columns: window_start, window_end, key, measure, as the batch monitor.
+    ``published`` needs the columns value and headers, as a topic read with
+    its headers has them.  Columns: window_start, window_end, key, measure, as
+    the batch monitor.
     """
+    version = F.filter("headers", lambda header: header["key"] == VERSION_HEADER)[0]["value"]
     doc = F.try_parse_json(F.col("value").cast("string"))
     parsed = published.select(
-        "batch_id",
+        version.cast("string").cast("bigint").alias("_version"),
         F.try_variant_get(doc, "$.window.start", "timestamp").alias("window_start"),
         F.try_variant_get(doc, "$.window.end", "timestamp").alias("window_end"),
         F.try_variant_get(doc, f'$["{spec.key}"]', "string").alias(spec.key),
@@ -169,7 +186,7 @@ def last_updates(published: DataFrame, spec: MonitorSpec) -> DataFrame:
         ),
     )
     latest = parsed.groupBy("window_start", spec.key).agg(
-        F.max_by(F.struct("window_end", spec.measure), "batch_id").alias("_last")
+        F.max_by(F.struct("window_end", spec.measure), "_version").alias("_last")
     )
     return latest.select(
         "window_start",
@@ -194,31 +211,27 @@ def run_to_completion(query: StreamingQuery, timeout_s: float | None = None) ->
         raise error
 
 
-def start_all_monitors(
+def monitor_starts(
     read_messages: Callable[[], DataFrame],
     sink_root: str,
     checkpoint_root: str,
     *,
     available_now: bool = False,
-) -> dict[str, StreamingQuery]:
-    """Start the four monitors as independent consumers of one topic.
+) -> dict[str, Callable[[], StreamingQuery]]:
+    """For each of the four monitors, the function that starts or restarts it.
 
     ``read_messages`` returns a fresh streaming DataFrame of the topic for
     each consumer, so every monitor keeps its own offsets and state; results
     and checkpoints get one folder per monitor.
     """
-    return {
-        name: start_monitor(
+
+    def start(name: str) -> StreamingQuery:
+        return start_monitor(
             read_messages(),
-            spec,
+            MONITORS[name],
             os.path.join(sink_root, name),
             os.path.join(checkpoint_root, name),
             available_now=available_now,
         )
-        for name, spec in MONITORS.items()
-    }
-
 
-def run_until_stopped(spark: SparkSession) -> None:
-    """Block until any active streaming query of the session stops, re-raising its failure."""
-    spark.streams.awaitAnyTermination()
+    return {name: partial(start, name) for name in MONITORS}

@@ -6,20 +6,22 @@
 
 Each monitor is an independent consumer of the input topic with its own
 checkpoint, publishing unkeyed JSON updates to its result topic; the
-archiver stores each usable record once per topic position.  The process
-blocks until a query stops and then re-raises its failure, so a supervisor
-can restart it; every query resumes from its checkpoint.
+archiver stores each usable record once per topic position.  A consumer that
+fails is started again from its checkpoint while the others run on.
 """
 
 from __future__ import annotations
 
 import argparse
 import os
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from accessflow.sources import topic
 from accessflow.streaming import archive, monitors
+from accessflow.streaming.supervision import Start, supervise
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
@@ -39,8 +41,10 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
-def start(spark: SparkSession, args: argparse.Namespace) -> dict:
-    def read():
+def consumers(spark: SparkSession, args: argparse.Namespace) -> dict[str, Start]:
+    """For each consumer of the topic, the function that starts it from its own checkpoint."""
+
+    def read() -> DataFrame:
         return topic.read_kafka_stream(
             spark,
             args.bootstrap_servers,
@@ -48,34 +52,31 @@ def start(spark: SparkSession, args: argparse.Namespace) -> dict:
             max_offsets_per_trigger=args.max_offsets_per_trigger,
         )
 
-    queries = {}
-    for name, spec in monitors.MONITORS.items():
-        results = monitors.monitor_results(read(), spec, args.watermark_seconds)
-        queries[name] = (
-            results.select("value")
-            .writeStream.outputMode("update" if args.watermark_seconds is None else "append")
-            .format("kafka")
-            .option("kafka.bootstrap.servers", args.bootstrap_servers)
-            .option("topic", spec.topic)
-            .option("checkpointLocation", os.path.join(args.checkpoints, name))
-            .queryName(name)
-            .start()
+    def start_monitor(name: str) -> StreamingQuery:
+        return monitors.start_monitor_kafka(
+            read(),
+            monitors.MONITORS[name],
+            args.bootstrap_servers,
+            os.path.join(args.checkpoints, name),
+            watermark_s=args.watermark_seconds,
         )
-    queries["raw_archive"] = archive.start_archiver(
-        read(),
-        args.archive,
-        os.path.join(args.checkpoints, "raw_archive"),
-        available_now=False,
-        quarantine_folder=args.quarantine,
-    )
-    return queries
+
+    def start_archiver() -> StreamingQuery:
+        return archive.start_archiver(
+            read(),
+            args.archive,
+            os.path.join(args.checkpoints, "raw_archive"),
+            available_now=False,
+            quarantine_folder=args.quarantine,
+        )
+
+    return {name: partial(start_monitor, name) for name in monitors.MONITORS} | {"raw_archive": start_archiver}
 
 
 def main(argv: list[str] | None = None) -> None:
     args = parse_args(argv)
     spark = SparkSession.builder.appName("accessflow-monitors").getOrCreate()
-    start(spark, args)
-    monitors.run_until_stopped(spark)
+    supervise(consumers(spark, args))
 
 
 if __name__ == "__main__":

@@ -8,8 +8,10 @@ from accessflow.operators import (
     archive,
     behaviour,
     changelog,
+    delays,
     episodes,
     landed,
+    loads,
     monitors,
     quality,
     records,
@@ -21,6 +23,8 @@ from oracle import assert_same
 CASES = {
     "parse_records": records.PARSE_RECORDS_SQL,
     "typed_log_table": records.TYPED_LOG_TABLE_SQL,
+    "typed_log_hourly_loads": loads.TYPED_LOG_HOURLY_LOADS_SQL,
+    "alert_delay": delays.ALERT_DELAY_SQL,
     "client_bursts": monitors.CLIENT_BURSTS_SQL,
     "client_bursts_panes": monitors.CLIENT_BURSTS_SQL,
     "page_usage": reports.PAGE_USAGE_SQL,

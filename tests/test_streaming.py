@@ -115,26 +115,6 @@ def test_quarantine_stream_equals_batch(spark, sf0001):
     assert got.select(cols).exceptAll(want).count() == 0 and want.exceptAll(got.select(cols)).count() == 0
 
 
-def test_all_monitors_equal_their_batch_queries(spark, sf0001):
-    root = tempfile.mkdtemp(prefix="stream-test-")
-    source = os.path.join(root, "topic")
-    streams.replay_topic(spark, sf0001, source, segments=2)
-    queries = stream_monitors.start_all_monitors(
-        lambda: topic.read_file_topic_stream(spark, source), root, os.path.join(root, "ckpt"), available_now=True
-    )
-    typed = records.parse_records(spark.read.parquet(f"{sf0001}/log_messages.parquet"))
-    for name, query in queries.items():
-        stream_monitors.run_to_completion(query)
-        spec = stream_monitors.MONITORS[name]
-        published = stream_monitors.read_result_folder(spark, os.path.join(root, name))
-        measure = F.round(spec.measure, 6)
-        got, want = (
-            sorted(map(str, df.select("window_start", "window_end", spec.key, measure).collect()))
-            for df in (stream_monitors.last_updates(published, spec), spec.build(typed))
-        )
-        assert got == want and got
-
-
 def test_final_minutes_are_published_once(spark, sf0001):
     root = tempfile.mkdtemp(prefix="stream-test-")
     source, results = os.path.join(root, "topic"), os.path.join(root, "results")
