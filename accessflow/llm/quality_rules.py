@@ -2,8 +2,9 @@
 
 Besides two fixed rules, a document is dropped where a measure lies far
 outside what is usual for its language and source.  What is usual comes from
-quantile sketches, which merge, so a small source borrows the sketch of its
-whole language.
+quantile sketches, which merge: those of a language's sources give the
+language's, and the fewer documents a source has, the more its limits follow
+those of the language.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ LEAST_WORDS = 20
 MOST_REPEATED = 30  # percent of the words
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
-# A source with fewer documents uses the limits of its language.
-LEAST_DOCUMENTS = 100
+# A language's quartiles weigh as much as so many documents of the source itself.
+LANGUAGE_WEIGHT = 100
 # Interquartile ranges beyond the quartiles that are still usual.
 FENCE = 4.0
 # Measures by expression, and the distance from the quartiles that is always allowed.
@@ -88,8 +89,13 @@ def usual_ranges(measured: DataFrame) -> DataFrame:
     own = own.join(whole, F.col("lang").eqNullSafe(F.col("of_lang")))
 
     def limits(measure: str, slack: float) -> list[Column]:
-        sketch = F.when(F.col("n") < LEAST_DOCUMENTS, F.col(f"all_{measure}")).otherwise(F.col(measure))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        def quartile(q: float) -> Column:
+            of_source, of_language = (
+                F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for sketch in (measure, f"all_{measure}")
+            )
+            return (F.col("n") * of_source + LANGUAGE_WEIGHT * of_language) / (F.col("n") + LANGUAGE_WEIGHT)
+
+        low, high = quartile(0.25), quartile(0.75)
         beyond = FENCE * (high - low) + slack
         return [(low - beyond).alias(f"least_{measure}"), (high + beyond).alias(f"most_{measure}")]
 
@@ -103,7 +109,8 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     MOST_REPEATED percent of repeated ones, so null and empty texts too.
     Those don't shape the usual ranges.  Null languages and sources are a
     group like any other; repeated rows count each; an empty table gives an
-    empty result.
+    empty result.  Sketches are random and right to about a percent in rank,
+    so a document very close to a limit can be judged otherwise by another run.
     """
     few = F.col("n_words") < LEAST_WORDS
     repeated = 100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")

@@ -38,5 +38,34 @@ def test_counts_and_verdicts(spark):
             assert r.kept == (r.doc_id < 2000)
 
 
+def test_verdicts_change_little_as_a_source_grows(spark):
+    clean = [f"word{i % 7} " * 3 + " ".join(f"plain{i}x{j}" for j in range(30)) for i in range(400)]
+    junk = [" ".join(f"j{i}x{j}|||||||" for j in range(30)) for i in range(40)]
+    kept = []
+    for size in (98, 99, 100, 101):
+        rows = [(i, t, "en", "large", None) for i, t in enumerate(clean)]
+        rows += [(1000 + i, t, "en", "mixed", None) for i, t in enumerate([*junk, *clean][:size])]
+        found = qr.apply_rules(spark.createDataFrame(rows, DOCS))
+        kept.append(found.where("kept and doc_id between 1000 and 1039").count())
+    assert max(kept) - min(kept) <= 1
+
+
+def test_limits_match_exact_quartiles(spark):
+    rng = random.Random(8)
+    values = {("en", "a"): [rng.random() for _ in range(50)], ("en", "b"): [5 + rng.random() for _ in range(300)]}
+    rows = [(*key, v, v, v) for key, found in values.items() for v in found]
+    ranges = qr.usual_ranges(spark.createDataFrame(rows, ["lang", "source", *qr.MEASURES])).collect()
+    everything = sorted(v for found in values.values() for v in found)
+    for r in ranges:
+        own = sorted(values[r.lang, r.source])
+        low, high = (
+            (len(own) * own[int(q * len(own))] + 100 * everything[int(q * len(everything))]) / (len(own) + 100)
+            for q in (0.25, 0.75)
+        )
+        for measure, (_, slack) in qr.MEASURES.items():
+            assert abs(r[f"least_{measure}"] - (low - 4 * (high - low) - slack)) < 0.3
+            assert abs(r[f"most_{measure}"] - (high + 4 * (high - low) + slack)) < 0.3
+
+
 def test_empty_table(spark):
     assert qr.apply_rules(spark.createDataFrame([], DOCS)).collect() == []
