@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -46,21 +47,33 @@ BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr th caption figure figcaption "
     "address details summary hr hgroup fieldset".split()
 )
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # How likely a container is the article, by tag or by a word in its class or id.
 ARTICLE_TAGS = {"article": 1.0, "main": 0.9, "body": 0.5, "html": 0.4}
 ARTICLE_NAMES = frozenset("article content entry main post story text body".split())
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements inside one another, as browsers limit them; deeper ones follow each other.
+MOST_DEPTH = 512
+
+# As in browsers, quotes count only after an equals sign, and a tag without an
+# end runs to the end of the page.  So what was read is never read again.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)"
+    rf"|<(script|style|textarea|title|noscript|iframe)\b{_ATTRIBUTES}(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*+)({_ATTRIBUTES})(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
 
+# What becomes of an element's text.  The header of an article keeps its headings.
+_KEPT, _BUT_HEADINGS, _DROPPED = range(3)
+
+
 @dataclass
 class Container:
     parent: int
@@ -117,7 +130,10 @@ def _read(page: str, kept: frozenset[int]) -> tuple[list[Container], list[str],
     containers = [Container(-1, "", 0.0)]
     blocks: list[str] = []
     # Tag, innermost container, dropped, in a heading or paragraph of that container.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    stack: list[tuple[str, int, int, bool]] = [("", 0, _KEPT, False)]
+    is_open: Counter[str] = Counter()
+    # One text for all containers of a path, which can be long.
+    paths: dict[str, str] = {}
     parts: list[str] = []
     # Text so far, without what is dropped at any size; and by depth, where an
     # element dropped for its place starts and the text before it.
@@ -148,6 +164,7 @@ def _read(page: str, kept: frozenset[int]) -> tuple[list[Container], list[str],
             sizes[start] = seen - before
         if sure >= depth:
             sure = 0
+        is_open.subtract(tag for tag, *_ in stack[depth:])
         del stack[depth:]
 
     at = 0
@@ -162,6 +179,8 @@ def _read(page: str, kept: frozenset[int]) -> tuple[list[Container], list[str],
         if tag in BLOCKS or tag in DROPPED:
             end_block()
         if found[2]:
+            if not is_open[tag]:
+                continue
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:
                 close(depth)
@@ -171,6 +190,8 @@ def _read(page: str, kept: frozenset[int]) -> tuple[list[Container], list[str],
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in BLOCKS), 0)
                 if stack[depth][0] == "p":
                     close(depth)
+            if len(stack) > MOST_DEPTH:
+                close(MOST_DEPTH)
             _, inner, dropped, prose = stack[-1]
             step, drops, beside, weight = _describe(tag, found[4])
             if drops:
@@ -178,10 +199,17 @@ def _read(page: str, kept: frozenset[int]) -> tuple[list[Container], list[str],
             elif beside and not sure and found.start() not in kept:
                 placed[len(stack)] = found.start(), seen
                 drops = True
-            if tag in CONTAINERS and not (dropped or drops):
-                containers.append(Container(inner, f"{containers[inner].path}>{step}", weight))
+            if drops:
+                own = tag == "header" and is_open["article"] and not dropped
+                dropped = _BUT_HEADINGS if own else _DROPPED
+            elif dropped == _BUT_HEADINGS and tag in HEADINGS:
+                dropped = _KEPT
+            if tag in CONTAINERS and not dropped:
+                path = f"{containers[inner].path}>{step}"
+                containers.append(Container(inner, paths.setdefault(path, path), weight))
                 inner, prose = len(containers) - 1, False
-            stack.append((tag, inner, dropped or drops, prose or tag in PROSE))
+            is_open[tag] += 1
+            stack.append((tag, inner, dropped, prose or tag == "p" or tag in HEADINGS))
     read_text(page[at:])
     end_block()
     close(1)

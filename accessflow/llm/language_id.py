@@ -8,7 +8,7 @@ the text as ambiguous.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from accessflow.llm.storage import stored
 
 TRAINING_DOCUMENTS = 1_000  # about, of each language
-LANGUAGES = 1_000
 FEATURES = 2048
 LEAST_BITS = 15
 RIDGE = 1e-3
+# Distances between codewords that are worked out while looking for good ones.
+DISTANCES = 10**8
 # Share of the probability that the second language may have at most.
 AMBIGUOUS = 0.35
 UNKNOWN = "und"
@@ -51,7 +52,7 @@ def codewords(n: int) -> np.ndarray:
     rng = np.random.default_rng(0)
     bits = max(LEAST_BITS, 6 * max(1, n - 1).bit_length())
     best, apart = np.ones((n, bits)), -1
-    for _ in range(200 if n > 1 else 0):
+    for _ in range(min(200, 1 + DISTANCES // n**2) if n > 1 else 0):
         code = rng.choice([-1.0, 1.0], (n, bits))
         flat = np.abs(code.sum(axis=0)) == n
         code[0, flat] *= -1
@@ -71,43 +72,71 @@ class LanguageModel:
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """Softmax of minus the summed loss of each codeword, per row of features."""
         margins = np.clip(np.c_[features, np.ones(len(features))] @ self.weights, -2, 2)
-        loss = np.exp(-margins[:, None, :] * self.codes) @ self.trust
+        # The sum over all bits of trust * exp(-margin * code), where a code is 1 or -1.
+        loss = np.cosh(margins) @ self.trust[:, None] - (np.sinh(margins) * self.trust) @ self.codes.T
         odds = np.exp(loss.min(axis=1, keepdims=True) - loss)
         return odds / odds.sum(axis=1, keepdims=True)
 
 
 def fit_language_model(docs: DataFrame, bound: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Learn from text and lang of about ``bound`` documents of each of the LANGUAGES most frequent languages.
+    """Learn from text and lang of about ``bound`` documents of every language.
 
     Rows without a language or text are left out.  The draw is by row, so
-    repeated rows and ids can't make it larger.
+    repeated rows and ids can't make it larger.  Only sums of a fixed size and
+    the names of the languages leave the tasks.
     """
     known = docs.select("lang", "text").where("lang is not null and text is not null")
-    found = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    languages = sorted(r.lang for r in found)
+    sizes = stored(known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "training")
+    languages = sorted(r.lang for r in sizes.select("lang").collect())
     if not languages:
         return LanguageModel([], np.zeros((0, 1)), np.zeros((FEATURES + 1, 1)), np.zeros(1))
-    shares = F.create_map(*(F.lit(x) for r in found for x in (r.lang, min(1.0, bound / r["count"]))))
 
     @F.arrow_udf("array<float>")
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array([ngrams(t.as_py().decode("utf-8", "replace")) for t in texts], pa.list_(pa.float32()))
 
-    drawn = known.where(F.rand(seed=11) < F.coalesce(shares[F.col("lang")], F.lit(0.0)))
-    rows = stored(drawn.select("lang", measure(F.col("text").cast("binary")).alias("x")), "training").toArrow()
-    rows = rows.combine_chunks()
-    x = np.asarray(rows["x"].combine_chunks().flatten(), float).reshape(-1, FEATURES)
-    x = np.c_[x, np.ones(len(x))]
-    of = np.searchsorted(languages, rows["lang"].to_pylist())
-    codes = codewords(len(languages))
+    drawn = known.join(sizes, "lang").where(F.rand(seed=11) * F.col("n") < bound)
+    drawn = stored(drawn.select("lang", measure(F.col("text").cast("binary")).alias("x")), "training")
     # Each language weighs the same, however many documents it has.
-    weight = 1 / np.bincount(of, minlength=len(languages))[of]
-    target = codes[of]
-    gram = (x * weight[:, None]).T @ x + RIDGE * np.eye(x.shape[1])
-    weights = np.linalg.solve(gram, (x * weight[:, None]).T @ target)
-    right = ((x @ weights > 0) == (target > 0)).T @ weight / weight.sum()
-    trust = np.maximum(2 * right - 1, 0.01)
-    return LanguageModel(languages, codes, weights, trust)
+    weights = drawn.groupBy("lang").agg((1 / F.count(F.lit(1))).alias("weight"))
+    drawn = drawn.join(weights, "lang").select("lang", "weight", "x")
+
+    codes = codewords(len(languages))
+    products = _summed(drawn, languages, codes, lambda x, weight, target: (x * weight).T @ np.c_[x, target])
+    gram, aimed = products[:, : FEATURES + 1], products[:, FEATURES + 1 :]
+    solved = np.linalg.solve(gram + RIDGE * np.eye(len(gram)), aimed)
+    right = _summed(drawn, languages, codes, lambda x, weight, target: weight.T @ ((x @ solved > 0) == (target > 0)))[0]
+    trust = np.maximum(2 * right / drawn.select("lang").distinct().count() - 1, 0.01)
+    return LanguageModel(languages, codes, solved, trust)
+
+
+def _summed(
+    drawn: DataFrame, languages: list[str], codes: np.ndarray, products: Callable[..., np.ndarray]
+) -> np.ndarray:
+    """Sum over all drawn documents of a matrix made from their features, weights and codewords.
+
+    Every task adds up its own documents; then the tasks' sums are added row
+    by row.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            x = np.asarray(batch["x"].flatten(), float).reshape(-1, FEATURES)
+            x = np.c_[x, np.ones(len(x))]
+            of = np.searchsorted(languages, batch["lang"].to_pylist())
+            part = products(x, np.asarray(batch["weight"])[:, None], codes[of])
+            total = part if total is None else total + part
+        for at, row in enumerate([] if total is None else total):
+            yield pa.record_batch([pa.array([at]), pa.array([row.tobytes()])], ["at", "sums"])
+
+    def add_rows(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(row, float) for row in rows["sums"].to_pylist())
+        return pa.table({"at": rows["at"][:1], "sums": [total.tobytes()]})
+
+    schema = "at long, sums binary"
+    rows = drawn.mapInArrow(add_up, schema).groupBy("at").applyInArrow(add_rows, schema).collect()
+    return np.array([np.frombuffer(row.sums, float) for row in sorted(rows, key=lambda row: row.at)])
 
 
 def language(text: Column, model: LanguageModel) -> Column:

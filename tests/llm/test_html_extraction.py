@@ -1,3 +1,5 @@
+import time
+
 from accessflow.llm import html_extraction as hx
 
 PAGES = "page_id long, url string, html string, path string"
@@ -70,5 +72,33 @@ def test_pages_follow_the_vote_of_their_host(spark):
     assert all(r.text.count("Paragraph") == 9 and "remark" not in r.text for r in got if r.page_id < 5)
 
 
+def test_broken_tags_end_as_in_browsers():
+    story = "<article><p>Story.</p></article>"
+    for broken, text in [
+        ('<div class="ad"">Buy now</div>' + story, "Story."),
+        ("<div class='ad' ' x=>Buy now</div>" + story, "Story."),
+        ('<p title=">">a &gt; b</p>', "a > b"),
+        ("<p>1 < 2, <b class=x y'>3</b></p>", "1 < 2, 3"),
+        ("<p>Seen</p><a href=x <p Lost in the tag", "Seen"),
+        ("<p>Seen</p><a href='x>No end of the quote", "Seen\n\nNo end of the quote"),
+        ("<p>Seen</p><script src=x>var a = '<p>';", "Seen"),
+        ("<p>Seen</p><!-- <p>Lost", "Seen"),
+    ]:
+        assert hx.page_text(f"<body>{broken}", None) == text
+
+
+def test_an_article_keeps_the_headings_of_its_header():
+    page = "<article><header><h1>Title</h1><p>By us</p><nav><h2>Menu</h2></nav></header><p>Story.</p></article>"
+    assert hx.page_text(made_up_page(f"<header><h1>Site</h1></header>{page}"), None) == "Title\n\nStory."
+
+
+def test_time_grows_with_the_length_of_broken_pages():
+    for part in ("<a ", "<div>", "<b>", "</i>", "<script ", "<!x", '<a b="', "<p>x", "<!-- ", "<div class=a1>x<i>", "<header>"):
+        page = "<i>" + part * (1_000_000 // len(part))
+        start = time.process_time()
+        hx.page_text(page, None)
+        assert time.process_time() - start < 12, part
+
+
 def test_empty_table(spark):
     assert hx.extract_text(spark.createDataFrame([], PAGES)).collect() == []

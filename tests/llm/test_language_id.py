@@ -40,6 +40,31 @@ def test_codewords_differ_in_many_bits():
         assert (np.abs(codes.sum(axis=0)) < n).all()
 
 
+def test_every_language_is_learned(spark):
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    langs = [f"l{i:04}" for i in range(1_050)]
+    # Made-up languages of three syllables each.
+    words = {lang: ["".join(rng.choices(letters, k=3)) for _ in range(3)] for lang in langs}
+    rows = [(i, " ".join(rng.choices(words[lang], k=40)), lang, "") for i, lang in enumerate(langs * 4)]
+    docs = spark.createDataFrame(rows, DOCS)
+    model = li.fit_language_model(docs.where(f"doc_id < {3 * len(langs)}"))
+    assert model.languages == langs
+    held_out = docs.where(f"doc_id >= {3 * len(langs)}")
+    right = held_out.where(li.language(F.col("text"), model)["lang"] == F.col("lang")).count()
+    assert right > 0.9 * len(langs)
+
+
+def test_summed_losses_match_the_codewords():
+    rng = np.random.default_rng(1)
+    codes = li.codewords(5)
+    model = li.LanguageModel(list("abcde"), codes, rng.normal(size=(li.FEATURES + 1, codes.shape[1])), rng.random(codes.shape[1]))
+    x = rng.random((3, li.FEATURES))
+    margins = np.clip(np.c_[x, np.ones(3)] @ model.weights, -2, 2)
+    odds = np.exp(-np.array([[np.exp(-m * code) @ model.trust for code in codes] for m in margins]))
+    assert np.allclose(model.probabilities(x), odds / odds.sum(axis=1, keepdims=True))
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text", None, None)], DOCS)
     model = li.fit_language_model(docs)
