@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accessflow.operators import (
     archive,
+    archive_blocks,
     behaviour,
     changelog,
     delays,
@@ -190,6 +191,15 @@ def archive_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def archive_offset_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the topic's documents into an archive kept in blocks of offsets; returns what each block holds and gained."""
+    root = workspace.job_folder(spark, "archive_offset_blocks", base_dir)
+    if archive.latest_snapshot(spark, f"{root}/manifest") is None:
+        archive_blocks.start_blocks(tables.raw_archive(spark, base_dir), root)
+    archive_blocks.merge_into_blocks(spark, root, _topic_documents(spark, base_dir))
+    return archive_blocks.blocks_report(spark, root)
+
+
 def archive_snapshot_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the topic's documents into a versioned snapshot of the archive; returns the new snapshot."""
     root = workspace.run_folder(spark, "archive_snapshot")

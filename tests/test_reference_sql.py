@@ -6,6 +6,7 @@ import pytest
 
 from accessflow.operators import (
     archive,
+    archive_blocks,
     behaviour,
     changelog,
     delays,
@@ -54,6 +55,7 @@ CASES = {
     "invalid_record_summary": quality.INVALID_RECORD_SUMMARY_SQL,
     "changelog_latest": changelog.CHANGELOG_LATEST_SQL,
     "raw_archive_load": archive.RAW_ARCHIVE_LOAD_SQL,
+    "archive_offset_blocks": archive_blocks.ARCHIVE_OFFSET_BLOCKS_SQL,
     "archive_count": archive.ARCHIVE_COUNT_SQL,
     "archive_merge": archive.ARCHIVE_MERGE_SQL,
     "archive_coverage": archive.ARCHIVE_COVERAGE_SQL,
