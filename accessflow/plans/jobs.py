@@ -27,6 +27,13 @@ from accessflow.plans import outputs, workspace
 from accessflow.sources import tables
 
 
+def _table_of(spark: SparkSession, base_dir: str, job: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as the job's table, in place of what an earlier run wrote; returns the table."""
+    path = workspace.job_folder(spark, job, base_dir)
+    outputs.write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def typed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The typed log of the input topic (shared input of the monitors and reports)."""
     return records.parse_records(tables.log_messages(spark, base_dir))
@@ -38,14 +45,15 @@ def parse_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Topic messages the monitors cannot use, with the reason."""
-    return records.quarantine_records(tables.log_messages(spark, base_dir))
+    """Write the topic messages the monitors cannot use to a table, with the reason; returns the table."""
+    unusable = records.quarantine_records(tables.log_messages(spark, base_dir))
+    return _table_of(spark, base_dir, "quarantine_records", unusable)
 
 
 def typed_log_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the typed log, a row per topic position, as a table by event date and hour; returns the table."""
     typed = records.typed_log_table(tables.log_messages(spark, base_dir))
-    path = workspace.run_folder(spark, "typed_log_table")
+    path = workspace.job_folder(spark, "typed_log_table", base_dir)
     records.write_typed_log_table(typed, path)
     return spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
 
@@ -94,9 +102,8 @@ def host_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def client_burst_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish burst alerts as the JSON payloads of the alert topic; returns what was published."""
-    path = workspace.run_folder(spark, "client_burst_payloads")
-    outputs.write_table(monitors.client_burst_payloads(client_bursts(spark, base_dir)), path)
-    return spark.read.parquet(path)
+    payloads = monitors.client_burst_payloads(client_bursts(spark, base_dir))
+    return _table_of(spark, base_dir, "client_burst_payloads", payloads)
 
 
 def _monitored_fields(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,8 +168,9 @@ def invalid_record_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def changelog_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current value of every window and key of the result topics."""
-    return changelog.changelog_latest(tables.result_messages(spark, base_dir))
+    """Write the current value of every window and key of the result topics to a table; returns the table."""
+    latest = changelog.changelog_latest(tables.result_messages(spark, base_dir))
+    return _table_of(spark, base_dir, "changelog_latest", latest)
 
 
 def _topic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,7 +179,7 @@ def _topic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the topic's documents to the archive, one per topic position, and all else to a quarantine; returns the archive."""
-    run = workspace.run_folder(spark, "raw_archive_load")
+    run = workspace.job_folder(spark, "raw_archive_load", base_dir)
     # Objects without an event time are archived like any other.
     rest = records.quarantine_records(tables.log_messages(spark, base_dir)).where("reason != 'no_event_time'")
     outputs.write_table(rest, f"{run}/quarantine", ["reason"])
@@ -185,10 +193,9 @@ def archive_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def archive_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw archive with the topic's documents upserted."""
-    return archive.archive_merge(
-        tables.raw_archive(spark, base_dir), _topic_documents(spark, base_dir)
-    )
+    """Upsert the topic's documents into the raw archive's table; returns the table."""
+    merged = archive.archive_merge(tables.raw_archive(spark, base_dir), _topic_documents(spark, base_dir))
+    return _table_of(spark, base_dir, "archive_merge", merged)
 
 
 def archive_offset_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,10 +218,7 @@ def history_recompute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Results of all four monitors over archived and newer records, written as one table."""
     snapshot = archive_snapshot_merge(spark, base_dir)
     typed = workspace.materialize(records.typed_documents(snapshot))
-    path = workspace.run_folder(spark, "history_recompute")
-    outputs.write_table(monitors.all_results(typed), path, ["monitor"])
-    columns = ["monitor", "window_start", "window_end", "key_value", "measure"]
-    return spark.read.parquet(path).select(*columns)
+    return _table_of(spark, base_dir, "history_recompute", monitors.all_results(typed))
 
 
 def archive_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -327,8 +331,9 @@ def landed_files_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def landed_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed lines that cannot be typed, with the reason."""
-    return landed.landed_bad_lines(tables.landed_lines(spark, base_dir))
+    """Write the landed lines that cannot be typed to a table, with the reason; returns the table."""
+    rejected = landed.landed_bad_lines(tables.landed_lines(spark, base_dir))
+    return _table_of(spark, base_dir, "landed_bad_lines", rejected)
 
 
 def landed_duplicate_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -339,7 +344,7 @@ def landed_duplicate_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def landed_files_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish usable landed lines to a topic, noting the files in a ledger; returns the lines' messages."""
     lines = tables.landed_lines(spark, base_dir)
-    run = workspace.run_folder(spark, "landed_files_to_topic")
+    run = workspace.job_folder(spark, "landed_files_to_topic", base_dir)
     outputs.publish_landed_files(spark, lines, f"{run}/topic", f"{run}/ledger")
     return landed.landed_files_to_topic(lines)
 
