@@ -78,6 +78,12 @@ BARE_NUMBER_PATTERN = (
 # What every text with a bare number has somewhere (so may a string literal).
 MAYBE_NUMBER_PATTERN = r"[:,\[]\s*-?[0-9]"
 
+# An object without numbers, objects or arrays of its own: outside of string
+# literals it has no digit and no further brace or bracket.
+FLAT_OBJECT_PATTERN = (
+    r'^\{[^"{}\[\]0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"{}\[\]0-9-]*+)*+\}\z'
+)
+
 
 def wire_record(text: Column, fields: tuple[str, ...] = WIRE_FIELDS) -> Column:
     """Top-level fields of a JSON text as a struct of strings.
@@ -97,15 +103,10 @@ def is_one_object(text: Column, record: Column) -> Column:
 
     Spark's parser stops after the first value, so a text may go on after
     it.  As the only element of an array and the only value of an object it
-    may not.  A text without numbers whose only braces are the outer two
-    needs no such test.
+    may not.  A flat object, as most records are, needs no such test.
     """
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    flat = (
-        (F.locate("{", trimmed, 2) == 0)
-        & (F.locate("}", trimmed) == F.length(trimmed))
-        & ~text.rlike(MAYBE_NUMBER_PATTERN)
-    )
+    flat = trimmed.rlike(FLAT_OBJECT_PATTERN)
     alone = (
         F.json_object_keys(text).isNotNull()
         & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)

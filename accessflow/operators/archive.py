@@ -56,15 +56,21 @@ def archive_documents(messages: DataFrame, keep_position: bool = False) -> DataF
     partition and offset are kept beside doc_id and doc.
     """
     position = ["topic", "partition", "offset"]
-    docs = archivable_messages(messages, position).select(
-        doc_id("topic", "partition", "offset").alias("doc_id"),
-        F.col("_text").alias("doc"),
-        *position,
-    )
-    docs = docs.dropDuplicates(["doc_id"])
+    docs = _documents(archivable_messages(messages, position), F.col("_text"))
     return docs if keep_position else docs.select("doc_id", "doc")
 
 
+def _documents(messages: DataFrame, text: Column) -> DataFrame:
+    position = ["topic", "partition", "offset"]
+    return messages.select(doc_id(*position).alias("doc_id"), text.alias("doc"), *position).dropDuplicates(["doc_id"])
+
+
+def decoded_documents(decoded: DataFrame) -> DataFrame:
+    """The same documents from messages that are decoded already, those without an event time included."""
+    objects = decoded.where("reason IS NULL OR reason = 'no_event_time'")
+    return _documents(objects, wire.utf8_text("value")).select("doc_id", "doc")
+
+
 def archive_count(archive: DataFrame) -> DataFrame:
     """Number of distinct documents held (a document written twice counts once)."""
     return archive.select(F.count_distinct("doc_id").alias("documents"))
@@ -169,6 +175,11 @@ def latest_commits(commits: DataFrame, group_id: str | None = None) -> DataFrame
     )
 
 
+def unprocessed() -> Column:
+    """Whether a message lies at or beyond its consumer's committed ``next_offset``, if there is one."""
+    return F.col("offset") >= F.coalesce("next_offset", "offset")
+
+
 def archive_coverage(archive: DataFrame, commits: DataFrame, group_id: str = "raw-archiver") -> DataFrame:
     """Per archived (topic, partition): offset range, documents, gaps and the archiver's commit."""
     offsets = split_doc_id(archive.select("doc_id")).select("topic", "partition", "offset")

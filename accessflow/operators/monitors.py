@@ -8,7 +8,7 @@
 * ``host_latency``: mean response time per host per minute.
 
 Each is one call to ``windowed_aggregate`` and therefore runs unchanged on a
-table or a stream.  Keys compare as exact text and a null key is a group
+table or a stream.  ``also`` adds further aggregates of a window's records.  Keys compare as exact text and a null key is a group
 of its own, as ``groupBy`` does.
 """
 
@@ -34,7 +34,12 @@ SERVER_ERROR = (500, 599)
 
 
 def client_window_counts(
-    typed: DataFrame, size_s: int = 20, hop_s: int = 1, *, panes: bool = False
+    typed: DataFrame,
+    size_s: int = 20,
+    hop_s: int = 1,
+    *,
+    panes: bool = False,
+    also: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Requests per client in every hopping window that holds one, no threshold."""
     if panes:
@@ -42,7 +47,7 @@ def client_window_counts(
     return windowed_aggregate(
         typed,
         ["client_ip"],
-        {"request_count": F.count(F.lit(1))},
+        {"request_count": F.count(F.lit(1)), **(also or {})},
         size_s=size_s,
         hop_s=hop_s,
     )
@@ -55,9 +60,10 @@ def client_bursts(
     above: int = 10,
     *,
     panes: bool = False,
+    also: dict[str, Column] | None = None,
 ) -> DataFrame:
     """(window_start, window_end, client_ip, request_count) with request_count > above."""
-    counts = client_window_counts(typed, size_s, hop_s, panes=panes)
+    counts = client_window_counts(typed, size_s, hop_s, panes=panes, also=also)
     return counts.where(F.col("request_count") > above)
 
 
@@ -69,6 +75,7 @@ def host_error_bursts(
     status_range: tuple[int, int] = CLIENT_ERROR,
     *,
     panes: bool = False,
+    also: dict[str, Column] | None = None,
 ) -> DataFrame:
     """(window_start, window_end, host, error_count) with error_count > above."""
     where = status_between(*status_range)
@@ -80,7 +87,7 @@ def host_error_bursts(
         out = windowed_aggregate(
             typed,
             ["host"],
-            {"error_count": F.count(F.lit(1))},
+            {"error_count": F.count(F.lit(1)), **(also or {})},
             size_s=size_s,
             hop_s=hop_s,
             where=where,
@@ -89,19 +96,25 @@ def host_error_bursts(
 
 
 def country_successes(
-    typed: DataFrame, size_s: int = 60, status_range: tuple[int, int] = SUCCESS
+    typed: DataFrame,
+    size_s: int = 60,
+    status_range: tuple[int, int] = SUCCESS,
+    *,
+    also: dict[str, Column] | None = None,
 ) -> DataFrame:
     """(window_start, window_end, country, success_count) per minute, no empty minutes."""
     return windowed_aggregate(
         typed,
         ["country"],
-        {"success_count": F.count(F.lit(1))},
+        {"success_count": F.count(F.lit(1)), **(also or {})},
         size_s=size_s,
         where=status_between(*status_range),
     )
 
 
-def host_latency(typed: DataFrame, size_s: int = 60, *, counted: bool = False) -> DataFrame:
+def host_latency(
+    typed: DataFrame, size_s: int = 60, *, counted: bool = False, also: dict[str, Column] | None = None
+) -> DataFrame:
     """(window_start, window_end, host, mean_request_time) over every status.
 
     The mean is taken in double precision over the 32-bit values; null
@@ -112,7 +125,7 @@ def host_latency(typed: DataFrame, size_s: int = 60, *, counted: bool = False) -
     measures = {"mean_request_time": F.avg(F.col("request_time").cast("double"))}
     if counted:
         measures["record_count"] = F.count(F.lit(1))
-    return windowed_aggregate(typed, ["host"], measures, size_s=size_s)
+    return windowed_aggregate(typed, ["host"], measures | (also or {}), size_s=size_s)
 
 
 def all_results(typed: DataFrame) -> DataFrame:

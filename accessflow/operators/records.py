@@ -44,25 +44,26 @@ def typed_fields(rec: Column) -> list[Column]:
     ]
 
 
-def decode_json_text(df: DataFrame, text: Column, carry: list[str]) -> DataFrame:
-    """Parse ``text`` once per row into the typed fields plus ``_is_object``.
+def decode_json_text(df: DataFrame, text: Column, carry: list[str], more: tuple[str, ...] = ()) -> DataFrame:
+    """Parse ``text`` once per row into the typed fields, those in ``more`` as text, and ``_is_object``.
 
     The JSON is read with the wire schema, and both that record and the
     typed fields are handed over through a one-row ``inline``, so that
     filters on them stay above it instead of being pushed down and parsing
     the text again.
     """
-    parsed = df.select(*carry, text.alias("_json"), F.explode(F.array(wire.wire_record(text))).alias("_rec"))
+    record = wire.wire_record(text, (*wire.WIRE_FIELDS, *more))
+    parsed = df.select(*carry, text.alias("_json"), F.explode(F.array(record)).alias("_rec"))
     is_object = wire.is_one_object(F.col("_json"), F.col("_rec"))
-    record = F.struct(*typed_fields(F.col("_rec")), is_object.alias("_is_object"))
-    return parsed.select(*carry, F.inline(F.array(record)))
+    fields = [*typed_fields(F.col("_rec")), *(F.col("_rec")[name].alias(name) for name in more)]
+    return parsed.select(*carry, F.inline(F.array(F.struct(*fields, is_object.alias("_is_object")))))
 
 
-def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = (), more: tuple[str, ...] = ()) -> DataFrame:
     """Message rows with their typed fields and, for unusable ones, a reason.
 
     Output: topic, partition, offset, the ``keep`` columns, ``value``, the
-    eight typed fields and ``reason`` (null for a usable record), the first
+    eight typed fields, the wire fields in ``more`` and ``reason`` (null for a usable record), the first
     of null_value, bad_utf8, not_object and no_event_time that applies.
     Never fails on malformed, empty or undecodable values.
     """
@@ -75,7 +76,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         F.is_valid_utf8(text).alias("_valid"),
     )
     decoded = decode_json_text(
-        with_valid, wire.utf8_text("value"), [*POSITION_COLUMNS, *keep, "value", "_empty", "_valid"]
+        with_valid, wire.utf8_text("value"), [*POSITION_COLUMNS, *keep, "value", "_empty", "_valid"], more
     )
     reason = (
         F.when(F.col("_empty"), F.lit("null_value"))
@@ -105,15 +106,13 @@ def quarantine_records(messages: DataFrame) -> DataFrame:
     Reasons: null_value, bad_utf8, not_object, no_event_time.  value_text is
     the value decoded with invalid byte sequences replaced by U+FFFD.
     """
-    return (
-        decode_messages(messages)
-        .where(F.col("reason").isNotNull())
-        .select(
-            *POSITION_COLUMNS,
-            "reason",
-            F.make_valid_utf8(wire.utf8_text("value")).alias("value_text"),
-        )
-    )
+    return quarantined(decode_messages(messages).where(F.col("reason").isNotNull()))
+
+
+def quarantined(decoded: DataFrame) -> DataFrame:
+    """Decoded messages as the quarantine keeps them."""
+    text = F.make_valid_utf8(wire.utf8_text("value")).alias("value_text")
+    return decoded.select(*POSITION_COLUMNS, "reason", text)
 
 
 def typed_documents(documents: DataFrame) -> DataFrame:

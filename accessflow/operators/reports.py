@@ -414,14 +414,16 @@ def page_usage(messages: DataFrame) -> DataFrame:
 
     Only messages with a ``path`` count; its query string is cut off.
     """
-    more = wire.wire_record(wire.utf8_text("value"), ("path", "bytes_sent"))
-    typed = records.decode_messages(messages).where(F.col("reason").isNull())
+    typed = records.decode_messages(messages, more=("path", "bytes_sent")).where(F.col("reason").isNull())
     visits = records.distinct_positions(
-        typed.select(*records.POSITION_COLUMNS, "host", "client_ip", "status", F.explode(F.array(more)).alias("_more"))
-        .where(F.col("_more.path").isNotNull())
-        .withColumn("page", F.substring_index("_more.path", "?", 1))
-        .withColumn("_bytes", F.when(F.col("_more.bytes_sent").rlike("^[0-9]{1,15}$"), F.col("_more.bytes_sent")))
-        .drop("_more")
+        typed.where(F.col("path").isNotNull()).select(
+            *records.POSITION_COLUMNS,
+            "host",
+            "client_ip",
+            "status",
+            F.substring_index("path", "?", 1).alias("page"),
+            F.when(F.col("bytes_sent").rlike(r"^[0-9]{1,15}\z"), F.col("bytes_sent")).alias("_bytes"),
+        )
     )
     return visits.groupBy("host", "page").agg(
         F.count(F.lit(1)).alias("requests"),

@@ -154,7 +154,8 @@ def lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def watermark_drop_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows a 60 s watermark would drop in arrival order, per event hour."""
-    return reports.watermark_drop_count(_typed_with_broker_time(spark, base_dir))
+    times = _typed_with_broker_time(spark, base_dir).select("timestamp", "partition", "offset", "event_time")
+    return reports.watermark_drop_count(workspace.materialize(times))
 
 
 def schema_drift_fields(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,10 +181,12 @@ def _topic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def raw_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the topic's documents to the archive, one per topic position, and all else to a quarantine; returns the archive."""
     run = workspace.job_folder(spark, "raw_archive_load", base_dir)
+    decoded = records.decode_messages(tables.log_messages(spark, base_dir))
+    decoded = workspace.materialize(decoded.select(*records.POSITION_COLUMNS, "value", "reason"))
     # Objects without an event time are archived like any other.
-    rest = records.quarantine_records(tables.log_messages(spark, base_dir)).where("reason != 'no_event_time'")
-    outputs.write_table(rest, f"{run}/quarantine", ["reason"])
-    snapshot = outputs.write_archive(spark, f"{run}/archive", _topic_documents(spark, base_dir))
+    rest = decoded.where("reason != 'no_event_time'")
+    outputs.write_table(records.quarantined(rest), f"{run}/quarantine", ["reason"])
+    snapshot = outputs.write_archive(spark, f"{run}/archive", archive.decoded_documents(decoded))
     return spark.read.parquet(snapshot).select("doc_id", "doc")
 
 

@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accessflow.operators import archive, records
 from accessflow.plans import workspace
 from accessflow.sources import tables, topic
 from accessflow.streaming import archive as stream_archive
@@ -32,6 +33,15 @@ SEGMENTS_PER_BATCH = 1
 # The archiver's folder beside those of the monitors.
 ARCHIVER = "raw_archive"
 
+# Names under which the consumers commit their offsets.
+CONSUMER_GROUPS = {
+    "client_bursts": "burst-monitor",
+    "host_error_bursts": "error-burst-monitor",
+    "country_successes": "success-counter",
+    "host_latency": "latency-monitor",
+    ARCHIVER: "raw-archiver",
+}
+
 
 def sized_to_topic(job):
     """Run a streaming job with state partitions sized to the input topic."""
@@ -193,17 +203,28 @@ def stream_dedup_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _run_service(spark: SparkSession, base_dir: str, job: str) -> str:
+def _run_service(
+    spark: SparkSession, base_dir: str, job: str, resume: dict[str, DataFrame] | None = None
+) -> str:
     """Run the monitors and the archiver side by side over the replayed topic; returns their folder.
 
-    Whichever fails is started again from its checkpoint.
+    Whichever fails is started again from its checkpoint.  ``resume`` has the
+    committed offsets of the consumers that they take over.
     """
     run = workspace.run_folder(spark, job)
     read = _replayed(spark, base_dir, run)
-    starts = stream_monitors.monitor_starts(read, run, os.path.join(run, "checkpoints"), available_now=True)
-    starts[ARCHIVER] = lambda: stream_archive.start_archiver(
-        read(), os.path.join(run, ARCHIVER), os.path.join(run, "checkpoints", ARCHIVER)
-    )
+    checkpoints = os.path.join(run, "checkpoints")
+    starts = stream_monitors.monitor_starts(read, run, checkpoints, available_now=True, resume=resume)
+
+    def start_archiver():
+        messages = read()
+        if resume:
+            messages = messages.join(resume[ARCHIVER], ["topic", "partition"], "left").where(archive.unprocessed())
+        return stream_archive.start_archiver(
+            messages, os.path.join(run, ARCHIVER), os.path.join(checkpoints, ARCHIVER)
+        )
+
+    starts[ARCHIVER] = start_archiver
     supervise(starts, until_done=True, poll_s=0.2, give_up_after=10)
     return run
 
@@ -233,7 +254,28 @@ def monitor_service_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
     latest result per window and key, as its messages tell it, and of the
     archiver (raw_archive_load) every document, with neither window nor measure.
     """
-    run = _run_service(spark, base_dir, "monitor_service_recovery")
+    return _service_results(spark, _run_service(spark, base_dir, "monitor_service_recovery"))
+
+
+@sized_to_topic
+def consumer_handover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the consumers publish when they take over an earlier deployment's at its committed offsets.
+
+    Columns as in ``monitor_service_recovery``.  Earlier messages count in the
+    windows, but a result is published only if one of the remaining messages
+    is in it, and only remaining messages are archived.
+    """
+    commits = tables.offset_commits(spark, base_dir)
+    resume = {
+        consumer: workspace.materialize(
+            archive.latest_commits(commits, group).select("topic", "partition", "next_offset")
+        )
+        for consumer, group in CONSUMER_GROUPS.items()
+    }
+    return _service_results(spark, _run_service(spark, base_dir, "consumer_handover", resume))
+
+
+def _service_results(spark: SparkSession, run: str) -> DataFrame:
     results = []
     for name, spec in stream_monitors.MONITORS.items():
         published = stream_monitors.read_result_folder(spark, os.path.join(run, name))
@@ -261,3 +303,37 @@ def quarantine_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         stream_archive.start_quarantine(read(), out, os.path.join(run, "checkpoint"))
     )
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB) for the handover: batch results that hold an unprocessed message.
+def _handover_sql(consumer: str, key: str, start: str, measure: str, where: str, having: str) -> str:
+    return f"""
+SELECT '{consumer}' AS consumer, to_timestamp({start}) AS window_start, {key} AS key_value, {measure} AS measure
+FROM typed_log l LEFT JOIN latest c ON c.group_id = '{CONSUMER_GROUPS[consumer]}' AND c.topic = l.topic
+  AND c."partition" = l."partition", range(30) r(i)
+WHERE {where}
+GROUP BY ALL HAVING {having} AND bool_or("offset" >= coalesce(next_offset, 0))
+UNION ALL"""
+
+
+CONSUMER_HANDOVER_SQL = (
+    records.TYPED_LOG_CTE_SQL
+    + """, latest AS (
+  SELECT group_id, topic, "partition", first(next_offset ORDER BY committed_at DESC, next_offset DESC) AS next_offset
+  FROM offset_commits GROUP BY ALL)"""
+    + _handover_sql("client_bursts", "client_ip", "event_sec - i", "count(*)::DOUBLE", "i < 20", "count(*) > 10")
+    + _handover_sql(
+        "host_error_bursts", "host", "event_sec - i", "count(*)::DOUBLE", "status BETWEEN 400 AND 499", "count(*) > 15"
+    )
+    + _handover_sql(
+        "country_successes", "country", "event_sec // 60 * 60", "count(*)::DOUBLE",
+        "i = 0 AND status BETWEEN 200 AND 299", "TRUE",
+    )
+    + _handover_sql("host_latency", "host", "event_sec // 60 * 60", "avg(request_time::DOUBLE)", "i = 0", "TRUE")
+    + """
+SELECT 'raw_archive_load', NULL, topic || '+' || "partition" || '+' || "offset", NULL
+FROM (SELECT DISTINCT m.topic, m."partition", m."offset" FROM _doc m LEFT JOIN latest c
+  ON c.group_id = 'raw-archiver' AND c.topic = m.topic AND c."partition" = m."partition"
+  WHERE m._j IS NOT NULL AND m."offset" >= coalesce(next_offset, 0))
+"""
+)

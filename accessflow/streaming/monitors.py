@@ -19,7 +19,7 @@ boundaries, restarts and replays, so a reader of the topic finds the latest.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from accessflow.operators import monitors, records
+from accessflow.operators import archive, monitors, records
 
 VERSION_HEADER = "records"
 
@@ -70,13 +70,22 @@ MONITORS = {
 
 
 def monitor_results(
-    messages: DataFrame, spec: MonitorSpec, watermark_s: int | None = None
+    messages: DataFrame, spec: MonitorSpec, watermark_s: int | None = None, resume: DataFrame | None = None
 ) -> DataFrame:
-    """The monitor's rows with their payload, over a batch or streaming message DataFrame."""
+    """The monitor's rows with their payload, over a batch or streaming message DataFrame.
+
+    With ``resume``, the committed offsets of an earlier consumer, only
+    results that rest on a message it had not processed are published; the
+    messages before count in them all the same.
+    """
     typed = records.parse_records(messages)
     if watermark_s is not None:
         typed = typed.withWatermark("event_time", f"{watermark_s} seconds")
-    out = spec.build(typed)
+    if resume is None:
+        out = spec.build(typed)
+    else:
+        typed = typed.join(resume, ["topic", "partition"], "left").withColumn("_new", archive.unprocessed())
+        out = spec.build(typed, also={"_news": F.count_if("_new")}).where("_news > 0")
     payload = monitors.result_payload(spec.key, spec.measure, spec.payload_measure)
     version = F.encode(F.col(spec.version).cast("string"), "UTF-8")
     return out.select(
@@ -111,13 +120,14 @@ def start_monitor(
     watermark_s: int | None = None,
     available_now: bool = True,
     query_name: str | None = None,
+    resume: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start the monitor as a streaming query publishing to ``sink_folder``.
 
     Update mode without a watermark re-emits every changed group; with a
     watermark, append mode emits each window once when it is final.
     """
-    results = monitor_results(messages, spec, watermark_s)
+    results = monitor_results(messages, spec, watermark_s, resume)
     writer = (
         results.writeStream.outputMode("update" if watermark_s is None else "append")
         .option("checkpointLocation", checkpoint)
@@ -217,12 +227,14 @@ def monitor_starts(
     checkpoint_root: str,
     *,
     available_now: bool = False,
+    resume: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, Callable[[], StreamingQuery]]:
     """For each of the four monitors, the function that starts or restarts it.
 
     ``read_messages`` returns a fresh streaming DataFrame of the topic for
     each consumer, so every monitor keeps its own offsets and state; results
-    and checkpoints get one folder per monitor.
+    and checkpoints get one folder per monitor.  ``resume`` has, by monitor,
+    the committed offsets of a consumer that it takes over.
     """
 
     def start(name: str) -> StreamingQuery:
@@ -232,6 +244,7 @@ def monitor_starts(
             os.path.join(sink_root, name),
             os.path.join(checkpoint_root, name),
             available_now=available_now,
+            resume=(resume or {}).get(name),
         )
 
     return {name: partial(start, name) for name in MONITORS}

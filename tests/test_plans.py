@@ -35,7 +35,7 @@ def test_scan_reads_only_the_value(typed):
     assert "ReadSchema: struct<value:binary>" in text
 
 
-@pytest.mark.parametrize("job", [jobs.host_latency, jobs.client_sessions, jobs.country_successes_filled])
+@pytest.mark.parametrize("job", [jobs.host_latency, jobs.client_sessions, jobs.country_successes_filled, jobs.page_usage])
 def test_topic_is_parsed_once(spark, sf0001, job):
     text = plan_text(job(spark, sf0001))
     assert text.count("FileScan") == text.count(f"StructField({wire.MALFORMED},") == 1

@@ -172,3 +172,11 @@ def test_extreme_floats_survive_the_round_trip(spark):
     )
     assert str(before) == str(after)
     assert before[7] is None and None not in before[:7]
+
+
+def test_flat_objects_are_told_from_texts_that_go_on(spark):
+    good = ['{"a":"b"}', ' {"a" : "}{ 1, 2" , "b":null}\n', '{"a":"\\"}"}', "{}", '{"a":1}', '{"a":{"b":[1,{}]}}', '{"a":"1,2"}']
+    bad = ['{"a":"b"}"c"', '{"a":"b"}{}', '{"a":"b"} x', '{"a":"b"}}', '{"a":01}', '{"a":"b"', '{"a":"b"},', '{"a":"b"}"}', '["{}"]']
+    found = records.decode_messages(messages(spark, [t.encode() for t in [*good, *bad]])).select("offset", "reason")
+    is_object = {r.offset: r.reason == "no_event_time" for r in found.collect()}
+    assert [is_object[i] for i in range(len(good + bad))] == [True] * len(good) + [False] * len(bad)

@@ -11,6 +11,7 @@ from accessflow.plans import streams
 from accessflow.sources import topic
 from accessflow.streaming import archive as stream_archive
 from accessflow.streaming import monitors as stream_monitors
+from oracle import assert_same
 from messages import SCHEMA, T, record
 
 SPEC = stream_monitors.MONITORS["client_bursts"]
@@ -125,3 +126,11 @@ def test_final_minutes_are_published_once(spark, sf0001):
     stream_monitors.run_to_completion(query)
     published = stream_monitors.read_result_folder(spark, results)
     assert published.count() == stream_monitors.last_updates(published, spec).count() > 0
+
+
+def test_a_handover_publishes_only_what_remaining_messages_change(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    rows = assert_same(streams.consumer_handover(spark, base), streams.CONSUMER_HANDOVER_SQL, base)
+    messages = spark.read.parquet(f"{base}/log_messages.parquet")
+    results, documents = monitors.all_results(records.parse_records(messages)), archive.archive_documents(messages)
+    assert 0 < rows < results.count() + documents.count()
