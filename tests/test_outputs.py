@@ -26,7 +26,7 @@ def test_writers_are_idempotent(spark, sf0001):
 
 def test_archive_load_writes_every_message_to_one_of_two_tables(spark, sf001, monkeypatch):
     root = tempfile.mkdtemp(prefix="archive-load-test-")
-    monkeypatch.setattr(jobs.workspace, "run_folder", lambda spark, job: os.path.join(root, job))
+    monkeypatch.setattr(jobs.workspace, "job_folder", lambda spark, job, base_dir: os.path.join(root, job))
     returned = {tuple(r) for r in jobs.raw_archive_load(spark, sf001).collect()}
     written = spark.read.parquet(os.path.join(root, "raw_archive_load", "archive")).select("doc_id", "doc").collect()
     assert len(written) == len(returned) and {tuple(r) for r in written} == returned
