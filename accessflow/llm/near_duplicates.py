@@ -19,15 +19,16 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from accessflow.llm.components import connected_components
 from accessflow.llm.storage import stored
 
 SEED = 42
 SEGMENTS = 9
-CHAIN = 4
+CHAIN = 6
 HASHES_AT_ONCE = 1 << 16
+# Fingerprints of a bucket that a task compares with as many others of it.
+TOGETHER = 4096
 
 
 def simhash_of(text: bytes | None, shingle_words: int) -> int:
@@ -90,53 +91,67 @@ def chain_keys(max_bits: int, segments: int, chain: int) -> list[tuple[int, list
 
 
 def fingerprint_links(
-    fingerprints: DataFrame, max_bits: int = 4, segments: int = SEGMENTS, chain: int = CHAIN
+    fingerprints: DataFrame,
+    max_bits: int = 4,
+    segments: int = SEGMENTS,
+    chain: int = CHAIN,
+    together: int = TOGETHER,
 ) -> DataFrame:
     """Links (a, b) that connect all fingerprints differing in at most ``max_bits`` bits.
 
     ``fingerprints`` has distinct values in ``fingerprint`` and the number of
-    documents with each in ``copies``.  Two neighbours of the most copied
-    fingerprint of their bucket are linked to it and not to each other, so
-    that a large group of edited copies gives a star and not all its pairs.
+    documents with each in ``copies``.  The neighbours of the most copied
+    fingerprint of a bucket are linked to it and never compared with each
+    other, so a large group of edited copies costs a star and not all its
+    pairs.  The others are compared with the whole bucket, in cells of at
+    most about ``together`` by ``together`` fingerprints.
     """
     keys = chain_keys(max_bits, segments, chain)
-    bucket = Window.partitionBy("key", "part")
-    keyed = fingerprints.select(
-        "fingerprint",
-        "copies",
-        F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask, _ in keys])).alias(
-            "key", "part"
+    parts = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask, _ in keys])
+    keyed = fingerprints.select("fingerprint", "copies", F.posexplode(parts).alias("key", "part"))
+    buckets = (
+        keyed.groupBy("key", "part")
+        .agg(F.count("*").alias("size"), F.max(F.struct("copies", "fingerprint"))["fingerprint"].alias("hub"))
+        .where("size > 1")
+    )
+    to_hub = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("hub")))
+    side = F.ceil(F.col("size") / together)
+    shared = stored(
+        keyed.drop("copies")
+        .join(buckets, ["key", "part"])
+        .select(
+            "key",
+            "part",
+            "fingerprint",
+            "hub",
+            (to_hub <= max_bits).alias("near"),
+            side.alias("side"),
+            F.pmod(F.xxhash64("fingerprint"), side).alias("block"),
         ),
-    ).select(
-        "key",
-        "part",
-        "fingerprint",
-        F.max(F.struct("copies", "fingerprint")).over(bucket)["fingerprint"].alias("hub"),
+        "buckets",
+    )
+    stars = shared.where("near and fingerprint != hub").select(
+        F.col("fingerprint").alias("a"), F.col("hub").alias("b")
+    )
+    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("side") - 1))
+    a = shared.where("not near").select(
+        "key", "part", "fingerprint", F.col("block").alias("row"), every_block.alias("column")
+    )
+    b = shared.select(
+        "key", "part", "fingerprint", "near", F.col("block").alias("column"), every_block.alias("row")
     )
-    a, b = keyed.alias("a"), keyed.alias("b")
+    a, b = a.alias("a"), b.alias("b")
     differ = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
-
-    def bits(x: Column) -> Column:
-        return F.bit_count(x)
-
-    def near_hub(side: str) -> Column:
-        return bits(F.col(f"{side}.fingerprint").bitwiseXOR(F.col(f"{side}.hub"))) <= max_bits
-
     masks = F.array(*[F.array(*[F.lit(m) for m, _ in chains]) for _, chains in keys])
-    budgets = [budget for _, budget in keys[0][1]]
     within = F.lit(True)
-    for i in reversed(range(len(budgets))):
-        within = within & (bits(differ.bitwiseAND(masks[F.col("a.key")][i])) <= budgets[i])
-    through_hub = near_hub("a") & near_hub("b")
-    is_hub = F.col("a.hub").isin(F.col("a.fingerprint"), F.col("b.fingerprint"))
-    return a.join(
-        b,
-        (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.part") == F.col("b.part"))
-        & (F.col("a.fingerprint") < F.col("b.fingerprint"))
-        & (is_hub | ~through_hub)
-        & within,
-    ).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
+    for i, (_, budget) in reversed(list(enumerate(keys[0][1]))):
+        within = within & (F.bit_count(differ.bitwiseAND(masks[F.col("a.key")][i])) <= budget)
+    same_cell = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("key", "part", "row", "column")]
+    once = F.col("b.near") | (F.col("a.fingerprint") < F.col("b.fingerprint"))
+    pairs = a.join(b, [*same_cell, once, within]).select(
+        F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")
+    )
+    return stars.unionByName(pairs)
 
 
 def near_duplicate_groups(

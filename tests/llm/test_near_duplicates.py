@@ -62,6 +62,23 @@ def test_links_of_random_and_dense_fingerprints_keep_every_group(spark):
     assert [got[nd._signed(p)] for p in prints] == slow_groups(prints)
 
 
+def test_a_bucket_split_into_cells_keeps_every_group(spark):
+    rng = random.Random(6)
+    # All share their upper 44 bits, so they meet in the same buckets.
+    prints = sorted({(0xABCDE << 44) | rng.getrandbits(14) for _ in range(60)})
+    rows = spark.createDataFrame([(p if p < 1 << 63 else p - (1 << 64), 1) for p in prints], "fingerprint long, copies long")
+    close = {(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 4}
+    for together in (7, 4096):
+        links = nd.fingerprint_links(rows, together=together).distinct().collect()
+        found = {tuple(sorted((r.a % (1 << 64), r.b % (1 << 64)))) for r in links}
+        assert found <= close
+        low = {p: p for p in prints}
+        for _ in prints:
+            for a, b in found:
+                low[a] = low[b] = min(low[a], low[b])
+        assert [prints.index(low[p]) for p in prints] == slow_groups(prints)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "some longer text that is repeated as it stands " * 3
     rows = [(7, text, "x"), (3, text, "y"), (3, text, "y"), (None, text, "n"), (None, "alone here", "n"), (9, None, None)]
