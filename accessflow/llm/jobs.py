@@ -74,12 +74,16 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity score of every document, learned from four fifths of the labels."""
+    """Toxicity score and toxic passages of every document, learned from four fifths of the labels."""
     docs = read_table(spark, tables_dir, "documents")
     labels = training_labels(spark, tables_dir)
     scored = toxicity.toxicity(F.col("text"), toxicity.fit_toxicity(docs, labels))
-    return docs.select("doc_id", _held_out(5, 0).alias("held_out"), scored["score"].alias("score")).withColumn(
-        "predicted", (F.col("score") >= TOXIC).cast("int")
+    return docs.select("doc_id", _held_out(5, 0).alias("held_out"), scored.alias("scored")).select(
+        "doc_id",
+        "held_out",
+        "scored.score",
+        (F.col("scored.score") >= TOXIC).cast("int").alias("predicted"),
+        "scored.passages",
     )
 
 
@@ -88,22 +92,32 @@ def tokenizer_file(name: str) -> str:
 
 
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number and digest of every document's SentencePiece ids, and the digest of what they decode to."""
+    """Digests of every document's SentencePiece ids, of what they decode to, and of their places in the text.
+
+    ``n_bytes`` is the end of the last piece, and ``ends_sha256`` the digest
+    of all ends, so that stored spans can be checked against the text.
+    """
     model = tokenizer_file("piece_bpe_32k.model")
-    pieces = sentence_pieces.encode_pieces(F.col("text"), model)
-    ids = F.col("ids")
+    ids, ends = F.col("pieces.ids"), F.col("pieces.ends")
     return (
         read_table(spark, tables_dir, "documents")
-        .select("doc_id", pieces["ids"].alias("ids"))
+        .select("doc_id", sentence_pieces.encode_pieces(F.col("text"), model).alias("pieces"))
         .select(
             "doc_id",
             F.size(ids).cast("bigint").alias("n_tokens"),
-            _text_digest(F.array_join(ids.cast("array<string>"), ",")).alias("ids_sha256"),
+            _number_digest(ids).alias("ids_sha256"),
             _text_digest(sentence_pieces.decode_pieces(ids, model)).alias("decoded_sha256"),
+            F.coalesce(F.try_element_at(ends, F.lit(-1)), F.lit(0)).cast("bigint").alias("n_bytes"),
+            _number_digest(ends).alias("ends_sha256"),
         )
     )
 
 
+def _number_digest(numbers: Column) -> Column:
+    """Digest of a list of numbers, written in decimal and joined by commas."""
+    return _text_digest(F.array_join(numbers.cast("array<string>"), ","))
+
+
 def _text_digest(text: Column) -> Column:
     """SHA-256 of a text in UTF-8, in lower-case hex digits."""
     return F.sha2(text.cast("binary"), 256)

@@ -14,13 +14,14 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import exp, lgamma, log
+from math import exp, expm1, lgamma, log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accessflow.llm.storage import stored
 from accessflow.llm.training import labelled_texts
 
 TRAINING_DOCUMENTS = 20_000
@@ -30,11 +31,17 @@ PRIOR_SHARE = 0.05
 LEAST_Z = 3.0
 # A toxic passage has at least one telling word in so many.
 PASSAGE_WORDS = 20
+# A passage is significant if at most this share of harmless texts of the same
+# length have one with its score.
+SIGNIFICANT = 0.05
 REMEMBERED_WORDS = 300_000
 
 _WORD = re.compile(r"[^\W\d_]+")
-SCORED = "struct<score: double, passages: array<struct<first_word: int, last_word: int, score: double>>>"
-_PASSAGE = pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("score", pa.float64())])
+PASSAGE = "struct<first_word: int, last_word: int, score: double, chance: double>"
+SCORED = f"struct<score: double, passages: array<{PASSAGE}>>"
+_PASSAGE = pa.struct(
+    [("first_word", pa.int32()), ("last_word", pa.int32()), ("score", pa.float64()), ("chance", pa.float64())]
+)
 _SCORED = pa.struct([("score", pa.float64()), ("passages", pa.list_(_PASSAGE))])
 
 
@@ -86,6 +93,10 @@ class ToxicityModel:
     def gap(self) -> float:
         return -log(1 - 1 / PASSAGE_WORDS)
 
+    def chance(self, n_words: int, score: float) -> float:
+        """Chance that harmless text of that length has a segment with at least this score."""
+        return -expm1(-self.density * n_words * exp(-self.decay * score))
+
     def surprise(self, n_words: int, found: list[tuple[float, int, int]]) -> float:
         """Minus the log of the chance that harmless text has segments as good as the best r, over all r."""
         best, total = 0.0, 0.0
@@ -121,19 +132,30 @@ def passages_of(text: str | None, model: ToxicityModel, scores: _WordScores) ->
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """Score (0 to 1) and passages of each text; null and empty texts have none and the lowest score."""
+    """Score (0 to 1) and significant passages of each text, in the order of the text.
+
+    The score weighs all segments together, so several weak ones can make a
+    text toxic of which none is significant alone.  A passage has its first
+    and last word (letters only, counted from 0), its score and the chance of
+    one as good in harmless text.  Null and empty texts have no passage and
+    the lowest score.
+    """
 
     @F.arrow_udf(SCORED)
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scores = _WordScores(model.scores)
         for texts in batches:
             rows = []
-            for value in texts:
+            for text in texts:
                 if len(scores) > REMEMBERED_WORDS:
                     scores.clear()
-                n, found = passages_of(value.as_py(), model, scores)
-                passages = [dict(zip(("score", "first_word", "last_word"), p)) for p in found]
-                rows.append({"score": model.probability(model.surprise(n, found)), "passages": passages})
+                n, found = passages_of(text.as_py(), model, scores)
+                passages = [
+                    {"first_word": first, "last_word": last, "score": value, "chance": model.chance(n, value)}
+                    for value, first, last in found
+                ]
+                significant = [p for p in passages if p["chance"] <= SIGNIFICANT]
+                rows.append({"score": model.probability(model.surprise(n, found)), "passages": significant})
             yield pa.array(rows, _SCORED)
 
     return score.asNondeterministic()(text)
@@ -160,10 +182,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: int = TRAINING_DOCUM
     Without any toxic example no word tells, and every score is low.
     """
     sample = labelled_texts(docs, labels, "toxic", bound)
-    counts = (
+    counts = stored(
         sample.mapInArrow(_token_counts, "token string, harmless bigint, toxic bigint")
         .groupBy("token")
-        .agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic"))
+        .agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic")),
+        "token_counts",
     )
     total = counts.agg(F.sum("harmless"), F.sum("toxic")).first()
     n0, n1 = total[0] or 0, total[1] or 0
