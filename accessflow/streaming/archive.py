@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from accessflow.operators import archive, records
 from accessflow.plans.workspace import path_exists
+from accessflow.streaming.deliveries import first_deliveries
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,19 +132,16 @@ def start_quarantine(messages: DataFrame, folder: str, checkpoint: str) -> Strea
 def dedup_typed_stream(messages: DataFrame, watermark_s: int | None = None) -> DataFrame:
     """Typed messages with repeated deliveries of a position removed across batches.
 
-    Without a watermark the state remembers every position seen (exact, but
-    it grows with the topic).  With ``watermark_s`` the state is bounded by
-    the broker-time watermark: copies must arrive within that delay of the
-    original.
+    Without a watermark the state remembers every position seen, in one bit
+    each.  With ``watermark_s`` the state is bounded by the broker-time
+    watermark: copies must arrive within that delay of the original.
     """
-    typed = records.typed_log(messages, keep=("timestamp",))
-    keys = list(records.POSITION_COLUMNS)
     if watermark_s is None:
-        deduped = typed.dropDuplicates(keys)
-    else:
-        deduped = typed.withWatermark("timestamp", f"{watermark_s} seconds").dropDuplicatesWithinWatermark(
-            keys
-        )
+        return records.typed_log(first_deliveries(messages))
+    typed = records.typed_log(messages, keep=("timestamp",))
+    deduped = typed.withWatermark("timestamp", f"{watermark_s} seconds").dropDuplicatesWithinWatermark(
+        list(records.POSITION_COLUMNS)
+    )
     return deduped.select(*records.POSITION_COLUMNS, *records.TYPED_COLUMNS)
 
 
