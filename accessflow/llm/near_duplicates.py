@@ -104,7 +104,9 @@ def fingerprint_links(
     fingerprint of a bucket are linked to it and never compared with each
     other, so a large group of edited copies costs a star and not all its
     pairs.  The others are compared with the whole bucket, in cells of at
-    most about ``together`` by ``together`` fingerprints.
+    most about ``together`` by ``together`` fingerprints.  Every fingerprint
+    has a row per join key, many times its size in storage, so these joins
+    are never broadcast.
     """
     keys = chain_keys(max_bits, segments, chain)
     parts = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask, _ in keys])
@@ -118,7 +120,7 @@ def fingerprint_links(
     side = F.ceil(F.col("size") / together)
     shared = stored(
         keyed.drop("copies")
-        .join(buckets, ["key", "part"])
+        .join(buckets.hint("merge"), ["key", "part"])
         .select(
             "key",
             "part",
@@ -148,7 +150,7 @@ def fingerprint_links(
         within = within & (F.bit_count(differ.bitwiseAND(masks[F.col("a.key")][i])) <= budget)
     same_cell = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("key", "part", "row", "column")]
     once = F.col("b.near") | (F.col("a.fingerprint") < F.col("b.fingerprint"))
-    pairs = a.join(b, [*same_cell, once, within]).select(
+    pairs = a.join(b.hint("merge"), [*same_cell, once, within]).select(
         F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")
     )
     return stars.unionByName(pairs)
