@@ -79,6 +79,20 @@ def test_a_bucket_split_into_cells_keeps_every_group(spark):
         assert [prints.index(low[p]) for p in prints] == slow_groups(prints)
 
 
+def test_rows_per_join_key_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def stored(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(nd, "stored", stored)
+    rows = spark.createDataFrame([(i, 1) for i in range(9)], "fingerprint long, copies long")
+    stored(nd.fingerprint_links(rows), "links")
+    assert len(plans) == 2
+    assert all("SortMergeJoin" in plan and "BroadcastHashJoin" not in plan for plan in plans)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "some longer text that is repeated as it stands " * 3
     rows = [(7, text, "x"), (3, text, "y"), (3, text, "y"), (None, text, "n"), (None, "alone here", "n"), (9, None, None)]
