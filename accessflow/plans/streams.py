@@ -69,7 +69,9 @@ def _replayed(spark: SparkSession, base_dir: str, run: str) -> Callable[[], Data
     """Replay the topic into the run's folder; each call gives a new stream over it."""
     source = os.path.join(run, "topic")
     replay_topic(spark, base_dir, source)
-    return lambda: topic.read_file_topic_stream(spark, source, max_files_per_trigger=SEGMENTS_PER_BATCH)
+    return lambda: topic.spread_over_cores(
+        topic.read_file_topic_stream(spark, source, max_files_per_trigger=SEGMENTS_PER_BATCH)
+    )
 
 
 def _monitor_stream(

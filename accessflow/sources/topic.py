@@ -68,6 +68,17 @@ def read_file_topic_stream(
     return reader.parquet(folder)
 
 
+def spread_over_cores(messages: DataFrame, offsets_a_block: int = 1024) -> DataFrame:
+    """Deal the messages of each micro-batch to all cores, whatever number of tasks reads them.
+
+    Blocks of neighbouring offsets stay together, so that counts per window
+    are still mostly added up before they are shuffled.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    block = F.floor(F.col("offset") / offsets_a_block)
+    return messages.repartition(cores, "topic", "partition", block)
+
+
 def publish_file_topic(messages: DataFrame, folder: str, segments: int = 1) -> None:
     """Append messages to a folder-backed topic as ``segments`` Parquet files.
 

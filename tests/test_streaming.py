@@ -134,3 +134,19 @@ def test_a_handover_publishes_only_what_remaining_messages_change(spark, data_ro
     messages = spark.read.parquet(f"{base}/log_messages.parquet")
     results, documents = monitors.all_results(records.parse_records(messages)), archive.archive_documents(messages)
     assert 0 < rows < results.count() + documents.count()
+
+
+def test_a_single_segment_is_worked_on_by_several_tasks(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    source = os.path.join(root, "topic")
+    rows = [(None, None, "weblog.access", p, o, dt.datetime.fromtimestamp(T)) for p in range(4) for o in range(0, 9000, 100)]
+    topic.publish_file_topic(spark.createDataFrame(rows, SCHEMA), source)
+    tasks = []
+    messages = topic.spread_over_cores(topic.read_file_topic_stream(spark, source))
+
+    def count_tasks(batch, _):
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+
+    query = messages.writeStream.foreachBatch(count_tasks).trigger(availableNow=True)
+    stream_monitors.run_to_completion(query.option("checkpointLocation", os.path.join(root, "ckpt")).start())
+    assert len(tasks) == 1 and tasks[0] > 1
