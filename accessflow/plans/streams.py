@@ -44,12 +44,12 @@ CONSUMER_GROUPS = {
 
 
 def sized_to_topic(job):
-    """Run a streaming job with state partitions sized to the input topic."""
+    """Run a streaming job with its state on disk, in partitions sized to the input topic."""
 
     @functools.wraps(job)
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
         splits = tables.split_count(tables.read_table(spark, base_dir, "log_messages"))
-        with workspace.state_partitions_for(spark, splits):
+        with workspace.state_partitions_for(spark, splits), workspace.state_on_disk(spark):
             return job(spark, base_dir)
 
     return run

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from accessflow.operators import archive, monitors, records
-from accessflow.plans import streams
+from accessflow.plans import streams, workspace
 from accessflow.sources import topic
 from accessflow.streaming import archive as stream_archive
 from accessflow.streaming import monitors as stream_monitors
@@ -150,3 +150,20 @@ def test_a_single_segment_is_worked_on_by_several_tasks(spark):
     query = messages.writeStream.foreachBatch(count_tasks).trigger(availableNow=True)
     stream_monitors.run_to_completion(query.option("checkpointLocation", os.path.join(root, "ckpt")).start())
     assert len(tasks) == 1 and tasks[0] > 1
+
+
+def test_jobs_keep_their_state_on_disk(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    source, results, ckpt = (os.path.join(root, x) for x in ("topic", "results", "ckpt"))
+    publish(spark, source, 11, 0)
+    before = spark.conf.get(key)
+    with workspace.state_on_disk(spark):
+        run_once(spark, source, results, ckpt)
+    publish(spark, source, 1, 11)
+    run_once(spark, source, results, ckpt)  # a restart goes on with the store of its checkpoint
+    assert spark.conf.get(key) == before
+    with open(os.path.join(ckpt, "offsets", "1")) as offsets:
+        assert "RocksDB" in offsets.read()
+    last = stream_monitors.last_updates(stream_monitors.read_result_folder(spark, results), SPEC)
+    assert {r.request_count for r in last.collect()} == {12}
