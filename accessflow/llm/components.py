@@ -16,6 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     first its larger neighbours and then its smaller ones, so that trees of
     any depth become stars within a few rounds, about the logarithm of their
     depth.  A round is written to shared storage before the next begins.
+    Its joins have a row per node and are never broadcast, since the driver
+    would hold the tables of several rounds at once.
     """
     edges = _directed(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")))
     edges = stored(edges, "components")
@@ -39,7 +41,7 @@ def _hang_larger(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to its smallest neighbour or itself."""
     near = edges.select(F.col("root").alias("at"), F.col("node").alias("other"))
     low = edges.groupBy(F.col("node").alias("at")).agg(F.min("root").alias("low"))
-    hung = near.join(low, "at", "left").select(
+    hung = near.join(low.hint("merge"), "at", "left").select(
         F.col("other").alias("node"), F.coalesce("low", "at").alias("root")
     )
     return _directed(hung)
@@ -48,5 +50,5 @@ def _hang_larger(edges: DataFrame) -> DataFrame:
 def _hang_smaller(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     low = edges.groupBy("node").agg(F.min("root").alias("low"))
-    hung = edges.join(low, "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
+    hung = edges.join(low.hint("merge"), "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
     return _directed(hung.unionByName(low.withColumnRenamed("low", "root")))
