@@ -25,10 +25,8 @@ from accessflow.streaming import archive as stream_archive
 from accessflow.streaming import monitors as stream_monitors
 from accessflow.streaming.supervision import supervise
 
-# Segments a replay is cut into at least, so that streams run several
-# micro-batches, and segments read by each of them, whatever the topic's size.
+# Parts a replay is cut into at least, so that streams run several micro-batches.
 SEGMENTS = 6
-SEGMENTS_PER_BATCH = 1
 
 # The archiver's folder beside those of the monitors.
 ARCHIVER = "raw_archive"
@@ -66,12 +64,22 @@ def replay_topic(spark: SparkSession, base_dir: str, folder: str, segments: int
 
 
 def _replayed(spark: SparkSession, base_dir: str, run: str) -> Callable[[], DataFrame]:
-    """Replay the topic into the run's folder; each call gives a new stream over it."""
+    """Replay the topic into the run's folder; each call gives a new stream over it.
+
+    A micro-batch has a segment for every core to read, as far as the topic
+    has that many splits; the messages of a smaller one are dealt to the cores.
+    """
     source = os.path.join(run, "topic")
-    replay_topic(spark, base_dir, source)
-    return lambda: topic.spread_over_cores(
-        topic.read_file_topic_stream(spark, source, max_files_per_trigger=SEGMENTS_PER_BATCH)
-    )
+    cores = spark.sparkContext.defaultParallelism
+    splits = tables.split_count(tables.log_messages(spark, base_dir)) or 1
+    at_once = min(splits, cores)
+    replay_topic(spark, base_dir, source, at_once * max(SEGMENTS, -(-splits // at_once)))
+
+    def read() -> DataFrame:
+        messages = topic.read_file_topic_stream(spark, source, max_files_per_trigger=at_once)
+        return messages if at_once == cores else topic.spread_over_cores(messages)
+
+    return read
 
 
 def _monitor_stream(

@@ -83,8 +83,10 @@ def publish_file_topic(messages: DataFrame, folder: str, segments: int = 1) -> N
     """Append messages to a folder-backed topic as ``segments`` Parquet files.
 
     Segments are ranges of (timestamp, partition, offset), so each topic
-    partition stays in offset order across segments.
+    partition stays in offset order across segments.  Tasks finish them in any
+    order; they are dated in theirs afterwards, as streams read them by date.
     """
+    before = {path.getName() for path, _ in _segment_files(messages.sparkSession, folder)}
     envelope = messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
@@ -99,3 +101,21 @@ def publish_file_topic(messages: DataFrame, folder: str, segments: int = 1) -> N
         .write.mode("append")
         .parquet(folder)
     )
+    written = [x for x in _segment_files(messages.sparkSession, folder) if x[0].getName() not in before]
+    last = max((modified for _, modified in written), default=0)
+    storage = _storage(messages.sparkSession, folder)
+    for i, (path, _) in enumerate(sorted(written, key=lambda x: x[0].getName())):
+        storage.setTimes(path, last + i, -1)
+
+
+def _storage(spark: SparkSession, folder: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _segment_files(spark: SparkSession, folder: str) -> list[tuple]:
+    """Path and modification time (ms) of every segment in the folder."""
+    storage, root = _storage(spark, folder), spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if not storage.exists(root):
+        return []
+    files = [(status.getPath(), status.getModificationTime()) for status in storage.listStatus(root)]
+    return [(path, modified) for path, modified in files if path.getName().startswith("part-")]

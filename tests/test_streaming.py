@@ -167,3 +167,37 @@ def test_jobs_keep_their_state_on_disk(spark):
         assert "RocksDB" in offsets.read()
     last = stream_monitors.last_updates(stream_monitors.read_result_folder(spark, results), SPEC)
     assert {r.request_count for r in last.collect()} == {12}
+
+
+def test_segments_are_streamed_in_order(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    source = os.path.join(root, "topic")
+    # Made-up values; the first segment has the largest and is finished last.
+    rows = [
+        (None, bytearray(os.urandom(2_000_000 if i < 10 else 1)), "weblog.access", 0, i, dt.datetime.fromtimestamp(T + i))
+        for i in range(80)
+    ]
+    topic.publish_file_topic(spark.createDataFrame(rows, SCHEMA), source, 8)
+    firsts = []
+    query = topic.read_file_topic_stream(spark, source, 1).writeStream.foreachBatch(
+        lambda batch, _: firsts.append(batch.agg(F.min("offset")).first()[0])
+    )
+    stream_monitors.run_to_completion(
+        query.option("checkpointLocation", os.path.join(root, "ckpt")).trigger(availableNow=True).start()
+    )
+    assert len(firsts) > 1 and firsts == sorted(firsts)
+
+
+def test_a_micro_batch_of_a_large_topic_has_a_segment_for_every_core(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    rows = [(None, None, "weblog.access", 0, i, dt.datetime.fromtimestamp(T + i)) for i in range(4000)]
+    cores = spark.sparkContext.defaultParallelism
+    spark.createDataFrame(rows, SCHEMA).repartition(4 * cores).write.parquet(os.path.join(root, "log_messages.parquet"))
+    segments = []
+    query = streams._replayed(spark, root, os.path.join(root, "run"))().writeStream.foreachBatch(
+        lambda batch, _: segments.append(batch.select(F.input_file_name()).distinct().count())
+    )
+    stream_monitors.run_to_completion(
+        query.option("checkpointLocation", os.path.join(root, "ckpt")).trigger(availableNow=True).start()
+    )
+    assert len(segments) >= streams.SEGMENTS - 1 and segments[0] == cores
