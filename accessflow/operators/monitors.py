@@ -7,9 +7,10 @@
 * ``country_successes``: 2xx responses per country per minute.
 * ``host_latency``: mean response time per host per minute.
 
-Each is one call to ``windowed_aggregate`` and therefore runs unchanged on a
-table or a stream.  ``also`` adds further aggregates of a window's records.  Keys compare as exact text and a null key is a group
-of its own, as ``groupBy`` does.
+Each is one call to ``windowed_aggregate`` or ``hopping_counts`` and
+therefore runs unchanged on a table or a stream.  ``also`` counts the
+records of a window that meet further conditions.  Keys compare as exact
+text and a null key is a group of its own, as ``groupBy`` does.
 """
 
 from __future__ import annotations
@@ -21,13 +22,17 @@ from pyspark.sql import functions as F
 
 from accessflow.functions import wire
 from accessflow.operators import records
-from accessflow.operators.windows import pane_counts, windowed_aggregate
+from accessflow.operators.windows import hopping_counts, pane_counts, windowed_aggregate
 
 
 def status_between(lo: int, hi: int) -> Column:
     return F.col("status").between(lo, hi)
 
 
+def _counted(conditions: dict[str, Column] | None) -> dict[str, Column]:
+    return {name: F.count_if(met) for name, met in (conditions or {}).items()}
+
+
 CLIENT_ERROR = (400, 499)
 SUCCESS = (200, 299)
 SERVER_ERROR = (500, 599)
@@ -44,10 +49,10 @@ def client_window_counts(
     """Requests per client in every hopping window that holds one, no threshold."""
     if panes:
         return pane_counts(typed, ["client_ip"], "request_count", size_s=size_s, hop_s=hop_s)
-    return windowed_aggregate(
+    return hopping_counts(
         typed,
         ["client_ip"],
-        {"request_count": F.count(F.lit(1)), **(also or {})},
+        {"request_count": F.lit(True), **(also or {})},
         size_s=size_s,
         hop_s=hop_s,
     )
@@ -84,10 +89,10 @@ def host_error_bursts(
             typed, ["host"], "error_count", size_s=size_s, hop_s=hop_s, where=where
         )
     else:
-        out = windowed_aggregate(
+        out = hopping_counts(
             typed,
             ["host"],
-            {"error_count": F.count(F.lit(1)), **(also or {})},
+            {"error_count": F.lit(True), **(also or {})},
             size_s=size_s,
             hop_s=hop_s,
             where=where,
@@ -106,7 +111,7 @@ def country_successes(
     return windowed_aggregate(
         typed,
         ["country"],
-        {"success_count": F.count(F.lit(1)), **(also or {})},
+        {"success_count": F.count(F.lit(1)), **_counted(also)},
         size_s=size_s,
         where=status_between(*status_range),
     )
@@ -125,7 +130,7 @@ def host_latency(
     measures = {"mean_request_time": F.avg(F.col("request_time").cast("double"))}
     if counted:
         measures["record_count"] = F.count(F.lit(1))
-    return windowed_aggregate(typed, ["host"], measures | (also or {}), size_s=size_s)
+    return windowed_aggregate(typed, ["host"], measures | _counted(also), size_s=size_s)
 
 
 def all_results(typed: DataFrame) -> DataFrame:

@@ -106,6 +106,67 @@ def windowed_aggregate(
     return out
 
 
+def hopping_counts(
+    df: DataFrame,
+    keys: Sequence[str],
+    counts: dict[str, Column],
+    *,
+    time_col: str = "event_time",
+    size_s: int,
+    hop_s: int,
+    where: Column | None = None,
+) -> DataFrame:
+    """Records that meet each condition in ``counts`` (name -> condition) per hopping window and keys.
+
+    Gives the rows of ``windowed_aggregate``.  On a stream neighbouring
+    windows share one row of state, a block of as many windows as a record
+    is in, so that a record updates two rows at most instead of one per
+    window.  There the column ``changed_at`` is added, the time of the
+    micro-batch in which the window last got a record, since all windows of a
+    block come out when one of them changes.  Under a watermark the windows
+    of a block are final together, when the last of them is.
+    """
+    steps = size_s // hop_s
+    if not df.isStreaming or size_s % hop_s or steps == 1:
+        measures = {name: F.count_if(met) for name, met in counts.items()}
+        if df.isStreaming:
+            df = df.withColumn("_now", F.current_timestamp())
+            measures["changed_at"] = F.max("_now")
+        return windowed_aggregate(
+            df, keys, measures, time_col=time_col, size_s=size_s, hop_s=hop_s, where=where
+        )
+    if where is not None:
+        df = df.where(where)
+    stretch = steps * hop_s
+    block = F.window(time_col, _duration(stretch - hop_s + size_s), _duration(stretch)).alias("_block")
+    met = [condition.alias(f"_met_{name}") for name, condition in counts.items()]
+    rows = df.select(block, time_col, *keys, *met, F.current_timestamp().alias("_now"))
+    since = F.unix_micros(time_col) - F.unix_micros("_block.start")
+    rows = rows.withColumn("_step", F.floor(since / (hop_s * 1e6)))
+    aggregates = []
+    windows = []
+    for i in range(steps):
+        inside = F.col("_step").between(i, i + steps - 1)
+        aggregates += [F.count_if(inside & F.col(f"_met_{name}")).alias(f"_{name}_{i}") for name in counts]
+        aggregates.append(F.max(F.when(inside, F.col("_now"))).alias(f"_changed_{i}"))
+        start = F.unix_seconds("_block.start") + i * hop_s
+        windows.append(
+            F.struct(
+                F.timestamp_seconds(start).alias("window_start"),
+                F.timestamp_seconds(start + size_s).alias("window_end"),
+                *(F.col(f"_{name}_{i}").alias(name) for name in counts),
+                F.col(f"_changed_{i}").alias("changed_at"),
+            )
+        )
+    return (
+        rows.groupBy("_block", *keys)
+        .agg(*aggregates)
+        .select(*keys, F.inline(F.array(*windows)))
+        .where(F.col("changed_at").isNotNull())
+        .select("window_start", "window_end", *keys, *counts, "changed_at")
+    )
+
+
 def _referenced(df: DataFrame, keys: Sequence[str], time_col: str) -> list[str]:
     """Columns kept next to the window start: everything but the keys and the time."""
     return [c for c in df.columns if c not in keys and c != time_col]

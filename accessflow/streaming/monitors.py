@@ -5,7 +5,8 @@ decode and type the messages, aggregate per (window, key) in the state
 store, and publish each changed group as a JSON payload.  With no watermark
 (the default) late rows still update old windows and windows never close;
 with a watermark, append mode emits each window once when it is final and
-its state is dropped.
+its state is dropped.  Hopping windows are kept in blocks of neighbouring ones
+and become final with the last of their block.
 
 Results go to a result topic: Kafka in production, or a folder written by
 ``foreachBatch``, one sub-folder per micro-batch overwritten on retry so a
@@ -85,7 +86,9 @@ def monitor_results(
         out = spec.build(typed)
     else:
         typed = typed.join(resume, ["topic", "partition"], "left").withColumn("_new", archive.unprocessed())
-        out = spec.build(typed, also={"_news": F.count_if("_new")}).where("_news > 0")
+        out = spec.build(typed, also={"_news": F.col("_new")}).where("_news > 0")
+    if watermark_s is None and "changed_at" in out.columns:
+        out = out.where(F.col("changed_at") >= F.current_timestamp())
     payload = monitors.result_payload(spec.key, spec.measure, spec.payload_measure)
     version = F.encode(F.col(spec.version).cast("string"), "UTF-8")
     return out.select(

@@ -169,6 +169,20 @@ def test_jobs_keep_their_state_on_disk(spark):
     assert {r.request_count for r in last.collect()} == {12}
 
 
+def test_windows_share_state_and_only_changed_ones_are_published(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    source, results, ckpt = (os.path.join(root, x) for x in ("topic", "results", "ckpt"))
+    publish(spark, source, 11, 0)
+    messages = topic.read_file_topic_stream(spark, source)
+    query = stream_monitors.start_monitor(messages, SPEC, results, ckpt)
+    stream_monitors.run_to_completion(query)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    assert batch_counts(spark, results, 0) == ["11"] * 20
+    publish(spark, source, 1, 11, seconds=15)
+    run_once(spark, source, results, ckpt)
+    assert batch_counts(spark, results, 1) == ["12"] * 5  # not the 15 windows that end before it
+
+
 def test_segments_are_streamed_in_order(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     source = os.path.join(root, "topic")
