@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from accessflow.functions import wire
 from accessflow.operators import records
 from messages import MISSING, T, messages, record
 
@@ -180,3 +181,23 @@ def test_flat_objects_are_told_from_texts_that_go_on(spark):
     found = records.decode_messages(messages(spark, [t.encode() for t in [*good, *bad]])).select("offset", "reason")
     is_object = {r.offset: r.reason == "no_event_time" for r in found.collect()}
     assert [is_object[i] for i in range(len(good + bad))] == [True] * len(good) + [False] * len(bad)
+
+
+def test_plain_records_skip_the_costly_checks_and_read_the_same(spark):
+    plain = ['{"host": "a", "bytes_sent": 52422}', '{"host":"\\"}, 1","n":-1.5e3}', '{"status": "404", "a": 0, "b": "é"}']
+    other = [
+        '{"host": 1.50}', '{"ho\\u0073t": 1.50}', '{"host": "a", "host": 1.50}', '{"a": 01}', '{"a": 1}{}', '{"a": 1,}',
+        '{"a": {"b": 1}}', '{1: 2}', '{"a": 1 2}', '{"a": "b"} x', '["a"]', "",
+    ]
+    texts = spark.createDataFrame(list(enumerate([*plain, *other])), "i int, text string")
+    text = F.col("text")
+    is_plain = wire.is_plain_record(text)
+    record, full = wire.wire_record(text, plain=is_plain), wire.wire_record(text)
+    rows = texts.select(
+        is_plain.alias("plain"),
+        (record["host"].eqNullSafe(full["host"]) & record["status"].eqNullSafe(full["status"])).alias("same"),
+        (wire.is_one_object(text, record, is_plain) == wire.is_one_object(text, full)).alias("same_object"),
+    )
+    found = rows.orderBy("i").collect()
+    assert [r.plain for r in found] == [True] * len(plain) + [False] * len(other)
+    assert all(r.same and r.same_object for r in found)
